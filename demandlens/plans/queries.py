@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlens.operators import market, prepare
+from demandlens.operators import market, prepare, timeseries
 from demandlens.plans.feeds import Feeds
 
 # --- preparation ---------------------------------------------------------------
@@ -122,3 +122,66 @@ def emerging_trajectories(spark: SparkSession, folder: str) -> DataFrame:
     """Yearly totals and growth of each feed's five emerging themes, side by side."""
     f = Feeds(spark, folder)
     return market.emerging_trajectories({feed: _growth(f, feed) for feed in ("sales", "search", "social")})
+
+
+# --- time series -------------------------------------------------------------------
+
+SEARCH_MEASURES = ["google_searchVolume", "chewy_searchVolume", "amazon_searchVolume",
+                   "walmart_searchVolume", "total_searchVolume"]
+
+
+def resample_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Processed sales summed by week, month, quarter and year, empty periods as 0."""
+    measures = ["sales_dollars_value", "sales_units_value", "sales_lbs_value"]
+    return timeseries.resample(Feeds(spark, folder).clean_sales, measures)
+
+
+def resample_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly search volumes summed by week, month, quarter and year over all themes."""
+    return timeseries.resample(Feeds(spark, folder).weekly_search, SEARCH_MEASURES)
+
+
+def resample_social(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly social posts summed by week, month, quarter and year over all themes."""
+    return timeseries.resample(Feeds(spark, folder).weekly_social, ["total_post"])
+
+
+def weekly_trend_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly pounds over the common themes on Sunday-ending weeks, gaps as 0."""
+    return timeseries.weekly_trend(Feeds(spark, folder).common_sales, "sales_lbs_value")
+
+
+def weekly_trend_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly search volume over the common themes on Sunday-ending weeks, gaps as 0."""
+    return timeseries.weekly_trend(Feeds(spark, folder).common_search, "total_searchVolume")
+
+
+def weekly_trend_social(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly social posts over the common themes on Sunday-ending weeks, gaps as 0."""
+    return timeseries.weekly_trend(Feeds(spark, folder).common_social, "total_post")
+
+
+def seasonal_decompose_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend, 52-week season and residual of weekly pounds for every common theme."""
+    return timeseries.seasonal_decompose(Feeds(spark, folder).common_sales, "theme_name", "sales_lbs_value")
+
+
+def _monthly(f: Feeds) -> DataFrame:
+    # The inner join of the three feeds on (date, theme) already limits the
+    # result to the common themes, so no separate semi-join is needed.
+    return timeseries.monthly_signals(f.merged_sales, f.merged_search, f.merged_social)
+
+
+def monthly_signals(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly pounds, Google volume and posts per common theme over weeks in all three feeds."""
+    return _monthly(Feeds(spark, folder))
+
+
+def cross_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw cross-correlation at every lag, posts against search and search against sales."""
+    return timeseries.cross_correlation(_monthly(Feeds(spark, folder)))
+
+
+def lead_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Per common theme, the lag in months at which each signal pair matches best."""
+    return timeseries.lead_lag(timeseries.cross_correlation(_monthly(Feeds(spark, folder))))

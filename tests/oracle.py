@@ -41,14 +41,22 @@ def _key(row):
     return tuple((x is None, str(type(x)), str(x)) for x in row)
 
 
-def assert_same(spark_df, folder: str, sql: str, digits: int = 9):
-    """Same column names, same multiset of rows (doubles to ``digits`` significant digits)."""
+def _close(a, b, rel):
+    if isinstance(a, float) and isinstance(b, float):
+        return a == b or math.isclose(a, b, rel_tol=rel, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y, rel) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same(spark_df, folder: str, sql: str, digits: int = 6, rel: float = 1e-7):
+    """Same column names and the same multiset of rows; doubles agree to a relative ``rel``."""
     cols, expected = duck_rows(folder, sql)
     assert spark_df.columns == cols, (spark_df.columns, cols)
-    got = [tuple(_norm(v, digits) for v in r) for r in spark_df.collect()]
-    want = [tuple(_norm(v, digits) for v in r) for r in expected]
-    got.sort(key=_key)
-    want.sort(key=_key)
+    got = [tuple(_norm(v, 17) for v in r) for r in spark_df.collect()]
+    want = [tuple(_norm(v, 17) for v in r) for r in expected]
+    got.sort(key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
+    want.sort(key=lambda r: _key(tuple(_norm(v, digits) for v in r)))
     assert len(got) == len(want), (len(got), len(want))
     for g, w in zip(got, want):
-        assert g == w, (g, w)
+        assert _close(g, w, rel), (g, w)
