@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlens.operators import market, prepare, timeseries
+from demandlens.operators import market, prepare, profile, timeseries
 from demandlens.plans.feeds import Feeds
 
 # --- preparation ---------------------------------------------------------------
@@ -185,3 +185,109 @@ def cross_correlation(spark: SparkSession, folder: str) -> DataFrame:
 def lead_lag(spark: SparkSession, folder: str) -> DataFrame:
     """Per common theme, the lag in months at which each signal pair matches best."""
     return timeseries.lead_lag(timeseries.cross_correlation(_monthly(Feeds(spark, folder))))
+
+
+# --- profiles ------------------------------------------------------------------------
+
+SALES_MEASURES = ["sales_dollars_value", "sales_units_value", "sales_lbs_value"]
+
+
+def _raw_measures(f: Feeds) -> list:
+    return [("retail_sales", f.retail_sales, c) for c in SALES_MEASURES] + [
+        ("search_volume", f.search_volume, "searchVolume"),
+        ("social_posts", f.social_posts, "total_post"),
+    ]
+
+
+def table_shapes(spark: SparkSession, folder: str) -> DataFrame:
+    """Row and column counts of the six raw feeds: the first check of a delivery."""
+    return profile.table_shapes(Feeds(spark, folder).raw_tables())
+
+
+def variable_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Type, present and distinct values of every raw column."""
+    return profile.variable_summary(Feeds(spark, folder).raw_tables())
+
+
+def missing_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Missing values (null, NaN, 'NA') per raw column, in number and percent."""
+    return profile.missing_summary(Feeds(spark, folder).raw_tables())
+
+
+def health_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Numeric columns, missing cells, repeated rows and repeated columns per raw feed."""
+    return profile.health_summary(Feeds(spark, folder).raw_tables())
+
+
+def duplicate_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Pairs of raw columns that hold the same value on every row."""
+    return profile.duplicate_columns(Feeds(spark, folder).raw_tables())
+
+
+def distribution_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean, deviation, range, zero share, skewness and kurtosis of each raw measure."""
+    return profile.distribution_summary(_raw_measures(Feeds(spark, folder)))
+
+
+def zero_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Zeros in each raw measure before cleaning."""
+    return profile.zero_summary(_raw_measures(Feeds(spark, folder)))
+
+
+def measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact quartiles and tail percentiles of each raw sales measure."""
+    return profile.quantiles(Feeds(spark, folder).retail_sales, SALES_MEASURES)
+
+
+def approx_measure_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate quartiles and tail percentiles of each raw sales measure, in bounded memory."""
+    return profile.quantiles(Feeds(spark, folder).retail_sales, SALES_MEASURES, approx=True)
+
+
+def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw sales rows whose dollars lie outside the 1.5 IQR fences."""
+    return profile.iqr_outliers(Feeds(spark, folder).retail_sales, "sales_dollars_value")
+
+
+def box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot figures of raw dollar sales."""
+    return profile.box_stats(Feeds(spark, folder).retail_sales, "sales_dollars_value")
+
+
+def time_granularity(spark: SparkSession, folder: str) -> DataFrame:
+    """Sampling interval of each dated raw feed from the gaps between its distinct dates."""
+    return profile.time_granularity(profile.raw_dates(Feeds(spark, folder).raw_tables()))
+
+
+def platform_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows per search platform as stored, to spot stray engines and spellings."""
+    return profile.value_counts(Feeds(spark, folder).search_volume, "platform")
+
+
+def products_per_vendor(spark: SparkSession, folder: str) -> DataFrame:
+    """Listings and distinct products per vendor."""
+    return profile.products_per_vendor(Feeds(spark, folder).product_vendor)
+
+
+def theme_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Per listed theme: products claiming it and whether search and social mention it."""
+    f = Feeds(spark, folder)
+    return profile.theme_coverage(f.theme_list, f.product_theme, f.search_volume, f.social_posts)
+
+
+def grain_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows against distinct (week, theme name) pairs of each merged layer."""
+    f = Feeds(spark, folder)
+    return profile.grain_check(
+        {"merged_sales": f.merged_sales, "merged_search": f.merged_search, "merged_social": f.merged_social}
+    )
+
+
+def search_theme_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct themes searched per platform, per year and overall."""
+    return profile.search_theme_coverage(Feeds(spark, folder).search_volume)
+
+
+def approx_theme_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct themes searched per platform and year (HyperLogLog++)."""
+    return profile.search_theme_coverage(Feeds(spark, folder).search_volume, approx=True)
