@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from demandlens.operators import market, prepare, profile, timeseries
+from demandlens.operators import fuzzy, market, prepare, profile, timeseries
 from demandlens.plans.feeds import Feeds
 
 # --- preparation ---------------------------------------------------------------
@@ -291,3 +291,26 @@ def search_theme_coverage(spark: SparkSession, folder: str) -> DataFrame:
 def approx_theme_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate distinct themes searched per platform and year (HyperLogLog++)."""
     return profile.search_theme_coverage(Feeds(spark, folder).search_volume, approx=True)
+
+
+# --- similar theme names ------------------------------------------------------------
+
+
+def _themes(f: Feeds) -> DataFrame:
+    return prepare.standardize_themes(f.theme_list)
+
+
+def similar_theme_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Theme name pairs with a matching-characters score of at least 60."""
+    return fuzzy.similar_pairs(_themes(Feeds(spark, folder)))
+
+
+def similar_theme_pairs_edit(spark: SparkSession, folder: str) -> DataFrame:
+    """Theme name pairs with an edit-distance similarity of at least 60."""
+    return fuzzy.similar_pairs(_themes(Feeds(spark, folder)), metric="levenshtein")
+
+
+def group_similar_themes(spark: SparkSession, folder: str) -> DataFrame:
+    """First-fit groups of similar theme names in id order."""
+    themes = _themes(Feeds(spark, folder))
+    return fuzzy.group_similar(themes, fuzzy.similar_pairs(themes))
