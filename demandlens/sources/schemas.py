@@ -85,3 +85,11 @@ WEEKLY_SOCIAL = T.StructType(
         T.StructField("total_post", T.LongType()),
     ]
 )
+
+
+def delivered_csv(name: str) -> T.StructType:
+    """Layout of a feed as delivered in CSV: blank header cells become positional ``_cN`` columns."""
+    schema = RAW[name]
+    if name == "product_vendor":
+        return T.StructType(schema.fields[:2] + [T.StructField(f"_c{i}", T.StringType()) for i in range(2, 7)])
+    return schema

@@ -19,6 +19,19 @@ COMMITTED = "committed"
 
 _UNNAMED = re.compile(r"^(Unnamed[:_ ]\s*\d+|_c\d+|index|)$")
 
+# Token that never occurs in the feeds, given to the CSV reader as its null
+# marker: an unquoted empty field then reads as null while a quoted empty
+# string ("") stays an empty string.
+_CSV_NULL = "\u0000"
+
+# Header, ISO dates, and spaces kept exactly (Spark trims them when writing by default).
+CSV_WRITE_OPTIONS = {
+    "header": True,
+    "dateFormat": "yyyy-MM-dd",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def read_raw(spark: SparkSession, folder: str, name: str, fmt: str = "parquet") -> DataFrame:
     """Read raw feed ``name`` from ``folder`` with its declared schema."""
@@ -34,15 +47,16 @@ def read_table(
     if schema is not None:
         reader = reader.schema(schema)
     if fmt == "csv":
-        return reader.option("header", True).option("mode", "FAILFAST").csv(path)
+        return reader.options(header=True, mode="FAILFAST", nullValue=_CSV_NULL, ignoreLeadingWhiteSpace=False,
+                              ignoreTrailingWhiteSpace=False).csv(path)
     return reader.format(fmt).load(path)
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Save a table; no row index column is ever written."""
-    writer = df.write.mode("overwrite")
+    """Save a table to a new path (an existing one is an error); no row index column is written."""
+    writer = df.write.mode("errorifexists")
     if fmt == "csv":
-        writer = writer.option("header", True).option("dateFormat", "yyyy-MM-dd")
+        writer = writer.options(**CSV_WRITE_OPTIONS)
     writer.format(fmt).save(path)
 
 
