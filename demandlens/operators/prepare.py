@@ -105,7 +105,11 @@ def clean_sales(raw_sales: DataFrame) -> DataFrame:
     measure are kept with the gap.  Repeated rows stay repeated.
     """
     sales = standardize_sales(raw_sales)
-    rates = product_rates(sales)
+    return apply_rates(sales, product_rates(sales))
+
+
+def apply_rates(sales: DataFrame, rates: DataFrame) -> DataFrame:
+    """Impute zeros of standardised sales from per-product rates, then drop rows still zero."""
     imputed = sales.join(rates, "product_id", "left").select(
         "date",
         "product_id",
