@@ -132,3 +132,21 @@ def csv_round_trip_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Write processed sales as header CSV without an index and read it back with its schema."""
     out = run_dir(spark, "csv-round-trip")
     return csv_round_trip(Feeds(spark, folder).clean_sales, f"{out}/processed/sales", schemas.CLEAN_SALES)
+
+
+# --- reference SQL (DuckDB) ----------------------------------------------------
+
+_COUNTS = {
+    "raw_sales": "retail_sales", "clean_sales": "clean_sales",
+    "raw_search": "search_volume", "weekly_search": "weekly_search",
+    "raw_social": "social_posts", "weekly_social": "weekly_social",
+    "merged_sales": "merged_sales", "merged_search": "merged_search", "merged_social": "merged_social",
+    "common_sales": "common_sales", "common_search": "common_search", "common_social": "common_social",
+}
+
+DATA_PREP_RUN_SQL = prepare.with_merged(
+    ", counts AS (" + "\n  UNION ALL ".join(
+        f"SELECT '{stage}' AS stage, {repr(parent) if parent else 'CAST(NULL AS VARCHAR)'} AS parent, "
+        f"count(*) AS rows FROM {_COUNTS[stage]}" for stage, parent in STAGES) + ")\n"
+    + """SELECT c.stage, c.rows, 100.0 * (1 - CAST(c.rows AS DOUBLE) / p.rows) AS lost_pct
+FROM counts c LEFT JOIN counts p ON c.parent = p.stage""")
