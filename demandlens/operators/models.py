@@ -42,11 +42,18 @@ def assembler(names: list[str], output: str = "features") -> VectorAssembler:
 
 
 def constant_features(df: DataFrame, names: list[str]) -> list[str]:
-    """Features whose value never varies over ``df`` (one aggregate; names only reach the driver)."""
+    """Features whose value never varies over ``df``: minimum equals maximum.
+
+    One pass of plain min/max aggregates (no distinct counting); only the
+    names reach the driver.
+    """
     if not names:
         return []
-    row = df.agg(*[F.count_distinct(F.col(f"`{n}`")).alias(f"c{i}") for i, n in enumerate(names)]).first()
-    return [n for i, n in enumerate(names) if row[f"c{i}"] <= 1]
+    aggs = []
+    for i, n in enumerate(names):
+        aggs += [F.min(F.col(f"`{n}`")).alias(f"lo{i}"), F.max(F.col(f"`{n}`")).alias(f"hi{i}")]
+    row = df.agg(*aggs).first()
+    return [n for i, n in enumerate(names) if row[f"lo{i}"] == row[f"hi{i}"]]
 
 
 def fit_ols(train: DataFrame, names: list[str], target: str = TARGET):
@@ -56,11 +63,13 @@ def fit_ols(train: DataFrame, names: list[str], target: str = TARGET):
     design is singular MLlib falls back to an iterative solver, which gives
     coefficients without standard errors; those figures are then null.
     """
-    rows = complete_rows(train, names)
-    keep = [n for n in names if n not in set(constant_features(rows, names))]
+    rows = complete_rows(train, names).cache()
+    constant = set(constant_features(rows, names))
+    keep = [n for n in names if n not in constant]
     lr = LinearRegression(featuresCol="features", labelCol=target, solver="normal", regParam=0.0,
-                          elasticNetParam=0.0, fitIntercept=True, standardization=False)
+                          elasticNetParam=0.0, fitIntercept=True, standardization=True)
     model = Pipeline(stages=[assembler(keep), lr]).fit(rows)
+    rows.unpersist()
     lm = model.stages[-1]
     coefs = list(lm.coefficients.toArray()) + [lm.intercept]
     try:
@@ -140,9 +149,11 @@ def tune(kind: str, train: DataFrame, names: list[str], target: str = TARGET, se
     metrics = cv_model.avgMetrics
     best = max(range(len(grid)), key=lambda i: (metrics[i], -i))
     best_params = grid[best]
-    refit_rows = complete_rows(train, KEY_FEATURES)
+    refit_rows = complete_rows(train, KEY_FEATURES).cache()
     pipeline = Pipeline(stages=[assembler(KEY_FEATURES), est.copy(best_params)])
-    return pipeline.fit(refit_rows), describe_params(best_params)
+    model = pipeline.fit(refit_rows)
+    refit_rows.unpersist()
+    return model, describe_params(best_params)
 
 
 def predict(model: PipelineModel, df: DataFrame, names: list[str]) -> DataFrame:
