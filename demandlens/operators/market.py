@@ -75,6 +75,19 @@ def competitors(sales: DataFrame, client: str = CLIENT, band: float = 0.3, measu
     ).select(key, "client_lbs", "competitors")
 
 
+def theme_vendor_share(sales: DataFrame, measure: str = LBS, key: str = "theme_name") -> DataFrame:
+    """Each non-null vendor's share of the measure within each theme, in percent.
+
+    The denominator is the theme's total over all its rows, null vendors
+    included; themes are one window partition each over the small
+    (theme, vendor) table.
+    """
+    totals = sales.groupBy(key, "vendor").agg(F.coalesce(F.sum(measure), F.lit(0.0)).alias("lbs"))
+    theme_total = F.sum("lbs").over(Window.partitionBy(key))
+    return totals.select(key, "vendor", "lbs", ratio(F.col("lbs"), theme_total, 100.0).alias("share_pct")) \
+        .where(F.col("vendor").isNotNull())
+
+
 def themes_per_vendor(sales: DataFrame) -> DataFrame:
     """Distinct theme ids each non-null vendor sells under."""
     return sales.where(F.col("vendor").isNotNull()).groupBy("vendor").agg(
@@ -180,6 +193,11 @@ FROM totals t JOIN c USING (theme_name)
 WHERE t.vendor <> 'A' AND t.total >= 0.7 * c.client_lbs AND t.total <= 1.3 * c.client_lbs
 GROUP BY 1, 2""")
 
+THEME_VENDOR_SHARE_SQL = with_merged("""
+SELECT theme_name, vendor, lbs, 100 * lbs / nullif(sum(lbs) OVER (PARTITION BY theme_name), 0) AS share_pct FROM (
+  SELECT theme_name, vendor, coalesce(sum(sales_lbs_value), 0) AS lbs FROM merged_sales GROUP BY 1, 2)
+QUALIFY vendor IS NOT NULL""")
+
 THEMES_PER_VENDOR_SQL = with_merged("""
 SELECT vendor, count(DISTINCT theme_id) AS themes FROM merged_sales WHERE vendor IS NOT NULL GROUP BY 1""")
 

@@ -266,11 +266,13 @@ CROSS_CORRELATION_SQL = with_merged(_MONTHLY_CTE + "SELECT * FROM xc")
 LEAD_LAG_SQL = with_merged(_MONTHLY_CTE + """
 SELECT theme_name, pair, arg_min(lag, (-value, lag)) AS best_lag, max(value) AS peak FROM xc GROUP BY 1, 2""")
 
-SEASONAL_DECOMPOSE_SALES_SQL = with_merged("""
+def seasonal_decompose_sql(table: str, measure: str) -> str:
+    """Reference SQL for a 52-week decomposition of ``measure`` per theme of ``table``."""
+    return with_merged(f"""
 , w AS (
   SELECT theme_name, CAST(date + CAST(6 - dayofweek(date) AS INTEGER) AS DATE) AS date,
-         coalesce(sum(sales_lbs_value), 0) AS x
-  FROM common_sales GROUP BY 1, 2),
+         coalesce(sum({measure}), 0) AS x
+  FROM {table} GROUP BY 1, 2),
 b AS (SELECT theme_name, min(date) AS lo, max(date) AS hi FROM w GROUP BY 1),
 cal AS (SELECT theme_name, CAST(unnest(generate_series(CAST(lo AS TIMESTAMP), CAST(hi AS TIMESTAMP), INTERVAL 7 DAY)) AS DATE) AS date FROM b),
 ser AS (
@@ -292,3 +294,8 @@ SELECT tr.theme_name, tr.date, tr.observed,
        CASE WHEN n >= 104 THEN seasonal END AS seasonal,
        CASE WHEN n >= 104 THEN observed - trend - seasonal END AS resid
 FROM tr JOIN phc ON tr.theme_name = phc.theme_name AND tr.t % 52 = phc.phase""")
+
+
+SEASONAL_DECOMPOSE_SALES_SQL = seasonal_decompose_sql("common_sales", "sales_lbs_value")
+SEASONAL_DECOMPOSE_SEARCH_SQL = seasonal_decompose_sql("common_search", "google_searchVolume")
+

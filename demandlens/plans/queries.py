@@ -60,6 +60,11 @@ def close_competitors(spark: SparkSession, folder: str) -> DataFrame:
     return market.competitors(Feeds(spark, folder).merged_sales)
 
 
+def theme_vendor_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vendor's share of pounds within every theme, over merged sales."""
+    return market.theme_vendor_share(Feeds(spark, folder).merged_sales)
+
+
 def themes_per_vendor(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct themes each vendor sells under."""
     return market.themes_per_vendor(Feeds(spark, folder).merged_sales)
@@ -166,6 +171,11 @@ def seasonal_decompose_sales(spark: SparkSession, folder: str) -> DataFrame:
     return timeseries.seasonal_decompose(Feeds(spark, folder).common_sales, "theme_name", "sales_lbs_value")
 
 
+def seasonal_decompose_search(spark: SparkSession, folder: str) -> DataFrame:
+    """Trend, 52-week season and residual of weekly Google search volume for every common theme."""
+    return timeseries.seasonal_decompose(Feeds(spark, folder).common_search, "theme_name", "google_searchVolume")
+
+
 def _monthly(f: Feeds) -> DataFrame:
     # The inner join of the three feeds on (date, theme) already limits the
     # result to the common themes, so no separate semi-join is needed.

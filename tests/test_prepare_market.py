@@ -22,6 +22,7 @@ CASES = [
     ("client_share_by_year_month", q.client_share_by_year_month, market.CLIENT_SHARE_BY_YEAR_MONTH_SQL),
     ("close_competitors", q.close_competitors, market.CLOSE_COMPETITORS_SQL),
     ("themes_per_vendor", q.themes_per_vendor, market.THEMES_PER_VENDOR_SQL),
+    ("theme_vendor_share", q.theme_vendor_share, market.THEME_VENDOR_SHARE_SQL),
     ("top_themes_sales", q.top_themes_sales, market.TOP_THEMES_SALES_SQL),
     ("top_themes_search", q.top_themes_search, market.TOP_THEMES_SEARCH_SQL),
     ("top_themes_social", q.top_themes_social, market.TOP_THEMES_SOCIAL_SQL),

@@ -16,6 +16,7 @@ CASES = [
     ("cross_correlation", q.cross_correlation, ts.CROSS_CORRELATION_SQL),
     ("lead_lag", q.lead_lag, ts.LEAD_LAG_SQL),
     ("seasonal_decompose_sales", q.seasonal_decompose_sales, ts.SEASONAL_DECOMPOSE_SALES_SQL),
+    ("seasonal_decompose_search", q.seasonal_decompose_search, ts.SEASONAL_DECOMPOSE_SEARCH_SQL),
 ]
 
 
