@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from demandlens.functions.dates import date_from_key, parse_day_first, parse_timestamp_lenient
 from demandlens.operators.prepare import dedup_search, with_merged
+from demandlens.operators.quantiles import exact_quantiles
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType,
                  T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -205,20 +206,30 @@ def zero_summary(measures: list[tuple[str, DataFrame, str]]) -> DataFrame:
     ])
 
 
+QUANTILE_SCHEMA = T.StructType([
+    T.StructField("column_name", T.StringType()),
+    T.StructField("prob", T.DoubleType()),
+    T.StructField("value", T.DoubleType()),
+])
+
+
 def quantiles(df: DataFrame, cols: list[str], probs=PROBS, approx: bool = False, accuracy: int = 10000) -> DataFrame:
     """Quantiles of each column's non-null values, one row per (column, prob).
 
-    Exact form: linear interpolation between order statistics
-    (``percentile``), which holds the distinct values of a column in one
-    aggregate.  Approximate form: Greenwald-Khanna sketches merged across
-    tasks (``percentile_approx``), rank error at most ``1 / accuracy`` of
-    the count, in bounded memory, for inputs too large for the exact form.
+    Exact form: linear interpolation between order statistics found by
+    distributed selection (a few column scans with bounded histograms, see
+    ``quantiles.order_statistics``).  Approximate form: Greenwald-Khanna
+    sketches merged across tasks (``percentile_approx``), rank error at most
+    ``1 / accuracy`` of the count, in one scan.
     """
+    if not approx:
+        found = exact_quantiles(df, cols, probs)
+        rows = [(c, float(p), found[(c, p)]) for c in cols for p in probs]
+        return df.sparkSession.createDataFrame(rows, QUANTILE_SCHEMA)
     aggs = []
     for c in cols:
         x = F.col(c).cast("double")
-        q = F.percentile_approx(x, list(probs), accuracy) if approx else F.percentile(x, F.array(*map(F.lit, probs)))
-        aggs.append(q.alias(f"q_{c}"))
+        aggs.append(F.percentile_approx(x, list(probs), accuracy).alias(f"q_{c}"))
     row = df.agg(*aggs)
     entries = F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.lit(float(p)).alias("prob"), F.col(f"q_{c}")[i].alias("value"))
@@ -227,28 +238,25 @@ def quantiles(df: DataFrame, cols: list[str], probs=PROBS, approx: bool = False,
     return row.select(F.inline(entries))
 
 
-def _fences(df: DataFrame, col: str, k: float) -> tuple[Column, Column, Column, Column]:
-    q = df.select(F.percentile(F.col(col).cast("double"), F.array(F.lit(0.25), F.lit(0.75))).alias("q"))
-    q1 = q.select(F.col("q")[0]).scalar()
-    q3 = q.select(F.col("q")[1]).scalar()
-    return q1, q3, q1 - F.lit(k) * (q3 - q1), q3 + F.lit(k) * (q3 - q1)
-
-
 def iqr_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Rows whose value lies strictly outside ``[Q1 - k IQR, Q3 + k IQR]``; nulls never do.
 
-    The quartiles are a scalar subquery, computed once and inlined into the
-    filter, so the rows are never joined to the statistics.
+    The exact quartiles are found first and enter the filter as literals, so
+    the rows are never joined to the statistics.
     """
-    _, _, lo, hi = _fences(df, col, k)
-    return df.where((F.col(col) < lo) | (F.col(col) > hi))
+    q = exact_quantiles(df, [col], (0.25, 0.75))
+    q1, q3 = q[(col, 0.25)], q[(col, 0.75)]
+    if q1 is None:
+        return df.where(F.lit(False))
+    lo, hi = q1 - k * (q3 - q1), q3 + k * (q3 - q1)
+    return df.where((F.col(col) < F.lit(lo)) | (F.col(col) > F.lit(hi)))
 
 
 def box_stats(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     """Count, quartiles, IQR, whiskers (extreme values inside the fences) and outlier count."""
     x = F.col(col).cast("double")
-    q = df.select(F.percentile(x, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75))).alias("q"))
-    q1, med, q3 = (q.select(F.col("q")[i]).scalar() for i in range(3))
+    q = exact_quantiles(df, [col], (0.25, 0.5, 0.75))
+    q1, med, q3 = (F.lit(q[(col, p)]).cast("double") for p in (0.25, 0.5, 0.75))
     lo = q1 - F.lit(k) * (q3 - q1)
     hi = q3 + F.lit(k) * (q3 - q1)
     return df.agg(

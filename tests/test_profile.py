@@ -83,3 +83,16 @@ def test_granularity_unknown_with_gap(spark):
     df = spark.createDataFrame([(f"2019-01-0{d}",) for d in (1, 2, 3, 5)], "d string").selectExpr("CAST(d AS DATE) AS date")
     (r,) = pr.time_granularity({"f": df}).collect()
     assert r.granularity == "unknown" and r.mean_gap_days == pytest.approx(4 / 3)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_distributed_selection_matches_sql(spark, scale):
+    from demandlens.operators import quantiles as qs
+    folder = sf(scale)
+    df = spark.read.parquet(f"{folder}/retail_sales.parquet")
+    cols = ["sales_dollars_value", "sales_units_value", "sales_lbs_value"]
+    got = qs.exact_quantiles(df, cols, pr.PROBS, small=0)
+    _, want = duck_rows(folder, pr.MEASURE_QUANTILES_SQL)
+    assert len(want) == len(got)
+    for c, p, v in want:
+        assert got[(c, p)] == pytest.approx(v, rel=1e-12, abs=1e-9), (c, p)
