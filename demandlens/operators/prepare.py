@@ -120,6 +120,53 @@ def apply_rates(sales: DataFrame, rates: DataFrame) -> DataFrame:
     return imputed.where(_not_zero("sales_dollars_value") & _not_zero("sales_lbs_value"))
 
 
+def sales_groups(raw_sales: DataFrame) -> DataFrame:
+    """Processed sales pre-aggregated to one row per (product, day), split by zero pattern.
+
+    Equal to summing ``clean_sales`` per (product_id, date), with ``rows``
+    the number of surviving rows, but the raw rows are reduced map-side
+    before anything is shuffled: a product holding a third of all rows
+    becomes a handful of rows per day.  This works because imputation is
+    linear in units (the zeros of one product and day sum to ``rate *
+    units``) and whether a row survives depends only on its zero pattern
+    and its product's rates, so both apply to the groups.
+    """
+    sales = standardize_sales(raw_sales)
+    lz = F.col("sales_lbs_value").eqNullSafe(0)
+    dz = F.col("sales_dollars_value").eqNullSafe(0)
+    uz = F.col("sales_units_value") == 0
+    parts = sales.groupBy("product_id", "date", lz.alias("_lz"), dz.alias("_dz"), uz.alias("_uz")).agg(
+        F.count(F.lit(1)).alias("_n"),
+        F.sum("sales_lbs_value").alias("_lbs"),
+        F.sum("sales_dollars_value").alias("_dol"),
+        F.sum("sales_units_value").alias("_units"),
+    )
+    donors = parts.groupBy("product_id").agg(
+        F.coalesce(F.sum(F.when(~F.col("_lz"), F.col("_lbs"))), F.lit(0.0)).alias("_ln"),
+        F.sum(F.when(~F.col("_lz"), F.col("_units"))).alias("_ld"),
+        F.coalesce(F.sum(F.when(~F.col("_dz"), F.col("_dol"))), F.lit(0.0)).alias("_dn"),
+        F.sum(F.when(~F.col("_dz"), F.col("_units"))).alias("_dd"),
+    )
+    rates = donors.select(
+        "product_id",
+        F.when(F.col("_ld") != 0, F.col("_ln") / F.col("_ld")).alias("_rl"),
+        F.when(F.col("_dd") != 0, F.col("_dn") / F.col("_dd")).alias("_rd"),
+    )
+    j = parts.join(rates, "product_id")
+
+    def survives(zero: str, rate: str):
+        return ~F.col(zero) | (~F.col("_uz") & F.col(rate).isNotNull() & (F.col(rate) != 0))
+
+    return j.where(survives("_lz", "_rl") & survives("_dz", "_rd")).select(
+        "date",
+        "product_id",
+        F.col("_n").alias("rows"),
+        F.when(F.col("_dz"), F.col("_rd") * F.col("_units")).otherwise(F.col("_dol")).alias("sales_dollars_value"),
+        F.col("_units").alias("sales_units_value"),
+        F.when(F.col("_lz"), F.col("_rl") * F.col("_units")).otherwise(F.col("_lbs")).alias("sales_lbs_value"),
+    )
+
+
 # --- search and social roll-ups ---------------------------------------------
 
 
@@ -197,9 +244,14 @@ def sales_bridge(raw_vendors: DataFrame, raw_product_themes: DataFrame, raw_them
 
 
 def merge_sales(clean: DataFrame, bridge: DataFrame) -> DataFrame:
-    """One row per sale and theme; sales of products missing from either lookup are lost."""
+    """One row per sale and theme; sales of products missing from either lookup are lost.
+
+    Given ``sales_groups`` instead of row-level sales, the result keeps
+    their ``rows`` column and serves every analysis that only sums.
+    """
+    extra = ["rows"] if "rows" in clean.columns else []
     return clean.join(bridge, "product_id").select(
-        *SALES_COLUMNS, "vendor", "theme_id", "theme_name"
+        *SALES_COLUMNS, *extra, "vendor", "theme_id", "theme_name"
     )
 
 
@@ -218,9 +270,13 @@ def common_themes(*merged: DataFrame, col: str = "theme_name") -> DataFrame:
     return out
 
 
-def keep_keys(df: DataFrame, keys: DataFrame, on="theme_name") -> DataFrame:
-    """Rows of ``df`` whose key is in ``keys`` (a semi-join; no key list reaches the driver)."""
-    return df.join(keys, on, "left_semi")
+def keep_keys(df: DataFrame, keys: DataFrame, on="theme_name", bounded: bool = False) -> DataFrame:
+    """Rows of ``df`` whose key is in ``keys`` (a semi-join; no key list reaches the driver).
+
+    ``bounded`` marks a key set of proven small size, such as theme names
+    (a subset of the fixed theme list), which is then broadcast.
+    """
+    return df.join(F.broadcast(keys) if bounded else keys, on, "left_semi")
 
 
 def themes_with_products(raw_themes: DataFrame, raw_product_themes: DataFrame, names) -> DataFrame:

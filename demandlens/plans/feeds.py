@@ -91,16 +91,29 @@ class Feeds:
 
     @cached_property
     def common_themes(self) -> DataFrame:
-        return prepare.common_themes(self.merged_sales, self.merged_search, self.merged_social)
+        return prepare.common_themes(self.merged_sales_groups, self.merged_search, self.merged_social)
 
     @cached_property
     def common_sales(self) -> DataFrame:
-        return prepare.keep_keys(self.merged_sales, self.common_themes)
+        return prepare.keep_keys(self.merged_sales, self.common_themes, bounded=True)
 
     @cached_property
     def common_search(self) -> DataFrame:
-        return prepare.keep_keys(self.merged_search, self.common_themes)
+        return prepare.keep_keys(self.merged_search, self.common_themes, bounded=True)
 
     @cached_property
     def common_social(self) -> DataFrame:
-        return prepare.keep_keys(self.merged_social, self.common_themes)
+        return prepare.keep_keys(self.merged_social, self.common_themes, bounded=True)
+
+    # sales pre-aggregated per (product, day): for every analysis that only sums
+    @cached_property
+    def sales_groups(self) -> DataFrame:
+        return prepare.sales_groups(self.retail_sales)
+
+    @cached_property
+    def merged_sales_groups(self) -> DataFrame:
+        return prepare.merge_sales(self.sales_groups, self.bridge)
+
+    @cached_property
+    def common_sales_groups(self) -> DataFrame:
+        return prepare.keep_keys(self.merged_sales_groups, self.common_themes, bounded=True)

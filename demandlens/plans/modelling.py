@@ -38,7 +38,9 @@ class Modelling:
     @cached_property
     def table(self) -> DataFrame:
         f = self.feeds
-        return self.store.ensure("modelling", lambda: fe.modelling_table(f.merged_sales, f.merged_search, f.merged_social))
+        return self.store.ensure(
+            "modelling", lambda: fe.modelling_table(f.merged_sales_groups, f.merged_search, f.merged_social)
+        )
 
     @cached_property
     def split_table(self) -> DataFrame:
@@ -168,7 +170,7 @@ def price_deciles(spark: SparkSession, folder: str) -> DataFrame:
 def sample_fraction(spark: SparkSession, folder: str) -> DataFrame:
     """A reproducible 10 percent sample of the modelling table."""
     f = Feeds(spark, folder)
-    return fe.sample_rows(fe.modelling_table(f.merged_sales, f.merged_search, f.merged_social))
+    return fe.sample_rows(fe.modelling_table(f.merged_sales_groups, f.merged_search, f.merged_social))
 
 
 def cap_outliers(spark: SparkSession, folder: str) -> DataFrame:
@@ -178,4 +180,4 @@ def cap_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:
     f = Feeds(spark, folder)
-    return fe.split_rows(fe.add_unit_prices(fe.modelling_table(f.merged_sales, f.merged_search, f.merged_social)))
+    return fe.split_rows(fe.add_unit_prices(fe.modelling_table(f.merged_sales_groups, f.merged_search, f.merged_social)))

@@ -25,54 +25,54 @@ def common_themes(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_share(spark: SparkSession, folder: str) -> DataFrame:
     """Client vendor A's share of pounds sold, in percent, over merged sales of all themes."""
-    return market.client_share(Feeds(spark, folder).merged_sales)
+    return market.client_share(Feeds(spark, folder).merged_sales_groups)
 
 
 def vendor_share(spark: SparkSession, folder: str) -> DataFrame:
     """Every vendor's share of pounds sold over merged sales (a sale counts once per theme)."""
-    return market.vendor_share(Feeds(spark, folder).merged_sales)
+    return market.vendor_share(Feeds(spark, folder).merged_sales_groups)
 
 
 def vendor_share_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Every vendor's share of pounds with each sale counted once (no theme fan-out)."""
     f = Feeds(spark, folder)
-    sales = f.clean_sales.join(prepare.standardize_vendors(f.product_vendor), "product_id")
+    sales = f.sales_groups.join(prepare.standardize_vendors(f.product_vendor), "product_id")
     return market.vendor_share(sales)
 
 
 def client_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     """Client share of pounds as a fraction per calendar year."""
-    return market.client_share_by_period(Feeds(spark, folder).merged_sales, "year")
+    return market.client_share_by_period(Feeds(spark, folder).merged_sales_groups, "year")
 
 
 def client_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Client share of pounds as a fraction per month of the year, all years pooled."""
-    return market.client_share_by_period(Feeds(spark, folder).merged_sales, "month")
+    return market.client_share_by_period(Feeds(spark, folder).merged_sales_groups, "month")
 
 
 def client_share_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
     """Client share of pounds as a fraction for each month of each year."""
-    return market.client_share_by_period(Feeds(spark, folder).merged_sales, "year_month")
+    return market.client_share_by_period(Feeds(spark, folder).merged_sales_groups, "year_month")
 
 
 def close_competitors(spark: SparkSession, folder: str) -> DataFrame:
     """Per theme, the vendors whose pounds are within 30 percent of the client's."""
-    return market.competitors(Feeds(spark, folder).merged_sales)
+    return market.competitors(Feeds(spark, folder).merged_sales_groups)
 
 
 def theme_vendor_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor's share of pounds within every theme, over merged sales."""
-    return market.theme_vendor_share(Feeds(spark, folder).merged_sales)
+    return market.theme_vendor_share(Feeds(spark, folder).merged_sales_groups)
 
 
 def themes_per_vendor(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct themes each vendor sells under."""
-    return market.themes_per_vendor(Feeds(spark, folder).merged_sales)
+    return market.themes_per_vendor(Feeds(spark, folder).merged_sales_groups)
 
 
 def top_themes_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Five common themes with the most pounds sold and their share of the five."""
-    return market.top_themes(Feeds(spark, folder).common_sales, "sales_lbs_value")
+    return market.top_themes(Feeds(spark, folder).common_sales_groups, "sales_lbs_value")
 
 
 def top_themes_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -87,7 +87,7 @@ def top_themes_social(spark: SparkSession, folder: str) -> DataFrame:
 
 def _growth(f: Feeds, feed: str) -> DataFrame:
     if feed == "sales":
-        return market.yearly_growth(f.merged_sales, "sales_lbs_value")
+        return market.yearly_growth(f.merged_sales_groups, "sales_lbs_value")
     if feed == "search":
         return market.yearly_growth(f.merged_search, "total_searchVolume")
     return market.yearly_growth(f.merged_social, "total_post")
@@ -138,7 +138,7 @@ SEARCH_MEASURES = ["google_searchVolume", "chewy_searchVolume", "amazon_searchVo
 def resample_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Processed sales summed by week, month, quarter and year, empty periods as 0."""
     measures = ["sales_dollars_value", "sales_units_value", "sales_lbs_value"]
-    return timeseries.resample(Feeds(spark, folder).clean_sales, measures)
+    return timeseries.resample(Feeds(spark, folder).sales_groups, measures)
 
 
 def resample_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -153,7 +153,7 @@ def resample_social(spark: SparkSession, folder: str) -> DataFrame:
 
 def weekly_trend_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly pounds over the common themes on Sunday-ending weeks, gaps as 0."""
-    return timeseries.weekly_trend(Feeds(spark, folder).common_sales, "sales_lbs_value")
+    return timeseries.weekly_trend(Feeds(spark, folder).common_sales_groups, "sales_lbs_value")
 
 
 def weekly_trend_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -168,7 +168,7 @@ def weekly_trend_social(spark: SparkSession, folder: str) -> DataFrame:
 
 def seasonal_decompose_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Trend, 52-week season and residual of weekly pounds for every common theme."""
-    return timeseries.seasonal_decompose(Feeds(spark, folder).common_sales, "theme_name", "sales_lbs_value")
+    return timeseries.seasonal_decompose(Feeds(spark, folder).common_sales_groups, "theme_name", "sales_lbs_value")
 
 
 def seasonal_decompose_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -179,7 +179,7 @@ def seasonal_decompose_search(spark: SparkSession, folder: str) -> DataFrame:
 def _monthly(f: Feeds) -> DataFrame:
     # The inner join of the three feeds on (date, theme) already limits the
     # result to the common themes, so no separate semi-join is needed.
-    return timeseries.monthly_signals(f.merged_sales, f.merged_search, f.merged_social)
+    return timeseries.monthly_signals(f.merged_sales_groups, f.merged_search, f.merged_social)
 
 
 def monthly_signals(spark: SparkSession, folder: str) -> DataFrame:

@@ -103,3 +103,25 @@ def test_growth_edge_cases(spark):
     scores = {r.theme_name: r.mean_growth_pct for r in market.growth_score(growth).collect()}
     assert scores["b"] == float("inf") and scores["a"] == pytest.approx(0.0)
     assert scores["c"] is None and scores["d"] is None
+
+
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_sales_groups_equal_summed_clean_sales(spark, scale):
+    from pyspark.sql import functions as F
+    f = Feeds(spark, sf(scale))
+    want = f.clean_sales.groupBy("product_id", "date").agg(
+        F.count(F.lit(1)).alias("rows"), F.sum("sales_lbs_value").alias("lbs"),
+        F.sum("sales_dollars_value").alias("dol"), F.sum("sales_units_value").alias("units"))
+    got = f.sales_groups.groupBy("product_id", "date").agg(
+        F.sum("rows").alias("rows"), F.sum("sales_lbs_value").alias("lbs"),
+        F.sum("sales_dollars_value").alias("dol"), F.sum("sales_units_value").alias("units"))
+    w = {(r.product_id, r.date): r for r in want.collect()}
+    g = {(r.product_id, r.date): r for r in got.collect()}
+    assert w.keys() == g.keys()
+    for k, r in w.items():
+        assert (g[k].rows, g[k].units) == (r.rows, r.units)
+        for c in ("lbs", "dol"):
+            if r[c] is None:
+                assert g[k][c] is None
+            else:
+                assert g[k][c] == pytest.approx(r[c], rel=1e-9)
