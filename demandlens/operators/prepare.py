@@ -9,7 +9,7 @@ themes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.dates import (
@@ -141,18 +141,19 @@ def sales_groups(raw_sales: DataFrame) -> DataFrame:
         F.sum("sales_dollars_value").alias("_dol"),
         F.sum("sales_units_value").alias("_units"),
     )
-    donors = parts.groupBy("product_id").agg(
-        F.coalesce(F.sum(F.when(~F.col("_lz"), F.col("_lbs"))), F.lit(0.0)).alias("_ln"),
-        F.sum(F.when(~F.col("_lz"), F.col("_units"))).alias("_ld"),
-        F.coalesce(F.sum(F.when(~F.col("_dz"), F.col("_dol"))), F.lit(0.0)).alias("_dn"),
-        F.sum(F.when(~F.col("_dz"), F.col("_units"))).alias("_dd"),
-    )
-    rates = donors.select(
-        "product_id",
-        F.when(F.col("_ld") != 0, F.col("_ln") / F.col("_ld")).alias("_rl"),
-        F.when(F.col("_dd") != 0, F.col("_dn") / F.col("_dd")).alias("_rd"),
-    )
-    j = parts.join(rates, "product_id")
+    # Donor sums per product over its groups: a window, so the raw rows are
+    # scanned once; a product's groups are bounded by days times patterns.
+    product = Window.partitionBy("product_id")
+    donor_sums = {
+        "_ln": F.coalesce(F.sum(F.when(~F.col("_lz"), F.col("_lbs"))).over(product), F.lit(0.0)),
+        "_ld": F.sum(F.when(~F.col("_lz"), F.col("_units"))).over(product),
+        "_dn": F.coalesce(F.sum(F.when(~F.col("_dz"), F.col("_dol"))).over(product), F.lit(0.0)),
+        "_dd": F.sum(F.when(~F.col("_dz"), F.col("_units"))).over(product),
+    }
+    j = parts.withColumns(donor_sums).withColumns({
+        "_rl": F.when(F.col("_ld") != 0, F.col("_ln") / F.col("_ld")),
+        "_rd": F.when(F.col("_dd") != 0, F.col("_dn") / F.col("_dd")),
+    })
 
     def survives(zero: str, rate: str):
         return ~F.col(zero) | (~F.col("_uz") & F.col(rate).isNotNull() & (F.col(rate) != 0))
