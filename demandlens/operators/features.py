@@ -183,7 +183,7 @@ def cap_outliers(df: DataFrame, cols=("sales_dollars_value", "sales_lbs_value"),
     return df.withColumns(caps)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- equivalent SQL (DuckDB) ----------------------------------------------------
 
 _MODELLING_CTE = """
 , s AS (

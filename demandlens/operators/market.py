@@ -150,7 +150,7 @@ def emerging_trajectories(growth_by_feed: dict[str, DataFrame], k: int = 5, key:
     return out
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- equivalent SQL (DuckDB) ----------------------------------------------------
 
 CLIENT_SHARE_SQL = with_merged("""
 SELECT 100 * coalesce(sum(CASE WHEN vendor = 'A' THEN sales_lbs_value END), 0)

@@ -286,7 +286,7 @@ def themes_with_products(raw_themes: DataFrame, raw_product_themes: DataFrame, n
     return themes.join(standardize_product_themes(raw_product_themes), "theme_id", "left_semi")
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- equivalent SQL (DuckDB) ----------------------------------------------------
 
 CLEAN_SALES_SQL = """
 WITH s AS (

@@ -359,7 +359,7 @@ def search_theme_coverage(raw_search: DataFrame, approx: bool = False, rsd: floa
     return out.where(F.col("_g") == 0).select("platform", F.col("year").cast("int").alias("year"), "themes")
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- equivalent SQL (DuckDB) ----------------------------------------------------
 
 MEASURES = (
     ("retail_sales", "sales_dollars_value"),

@@ -176,7 +176,7 @@ def lead_lag(xcorr: DataFrame, key: str = "theme_name") -> DataFrame:
     )
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- equivalent SQL (DuckDB) ----------------------------------------------------
 
 _PERIOD_END_SQL = {
     "W": "CAST({d} + CAST((7 - dayofweek({d})) % 7 AS INTEGER) AS DATE)",
@@ -267,7 +267,7 @@ LEAD_LAG_SQL = with_merged(_MONTHLY_CTE + """
 SELECT theme_name, pair, arg_min(lag, (-value, lag)) AS best_lag, max(value) AS peak FROM xc GROUP BY 1, 2""")
 
 def seasonal_decompose_sql(table: str, measure: str) -> str:
-    """Reference SQL for a 52-week decomposition of ``measure`` per theme of ``table``."""
+    """Equivalent SQL for a 52-week decomposition of ``measure`` per theme of ``table``."""
     return with_merged(f"""
 , w AS (
   SELECT theme_name, CAST(date + CAST(6 - dayofweek(date) AS INTEGER) AS DATE) AS date,

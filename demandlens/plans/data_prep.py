@@ -134,7 +134,7 @@ def csv_round_trip_sales(spark: SparkSession, folder: str) -> DataFrame:
     return csv_round_trip(Feeds(spark, folder).clean_sales, f"{out}/processed/sales", schemas.CLEAN_SALES)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- equivalent SQL (DuckDB) ----------------------------------------------------
 
 _COUNTS = {
     "raw_sales": "retail_sales", "clean_sales": "clean_sales",

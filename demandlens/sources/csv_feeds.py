@@ -44,7 +44,7 @@ def csv_round_trip(df: DataFrame, path: str, schema) -> DataFrame:
 
 
 def ingest_summary_sql() -> str:
-    """Reference SQL (DuckDB) for the ingest summary: rows per feed and the columns kept."""
+    """Equivalent SQL (DuckDB) for the ingest summary: rows per feed and the columns kept."""
     kept = {name: len([f for f in schemas.delivered_csv(name).fields if not f.name.startswith("_c")]) for name in FEEDS}
     return "\nUNION ALL\n".join(
         f"SELECT '{name}' AS feed, count(*) AS rows, CAST({kept[name]} AS INTEGER) AS columns FROM {name}"

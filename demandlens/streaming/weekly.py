@@ -212,7 +212,7 @@ def stream_theme_sales(spark: SparkSession, source_dir: str, out_dir: str, bridg
     return inc.current("date", THEME_SALES)
 
 
-# --- reference SQL (DuckDB) ----------------------------------------------------
+# --- equivalent SQL (DuckDB) ----------------------------------------------------
 
 THEME_SALES_SQL = prepare.with_merged("""
 SELECT date, theme_name, sum(sales_lbs_value) AS lbs, count(*) AS rows FROM merged_sales GROUP BY 1, 2""")
