@@ -120,11 +120,13 @@ def apply_rates(sales: DataFrame, rates: DataFrame) -> DataFrame:
     return imputed.where(_not_zero("sales_dollars_value") & _not_zero("sales_lbs_value"))
 
 
-def sales_groups(raw_sales: DataFrame) -> DataFrame:
+def sales_groups(raw_sales: DataFrame, by_date: bool = True) -> DataFrame:
     """Processed sales pre-aggregated to one row per (product, day), split by zero pattern.
 
     Equal to summing ``clean_sales`` per (product_id, date), with ``rows``
-    the number of surviving rows, but the raw rows are reduced map-side
+    the number of surviving rows; with ``by_date=False`` per product only,
+    for analyses that never look at the date (the date key is then not even
+    read).  The raw rows are reduced map-side
     before anything is shuffled: a product holding a third of all rows
     becomes a handful of rows per day.  This works because imputation is
     linear in units (the zeros of one product and day sum to ``rate *
@@ -132,10 +134,11 @@ def sales_groups(raw_sales: DataFrame) -> DataFrame:
     and its product's rates, so both apply to the groups.
     """
     sales = standardize_sales(raw_sales)
+    keys = ["product_id", "date"] if by_date else ["product_id"]
     lz = F.col("sales_lbs_value").eqNullSafe(0)
     dz = F.col("sales_dollars_value").eqNullSafe(0)
     uz = F.col("sales_units_value") == 0
-    parts = sales.groupBy("product_id", "date", lz.alias("_lz"), dz.alias("_dz"), uz.alias("_uz")).agg(
+    parts = sales.groupBy(*keys, lz.alias("_lz"), dz.alias("_dz"), uz.alias("_uz")).agg(
         F.count(F.lit(1)).alias("_n"),
         F.sum("sales_lbs_value").alias("_lbs"),
         F.sum("sales_dollars_value").alias("_dol"),
@@ -159,7 +162,7 @@ def sales_groups(raw_sales: DataFrame) -> DataFrame:
         return ~F.col(zero) | (~F.col("_uz") & F.col(rate).isNotNull() & (F.col(rate) != 0))
 
     return j.where(survives("_lz", "_rl") & survives("_dz", "_rd")).select(
-        "date",
+        *keys[1:],
         "product_id",
         F.col("_n").alias("rows"),
         F.when(F.col("_dz"), F.col("_rd") * F.col("_units")).otherwise(F.col("_dol")).alias("sales_dollars_value"),
@@ -250,10 +253,8 @@ def merge_sales(clean: DataFrame, bridge: DataFrame) -> DataFrame:
     Given ``sales_groups`` instead of row-level sales, the result keeps
     their ``rows`` column and serves every analysis that only sums.
     """
-    extra = ["rows"] if "rows" in clean.columns else []
-    return clean.join(bridge, "product_id").select(
-        *SALES_COLUMNS, *extra, "vendor", "theme_id", "theme_name"
-    )
+    cols = [c for c in SALES_COLUMNS + ["rows"] if c in clean.columns]
+    return clean.join(bridge, "product_id").select(*cols, "vendor", "theme_id", "theme_name")
 
 
 def merge_weekly(weekly: DataFrame, raw_themes: DataFrame) -> DataFrame:

@@ -91,7 +91,7 @@ class Feeds:
 
     @cached_property
     def common_themes(self) -> DataFrame:
-        return prepare.common_themes(self.merged_sales_groups, self.merged_search, self.merged_social)
+        return prepare.common_themes(self.merged_product_groups, self.merged_search, self.merged_social)
 
     @cached_property
     def common_sales(self) -> DataFrame:
@@ -114,6 +114,15 @@ class Feeds:
     def merged_sales_groups(self) -> DataFrame:
         return prepare.merge_sales(self.sales_groups, self.bridge)
 
+    # ... and per product only, for analyses that never use the date
+    @cached_property
+    def product_groups(self) -> DataFrame:
+        return prepare.sales_groups(self.retail_sales, by_date=False)
+
+    @cached_property
+    def merged_product_groups(self) -> DataFrame:
+        return prepare.merge_sales(self.product_groups, self.bridge)
+
     @cached_property
     def common_sales_groups(self) -> DataFrame:
         return prepare.keep_keys(self.merged_sales_groups, self.common_themes, bounded=True)

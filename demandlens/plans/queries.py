@@ -25,18 +25,18 @@ def common_themes(spark: SparkSession, folder: str) -> DataFrame:
 
 def client_share(spark: SparkSession, folder: str) -> DataFrame:
     """Client vendor A's share of pounds sold, in percent, over merged sales of all themes."""
-    return market.client_share(Feeds(spark, folder).merged_sales_groups)
+    return market.client_share(Feeds(spark, folder).merged_product_groups)
 
 
 def vendor_share(spark: SparkSession, folder: str) -> DataFrame:
     """Every vendor's share of pounds sold over merged sales (a sale counts once per theme)."""
-    return market.vendor_share(Feeds(spark, folder).merged_sales_groups)
+    return market.vendor_share(Feeds(spark, folder).merged_product_groups)
 
 
 def vendor_share_by_product(spark: SparkSession, folder: str) -> DataFrame:
     """Every vendor's share of pounds with each sale counted once (no theme fan-out)."""
     f = Feeds(spark, folder)
-    sales = f.sales_groups.join(prepare.standardize_vendors(f.product_vendor), "product_id")
+    sales = f.product_groups.join(prepare.standardize_vendors(f.product_vendor), "product_id")
     return market.vendor_share(sales)
 
 
@@ -57,17 +57,17 @@ def client_share_by_year_month(spark: SparkSession, folder: str) -> DataFrame:
 
 def close_competitors(spark: SparkSession, folder: str) -> DataFrame:
     """Per theme, the vendors whose pounds are within 30 percent of the client's."""
-    return market.competitors(Feeds(spark, folder).merged_sales_groups)
+    return market.competitors(Feeds(spark, folder).merged_product_groups)
 
 
 def theme_vendor_share(spark: SparkSession, folder: str) -> DataFrame:
     """Each vendor's share of pounds within every theme, over merged sales."""
-    return market.theme_vendor_share(Feeds(spark, folder).merged_sales_groups)
+    return market.theme_vendor_share(Feeds(spark, folder).merged_product_groups)
 
 
 def themes_per_vendor(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct themes each vendor sells under."""
-    return market.themes_per_vendor(Feeds(spark, folder).merged_sales_groups)
+    return market.themes_per_vendor(Feeds(spark, folder).merged_product_groups)
 
 
 def top_themes_sales(spark: SparkSession, folder: str) -> DataFrame:
