@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.scalar import ratio, unit_hash
 from demandlens.operators.prepare import CLIENT, with_merged
+from demandlens.operators.quantiles import exact_quantiles
 
 KEYS = ["date", "theme_name"]
 TARGET = "client_lbs_value"
@@ -171,13 +172,45 @@ def key_drivers(df: DataFrame, target: str = TARGET) -> DataFrame:
     return out.where(F.col("correlation").isNotNull() & ~F.isnan("correlation") & (F.col("n") >= 2))
 
 
-def cap_outliers(df: DataFrame, cols=("sales_dollars_value", "sales_lbs_value"), k: float = 3.0) -> DataFrame:
-    """Cap each column at ``mean +/- k`` sample standard deviations, keeping every row and null."""
-    caps = {}
+def outlier_bounds(df: DataFrame, cols, method: str = "mean", k: float = 3.0,
+                   lb: float = 0.01, ub: float = 0.99) -> dict[str, tuple[Column, Column]]:
+    """Lower and upper bound per column.
+
+    ``method='mean'``: mean -/+ ``k`` sample standard deviations, as scalar
+    subqueries evaluated once.  ``method='percentile'``: the exact ``lb``
+    and ``ub`` quantiles of the column's values.
+    """
+    bounds = {}
+    if method == "percentile":
+        q = exact_quantiles(df, list(cols), (lb, ub))
+        for c in cols:
+            bounds[c] = (F.lit(q[(c, lb)]).cast("double"), F.lit(q[(c, ub)]).cast("double"))
+        return bounds
+    if method != "mean":
+        raise ValueError(f"unknown method {method!r}")
     for c in cols:
         stats = df.agg(F.avg(c).alias("m"), F.stddev_samp(c).alias("s"))
-        lo = stats.select(F.col("m") - F.lit(k) * F.col("s")).scalar()
-        hi = stats.select(F.col("m") + F.lit(k) * F.col("s")).scalar()
+        bounds[c] = (stats.select(F.col("m") - F.lit(k) * F.col("s")).scalar(),
+                     stats.select(F.col("m") + F.lit(k) * F.col("s")).scalar())
+    return bounds
+
+
+def cap_outliers(df: DataFrame, cols=("sales_dollars_value", "sales_lbs_value"), method: str = "mean",
+                 k: float = 3.0, lb: float = 0.01, ub: float = 0.99, drop: bool = False) -> DataFrame:
+    """Cap each column at its bounds, keeping every row and null; or, with ``drop``, drop rows beyond them.
+
+    Bounds come from ``outlier_bounds``: by default mean -/+ 3 sample
+    standard deviations.  A dropped row is one with any column strictly
+    outside its bounds; nulls are never outside.
+    """
+    bounds = outlier_bounds(df, cols, method, k, lb, ub)
+    if drop:
+        outside = F.lit(False)
+        for c, (lo, hi) in bounds.items():
+            outside = outside | F.coalesce((F.col(c) < lo) | (F.col(c) > hi), F.lit(False))
+        return df.where(~outside)
+    caps = {}
+    for c, (lo, hi) in bounds.items():
         x = F.col(c)
         caps[c] = F.when(x < lo, lo).when(x > hi, hi).otherwise(x)
     return df.withColumns(caps)

@@ -89,3 +89,15 @@ def test_tune_tree_and_report(spark):
         assert "maxDepth" in r.best_params
     again = {r.dataset: r.rmse for r in m.tune_tree(spark, sf("sf0.01")).collect()}
     assert again == {k: v.rmse for k, v in rows.items()}
+
+
+def test_cap_outliers_percentile_and_drop(spark):
+    rows = [(float(x),) for x in range(1, 101)] + [(None,)]
+    df = spark.createDataFrame(rows, "v double")
+    capped = fe.cap_outliers(df, ["v"], method="percentile", lb=0.1, ub=0.9)
+    vals = sorted(r.v for r in capped.collect() if r.v is not None)
+    assert capped.count() == 101 and vals[0] == pytest.approx(10.9) and vals[-1] == pytest.approx(90.1)
+    kept = fe.cap_outliers(df, ["v"], method="percentile", lb=0.1, ub=0.9, drop=True)
+    got = sorted(r.v for r in kept.collect() if r.v is not None)
+    assert got[0] == 11.0 and got[-1] == 90.0 and kept.where("v IS NULL").count() == 1
+    assert fe.cap_outliers(df, ["v"], drop=True).count() == 101
