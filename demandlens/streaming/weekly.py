@@ -169,11 +169,14 @@ def stream_theme_sales(spark: SparkSession, source_dir: str, out_dir: str, bridg
     row seen so far.  Rate sums are additive, so each batch commits its own
     per-product partial sums and the current rate is their total.  When a
     batch changes a product's rate, every day holding a zero-measure row of
-    that product is recomputed along with the days the batch itself touched.
+    that product is recomputed along with the days the batch itself touched;
+    those days come from a small committed index of (product, day) pairs
+    with a zero measure, not from a scan of the rows.
     ``bridge`` maps products to (vendor, theme_id, theme_name).
     """
     inc = Incremental(spark, out_dir, "date")
     partial_root = f"{inc.root}/rate_partials"
+    zero_root = f"{inc.root}/zero_days"
     measures = ("sales_lbs_value", "sales_dollars_value")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -188,6 +191,9 @@ def stream_theme_sales(spark: SparkSession, source_dir: str, out_dir: str, bridg
                      F.coalesce(F.sum(F.when(donor, F.col("sales_units_value"))), F.lit(0)).alias(f"_{m}_den")]
         batch_rows = spark.read.parquet(committed)
         inc._commit(batch_rows.groupBy("product_id").agg(*sums), f"{partial_root}/batch={batch_id}")
+        # (product, day) pairs holding a zero measure: the days a later rate change revises
+        zeros = batch_rows.where((F.col("sales_lbs_value") == 0) | (F.col("sales_dollars_value") == 0))
+        inc._commit(zeros.select("product_id", "date").distinct(), f"{zero_root}/batch={batch_id}")
         days = inc.touched(committed)
         if not days:
             return
@@ -196,8 +202,8 @@ def stream_theme_sales(spark: SparkSession, source_dir: str, out_dir: str, bridg
             (F.col("_sales_lbs_value_den") != 0) | (F.col("_sales_dollars_value_den") != 0)
             | (F.col("_sales_lbs_value_num") != 0) | (F.col("_sales_dollars_value_num") != 0)
         ).select("product_id")
-        zero_rows = inc.rows().where((F.col("sales_lbs_value") == 0) | (F.col("sales_dollars_value") == 0))
-        revised = zero_rows.join(donors, "product_id", "left_semi").select("date").distinct()
+        zero_days = spark.read.parquet(zero_root)
+        revised = zero_days.join(donors, "product_id", "left_semi").select("date").distinct()
         days = sorted(set(days) | {r.date for r in revised.collect()})
         totals = partials.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in partials.columns
                                                       if c.startswith("_")])
