@@ -9,11 +9,12 @@ fact rows are always reduced by a partial aggregation first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from demandlens.functions.scalar import growth_pct, ratio, within_band
+from demandlens.functions.scalar import ratio, within_band
 from demandlens.operators.prepare import CLIENT, with_merged
+from demandlens.operators.relational import compare_to_baseline, pct_change, share_of_total, top_k
 
 LBS = "sales_lbs_value"
 
@@ -32,10 +33,7 @@ def client_share(sales: DataFrame, client: str = CLIENT, measure: str = LBS) ->
 def vendor_share(sales: DataFrame, measure: str = LBS) -> DataFrame:
     """Every non-null vendor's total and its percent of the total over all rows (null vendors included)."""
     per_vendor = sales.groupBy("vendor").agg(F.coalesce(F.sum(measure), F.lit(0.0)).alias("lbs"))
-    everything = Window.partitionBy()
-    return per_vendor.select(
-        "vendor", "lbs", ratio(F.col("lbs"), F.sum("lbs").over(everything), 100.0).alias("share_pct")
-    ).where(F.col("vendor").isNotNull())
+    return share_of_total(per_vendor, "lbs").where(F.col("vendor").isNotNull())
 
 
 def client_share_by_period(sales: DataFrame, grain: str, client: str = CLIENT, measure: str = LBS) -> DataFrame:
@@ -61,10 +59,7 @@ def competitors(sales: DataFrame, client: str = CLIENT, band: float = 0.3, measu
     competitors are sorted by code point, each once.
     """
     totals = sales.where(F.col("vendor").isNotNull()).groupBy(key, "vendor").agg(F.sum(measure).alias("total"))
-    per_theme = Window.partitionBy(key)
-    with_client = totals.withColumn(
-        "client_lbs", F.max(F.when(F.col("vendor") == client, F.col("total"))).over(per_theme)
-    )
+    with_client = compare_to_baseline(totals, key, "vendor", client, "total", "client_lbs")
     close = with_client.where(
         (F.col("vendor") != client)
         & F.col("client_lbs").isNotNull()
@@ -83,9 +78,7 @@ def theme_vendor_share(sales: DataFrame, measure: str = LBS, key: str = "theme_n
     (theme, vendor) table.
     """
     totals = sales.groupBy(key, "vendor").agg(F.coalesce(F.sum(measure), F.lit(0.0)).alias("lbs"))
-    theme_total = F.sum("lbs").over(Window.partitionBy(key))
-    return totals.select(key, "vendor", "lbs", ratio(F.col("lbs"), theme_total, 100.0).alias("share_pct")) \
-        .where(F.col("vendor").isNotNull())
+    return share_of_total(totals, "lbs", by=[key]).where(F.col("vendor").isNotNull())
 
 
 def themes_per_vendor(sales: DataFrame) -> DataFrame:
@@ -98,22 +91,15 @@ def themes_per_vendor(sales: DataFrame) -> DataFrame:
 def top_themes(df: DataFrame, measure: str, k: int = 5, key: str = "theme_name") -> DataFrame:
     """The ``k`` largest theme totals (ties by name) and each one's share of those ``k`` totals."""
     totals = df.groupBy(key).agg(F.sum(measure).alias("total"))
-    top = totals.orderBy(F.desc_nulls_last("total"), F.asc(key)).limit(k)
-    order = Window.orderBy(F.desc_nulls_last("total"), F.asc(key))
-    return top.select(
-        F.row_number().over(order).cast("int").alias("rank"),
-        key,
-        "total",
-        ratio(F.col("total"), F.sum("total").over(Window.partitionBy()), 100.0).alias("share_pct"),
-    )
+    top = share_of_total(top_k(totals, "total", k, key), "total")
+    return top.select("rank", key, "total", "share_pct")
 
 
 def yearly_growth(df: DataFrame, measure: str, key: str = "theme_name", date: str = "date") -> DataFrame:
     """Yearly total per theme and percent growth over the theme's previous observed year."""
     zero = F.lit(0).cast(df.schema[measure].dataType)
     totals = df.groupBy(key, F.year(date).alias("year")).agg(F.coalesce(F.sum(measure), zero).alias("total"))
-    prev = F.lag("total").over(Window.partitionBy(key).orderBy("year"))
-    return totals.select(key, "year", "total", growth_pct(F.col("total"), prev).alias("growth_pct"))
+    return pct_change(totals, [key], "year", "total").select(key, "year", "total", "growth_pct")
 
 
 def growth_score(growth: DataFrame, key: str = "theme_name") -> DataFrame:
@@ -126,12 +112,7 @@ def growth_score(growth: DataFrame, key: str = "theme_name") -> DataFrame:
 
 def emerging_themes(growth: DataFrame, k: int = 5, key: str = "theme_name") -> DataFrame:
     """The ``k`` themes with the highest growth score; null scores sort last, ties by name."""
-    scores = growth_score(growth, key)
-    order = [F.desc_nulls_last("mean_growth_pct"), F.asc(key)]
-    top = scores.orderBy(*order).limit(k)
-    return top.select(
-        F.row_number().over(Window.orderBy(*order)).cast("int").alias("rank"), key, "mean_growth_pct"
-    )
+    return top_k(growth_score(growth, key), "mean_growth_pct", k, key).select("rank", key, "mean_growth_pct")
 
 
 def emerging_trajectories(growth_by_feed: dict[str, DataFrame], k: int = 5, key: str = "theme_name") -> DataFrame:

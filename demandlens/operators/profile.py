@@ -7,13 +7,14 @@ form; nothing but the final small table is ever brought together.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandlens.functions.dates import date_from_key, parse_day_first, parse_timestamp_lenient
 from demandlens.operators.prepare import dedup_search, with_merged
 from demandlens.operators.quantiles import exact_quantiles
+from demandlens.operators.relational import date_gaps, share_of_total
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType,
                  T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -277,11 +278,8 @@ def time_granularity(dates: dict[str, DataFrame]) -> DataFrame:
     quarterly, 365 or more yearly, anything else unknown.  Distinct dates are
     bounded by the calendar, so the gap window per feed is small.
     """
-    distinct = _union([d.select(F.lit(feed).alias("feed"), F.col("date")).where(F.col("date").isNotNull()).distinct()
-                       for feed, d in dates.items()])
-    gaps = distinct.withColumn(
-        "gap", F.datediff("date", F.lag("date").over(Window.partitionBy("feed").orderBy("date")))
-    )
+    tagged = _union([d.select(F.lit(feed).alias("feed"), F.col("date")) for feed, d in dates.items()])
+    gaps = date_gaps(tagged, "date", by=["feed"])
     stats = gaps.groupBy("feed").agg(
         F.count(F.lit(1)).alias("distinct_dates"),
         F.avg("gap").alias("mean_gap_days"),
@@ -305,7 +303,7 @@ def raw_dates(raw: dict[str, DataFrame]) -> dict[str, DataFrame]:
 def value_counts(df: DataFrame, col: str, name: str | None = None) -> DataFrame:
     """Rows per value as stored and their percent of all rows."""
     counts = df.groupBy(F.col(col).alias(name or col)).agg(F.count(F.lit(1)).alias("rows"))
-    return counts.withColumn("pct", F.col("rows") * 100.0 / F.sum("rows").over(Window.partitionBy()))
+    return share_of_total(counts, "rows", name="pct")
 
 
 def products_per_vendor(product_vendor: DataFrame) -> DataFrame:
@@ -314,7 +312,7 @@ def products_per_vendor(product_vendor: DataFrame) -> DataFrame:
     counts = listed.groupBy(F.col("Vendor").alias("vendor")).agg(
         F.count(F.lit(1)).alias("rows"), F.count_distinct("PRODUCT_ID").alias("products")
     )
-    return counts.withColumn("pct", F.col("rows") * 100.0 / F.sum("rows").over(Window.partitionBy()))
+    return share_of_total(counts, "rows", name="pct")
 
 
 def theme_coverage(theme_list: DataFrame, product_theme: DataFrame, search: DataFrame, social: DataFrame) -> DataFrame:

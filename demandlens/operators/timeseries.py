@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from demandlens.functions.dates import FREQS, period_end, periods_between, week_ending
 from demandlens.operators.prepare import with_merged
+from demandlens.operators.relational import arg_max, centered_moving_average
 
 
 def _sum0(c: str, dtype) -> Column:
@@ -80,21 +81,14 @@ def seasonal_decompose(df: DataFrame, key: str, measure: str, period: int = 52,
 
     series = _fill_calendar(weekly, [key], date, weeks, ["observed"], {"observed": "double"})
     ordered = Window.partitionBy(key).orderBy(date)
-    h = period // 2
     x = F.col("observed")
-    window_sum = F.sum(x).over(ordered.rowsBetween(-h, h))
-    first, last = F.lag(x, h).over(ordered), F.lead(x, h).over(ordered)
-    if period % 2 == 0:
-        trend = (window_sum - (first + last) / 2.0) / float(period)
-    else:
-        trend = window_sum / float(period)
     staged = series.select(
         key,
         date,
         "observed",
         ((F.row_number().over(ordered) - 1) % period).alias("_phase"),
         F.count(F.lit(1)).over(Window.partitionBy(key)).alias("_n"),
-        F.when(first.isNotNull() & last.isNotNull(), trend).alias("trend"),
+        centered_moving_average("observed", [key], date, period).alias("trend"),
     )
     phase_means = staged.groupBy(key, "_phase").agg(F.avg(F.col("observed") - F.col("trend")).alias("_s"))
     phase_means = phase_means.withColumn("_s", F.col("_s") - F.avg("_s").over(Window.partitionBy(key)))
@@ -170,10 +164,7 @@ def cross_correlation(monthly: DataFrame, key: str = "theme_name", order: str =
 
 def lead_lag(xcorr: DataFrame, key: str = "theme_name") -> DataFrame:
     """Lag of the largest cross-correlation per theme and pair; ties go to the most negative lag."""
-    return xcorr.groupBy(key, "pair").agg(
-        F.min_by("lag", F.struct((-F.col("value")).alias("v"), F.col("lag").alias("l"))).alias("best_lag"),
-        F.max("value").alias("peak"),
-    )
+    return arg_max(xcorr, [key, "pair"], "value", "lag", "best_lag", peak="peak")
 
 
 # --- equivalent SQL (DuckDB) ----------------------------------------------------
