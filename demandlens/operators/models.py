@@ -131,7 +131,7 @@ def describe_params(params: dict) -> str:
 
 
 def tune(kind: str, train: DataFrame, names: list[str], target: str = TARGET, seed: int = MODEL_SEED,
-         folds: int = 2, parallelism: int = 4):
+         folds: int = 2, parallelism: int = 8):
     """Cross-validate the grid on all features, then refit the best candidate on the key features.
 
     Folds are a hash of the row keys, so the search is repeatable however
