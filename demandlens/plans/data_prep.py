@@ -42,7 +42,9 @@ def run_data_prep(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     lookup = F.broadcast(themes)
     merged_sales = store.ensure(
         "merged/sales",
-        lambda: prepare.merge_sales(clean, vendors.join(bridge, "product_id").join(lookup, "theme_id")),
+        lambda: prepare.merge_sales(
+            clean, vendors.join(bridge, "product_id").join(lookup, "theme_id"), skew_safe=True
+        ),
     )
     merged_search = store.ensure("merged/search", lambda: _with_names(search, lookup))
     merged_social = store.ensure("merged/social", lambda: _with_names(social, lookup))

@@ -79,7 +79,7 @@ class Feeds:
     # merged layers
     @cached_property
     def merged_sales(self) -> DataFrame:
-        return prepare.merge_sales(self.clean_sales, self.bridge)
+        return prepare.merged_sales(self.retail_sales, self.bridge)
 
     @cached_property
     def merged_search(self) -> DataFrame:
