@@ -120,7 +120,7 @@ class Index:
             yield self.items[item][0], *verdict
 
 
-def singular_vectors(rows: DataFrame, width: int, rank: int, rounds: int = 3) -> np.ndarray:
+def singular_vectors(rows: DataFrame, width: int, rank: int, rounds: int = 2) -> np.ndarray:
     """The leading right singular vectors of a sparse matrix with rows (columns, weights), by randomised iteration.
 
     Each round multiplies the matrix and its transpose with a thin basis.  Tasks sum up
@@ -133,15 +133,19 @@ def singular_vectors(rows: DataFrame, width: int, rank: int, rounds: int = 3) ->
             for batch in batches:
                 for columns, weights in zip(batch["columns"], batch["weights"]):
                     total[columns] += np.outer(weights, weights @ basis[columns])
-            yield pd.DataFrame({"total": [total.tobytes()]})
+            yield pd.DataFrame({"total": [total.astype(np.float32).tobytes()]})
 
-        return sum(np.frombuffer(r.total).reshape(basis.shape) for r in rows.mapInPandas(partial, "total binary").toLocalIterator())
+        total = np.zeros(basis.shape, np.float32)
+        for part in rows.mapInPandas(partial, "total binary").toLocalIterator():
+            total += np.frombuffer(part.total, np.float32).reshape(basis.shape)
+        return total
 
-    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(width, min(width, rank + 10))))[0]
+    # single precision halves what travels between the driver and the tasks
+    basis = np.linalg.qr(np.random.default_rng(0).normal(size=(width, min(width, rank + 10))).astype(np.float32))[0]
     for _ in range(rounds):
         basis = np.linalg.qr(product(basis))[0]
     values, turn = np.linalg.eigh(basis.T @ product(basis))
-    return (basis @ turn[:, ::-1])[:, :rank][:, values[::-1][:rank] > 1e-9]
+    return (basis @ turn[:, ::-1])[:, :rank][:, values[::-1][:rank] > 1e-5]
 
 
 def document_frequencies(documents: DataFrame, number: dict[bytes, int]) -> tuple[np.ndarray, int]:
@@ -170,7 +174,7 @@ def build_index(documents: DataFrame, items: list[tuple[int, list[bytes], list[b
         columns, counts = np.unique([number[w] for w in words], return_counts=True)
         row = counts * weights[columns]
         rows.append((columns.tolist(), (row / np.linalg.norm(row)).tolist()))
-    matrix = documents.sparkSession.createDataFrame(rows, "columns array<int>, weights array<double>").coalesce(4)
+    matrix = documents.sparkSession.createDataFrame(rows, "columns array<int>, weights array<double>").coalesce(2)
     space = singular_vectors(matrix, len(number), DIMENSIONS)
     passages = np.stack([np.array(w) @ space[c] for c, w in rows], axis=1)
     passages /= np.linalg.norm(passages, axis=0)
