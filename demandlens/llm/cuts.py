@@ -30,7 +30,7 @@ def weighted_cuts(rows: DataFrame, group: str, key: str, weight: str, wanted: di
     """For each group, the key below which its rows weigh as near to the wanted weight as keys allow.
 
     ``wanted`` gives each group's weight and a slack: a bucket of keys that weighs no
-    more is not split.  Every pass sums the weights of at most 1,024 buckets a group,
+    more, or holds one row, is not split.  Every pass sums the weights of at most 1,024 buckets a group,
     and six passes tell single keys apart, whatever the number of rows.
     """
     cuts: dict[int, int] = {}
@@ -40,17 +40,17 @@ def weighted_cuts(rows: DataFrame, group: str, key: str, weight: str, wanted: di
         ranges = spark.createDataFrame([(g, s.low, s.bits - PASS_BITS) for g, s in open_.items()], "g long, low long, shift int")
         inside = rows.join(F.broadcast(ranges), F.col(group) == F.col("g")).where(
             (F.col(key) >= F.col("low")) & (F.expr(f"shiftright({key} - low, shift)") < 1 << PASS_BITS))
-        found = inside.groupBy("g", F.expr(f"shiftright({key} - low, shift)").alias("bucket")).agg(F.sum(weight).alias("weight")).collect()
-        buckets: dict[int, list[tuple[int, int]]] = {g: [] for g in open_}
+        found = inside.groupBy("g", F.expr(f"shiftright({key} - low, shift)").alias("bucket")).agg(F.sum(weight).alias("weight"), F.count("*").alias("n")).collect()
+        buckets: dict[int, list[tuple[int, int, int]]] = {g: [] for g in open_}
         for row in found:
-            buckets[row.g].append((row.bucket, row.weight))
+            buckets[row.g].append((row.bucket, row.weight, row.n))
         for g, search in list(open_.items()):
             below, shift = search.below, search.bits - PASS_BITS
             cut = search.low + (1 << search.bits)
-            for bucket, size in sorted(buckets[g]):
+            for bucket, size, n in sorted(buckets[g]):
                 if below + size > search.wanted:
                     start = search.low + (bucket << shift)
-                    if size > search.slack and shift > 0:
+                    if size > search.slack and n > 1 and shift > 0:
                         open_[g] = _Search(search.wanted, search.slack, below, start, shift)
                         cut = None
                     else:

@@ -82,7 +82,11 @@ def components(edges: DataFrame) -> DataFrame:
     node its smaller neighbours; the number of rounds grows with the logarithm of the
     longest path.  Rounds end when no edge changes.
     """
-    edges = stored(edges, "components")
+    def seal(some: DataFrame) -> tuple:
+        """Count and hash sums of the edges: the same for the same set of edges."""
+        return tuple(some.select(F.xxhash64("a", "b").alias("h")).agg(F.count("*"), F.bit_xor("h"), F.sum(F.shiftright("h", 20))).first())
+
+    edges, sealed = stored(edges, "components"), None
     while True:
         both = edges.union(edges.select("b", "a")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
@@ -92,8 +96,8 @@ def components(edges: DataFrame) -> DataFrame:
         small = up.withColumnRenamed("root", "other").join(smallest, "node").select(
             "root", F.explode(F.array("node", "other")).alias("b")).where("root < b").toDF("a", "b").distinct()
         following = stored(small, "components")
-        changed = following.exceptAll(edges).union(edges.exceptAll(following))
-        if changed.isEmpty():
+        before, sealed = sealed, seal(following)
+        if sealed == before:
             return following.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("root"))
         edges = following
 
