@@ -32,8 +32,15 @@ def parse_day_first(c) -> Column:
 
 
 def parse_timestamp_lenient(c, formats=SOCIAL_DATE_FORMATS) -> Column:
-    """First format that parses wins; any other text, impossible dates and nulls give null."""
-    return F.coalesce(*[F.try_to_timestamp(_col(c), F.lit(f)) for f in formats])
+    """First format that parses wins; any other text, impossible dates and nulls give null.
+
+    The result has no time zone: it is read as UTC and counted from the epoch, so an hour
+    that the session's zone skips or repeats stays as written.
+    """
+    read = F.coalesce(*[F.try_to_timestamp(F.concat(_col(c), F.lit(" +0000")), F.lit(f"{f} xx")) for f in formats])
+    seconds = F.unix_seconds(read)
+    since = F.make_dt_interval(days=F.floor(seconds / 86400).cast("int"), secs=F.pmod(seconds, F.lit(86400)).cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def week_ending(c, day: str = "Sat") -> Column:

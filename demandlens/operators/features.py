@@ -140,12 +140,10 @@ def price_deciles(df: DataFrame, col: str = "client_unit_price", q: int = 10) ->
     # Inner edges strictly below the value; the subquery is evaluated once and reused.
     b = sum(((F.element_at(edges, i) < x).cast("int") for i in range(2, q + 1)), F.lit(0))
     repeated = F.size(F.array_distinct(edges)) < F.size(edges)
-    bin_ = (
-        F.when(repeated, F.raise_error(F.lit("price bins have repeated edges")).cast("int"))
-        .when(x.isNull(), F.lit(None).cast("int"))
-        .otherwise(b)
-    )
-    out = df.select(*KEYS, x.alias(col), bin_.alias("bin"))
+    # a filter, so that counting the rows fails too
+    unique = F.when(repeated, F.raise_error(F.lit("price bins have repeated edges")).cast("boolean")).otherwise(F.lit(True))
+    bin_ = F.when(x.isNotNull(), b)
+    out = df.where(unique).select(*KEYS, x.alias(col), bin_.alias("bin"))
     return out.select(
         *KEYS, col, "bin",
         F.element_at(edges, F.col("bin") + 1).alias("lower"),

@@ -104,8 +104,7 @@ def similar_pairs(names: DataFrame, id_col: str = "theme_id", name_col: str = "t
     return scored.where(F.col("score") >= threshold)
 
 
-def group_similar(names: DataFrame, pairs: DataFrame, id_col: str = "theme_id", name_col: str = "theme_name",
-                  max_rounds: int = 10_000) -> DataFrame:
+def group_similar(names: DataFrame, pairs: DataFrame, id_col: str = "theme_id", name_col: str = "theme_name") -> DataFrame:
     """First-fit groups in id order: ``group_id`` is the id of the group's first member.
 
     Each round lowers every name's label to the smallest label among the
@@ -115,7 +114,7 @@ def group_similar(names: DataFrame, pairs: DataFrame, id_col: str = "theme_id",
     shared_dir(names.sparkSession)
     edges = pairs.select("id_a", "id_b").distinct().checkpoint()
     labels = names.select(F.col(id_col).alias("id"), F.col(id_col).alias("label")).checkpoint()
-    for _ in range(max_rounds):
+    while True:
         offered = edges.join(labels.select(F.col("id").alias("id_a"), F.col("label").alias("_offer")), "id_a") \
             .groupBy("id_b").agg(F.min("_offer").alias("_offer"))
         updated = labels.join(offered, labels.id == offered.id_b, "left").select(

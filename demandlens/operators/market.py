@@ -37,11 +37,12 @@ def vendor_share(sales: DataFrame, measure: str = LBS) -> DataFrame:
 
 
 def client_share_by_period(sales: DataFrame, grain: str, client: str = CLIENT, measure: str = LBS) -> DataFrame:
-    """Client share as a fraction by ``year``, ``month`` (of year, years pooled) or ``year_month``.
+    """Client share as a fraction by ``theme_year``, ``year``, ``month`` (of year, years pooled) or ``year_month``.
 
     A period without client rows, or with a total of 0, has a null share.
     """
     parts = {
+        "theme_year": [F.col("theme_name"), F.year("date").alias("year")],
         "year": [F.year("date").alias("year")],
         "month": [F.month("date").alias("month")],
         "year_month": [F.year("date").alias("year"), F.month("date").alias("month")],
@@ -154,6 +155,11 @@ SELECT CAST(year(date) AS INTEGER) AS year,
        sum(CASE WHEN vendor = 'A' THEN sales_lbs_value END) / nullif(sum(sales_lbs_value), 0) AS client_share
 FROM merged_sales GROUP BY 1""")
 
+CLIENT_SHARE_BY_THEME_YEAR_SQL = with_merged("""
+SELECT theme_name, CAST(year(date) AS INTEGER) AS year,
+       sum(CASE WHEN vendor = 'A' THEN sales_lbs_value END) / nullif(sum(sales_lbs_value), 0) AS client_share
+FROM merged_sales GROUP BY 1, 2""")
+
 CLIENT_SHARE_BY_MONTH_SQL = with_merged("""
 SELECT CAST(month(date) AS INTEGER) AS month,
        sum(CASE WHEN vendor = 'A' THEN sales_lbs_value END) / nullif(sum(sales_lbs_value), 0) AS client_share

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandlens.functions.dates import date_from_key, parse_day_first, parse_timestamp_lenient
-from demandlens.operators.prepare import dedup_search, with_merged
+from demandlens.operators.prepare import with_merged
 from demandlens.operators.quantiles import exact_quantiles
 from demandlens.operators.relational import date_gaps, share_of_total
 
@@ -320,9 +320,8 @@ def theme_coverage(theme_list: DataFrame, product_theme: DataFrame, search: Data
     products = product_theme.groupBy("CLAIM_ID").agg(F.count_distinct("PRODUCT_ID").alias("products"))
     searched = search.select(F.col("Claim_ID").alias("CLAIM_ID")).distinct().withColumn("in_search", F.lit(True))
     posted = social.select(F.col("Theme_Id").alias("_t")).where(F.col("_t").isNotNull()).distinct()
-    themes = F.broadcast(theme_list)
     out = (
-        themes.join(products, "CLAIM_ID", "left")
+        theme_list.join(products, "CLAIM_ID", "left")
         .join(searched, "CLAIM_ID", "left")
         .join(posted, F.col("CLAIM_ID").cast("double") == F.col("_t"), "left")
     )
@@ -336,9 +335,9 @@ def theme_coverage(theme_list: DataFrame, product_theme: DataFrame, search: Data
 
 
 def grain_check(layers: dict[str, DataFrame], keys=("date", "theme_name")) -> DataFrame:
-    """Row count against distinct key count per layer."""
+    """Row count against distinct key count per layer; grouped layers carry their row counts in ``rows``."""
     return _union([
-        df.agg(F.count(F.lit(1)).alias("rows"), F.count_distinct(*keys).alias("keys")).select(
+        df.agg((F.coalesce(F.sum("rows"), F.lit(0)) if "rows" in df.columns else F.count(F.lit(1))).alias("rows"), F.count_distinct(*keys).alias("keys")).select(
             F.lit(name).alias("layer"), "rows", "keys", (F.col("rows") == F.col("keys")).alias("is_unique")
         )
         for name, df in layers.items()
@@ -351,7 +350,7 @@ def search_theme_coverage(raw_search: DataFrame, approx: bool = False, rsd: floa
     One ``rollup`` computes both grains in a single aggregation; the
     approximate form uses HyperLogLog++ sketches of relative error ``rsd``.
     """
-    rows = dedup_search(raw_search).select("platform", F.year(parse_day_first("date")).alias("year"), "Claim_ID")
+    rows = raw_search.select("platform", F.year(parse_day_first("date")).alias("year"), "Claim_ID")
     count = F.approx_count_distinct("Claim_ID", rsd) if approx else F.count_distinct("Claim_ID")
     out = rows.rollup("platform", "year").agg(count.alias("themes"), F.grouping("platform").alias("_g"))
     return out.where(F.col("_g") == 0).select("platform", F.col("year").cast("int").alias("year"), "themes")

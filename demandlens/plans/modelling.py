@@ -101,8 +101,8 @@ class Modelling:
     def score(self, kind: str = "forest") -> DataFrame:
         """Predictions of the saved ``kind`` model for every row of the split table."""
         model = PipelineModel.load(self.model_path(kind))
-        split = self.split_table
-        pred = models.predict(model, split, fe.KEY_FEATURES)
+        rows, _ = self.encoded if kind == "ols" else (self.split_table, None)
+        pred = models.predict(model, rows, model.stages[0].getInputCols())
         return pred.select(*fe.KEYS, "split", fe.TARGET, "prediction")
 
 

@@ -45,6 +45,11 @@ def client_share_by_year(spark: SparkSession, folder: str) -> DataFrame:
     return market.client_share_by_period(Feeds(spark, folder).merged_sales_groups, "year")
 
 
+def client_share_by_theme_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Client share of pounds as a fraction for each theme and calendar year."""
+    return market.client_share_by_period(Feeds(spark, folder).merged_sales_groups, "theme_year")
+
+
 def client_share_by_month(spark: SparkSession, folder: str) -> DataFrame:
     """Client share of pounds as a fraction per month of the year, all years pooled."""
     return market.client_share_by_period(Feeds(spark, folder).merged_sales_groups, "month")
@@ -289,7 +294,7 @@ def grain_check(spark: SparkSession, folder: str) -> DataFrame:
     """Rows against distinct (week, theme name) pairs of each merged layer."""
     f = Feeds(spark, folder)
     return profile.grain_check(
-        {"merged_sales": f.merged_sales, "merged_search": f.merged_search, "merged_social": f.merged_social}
+        {"merged_sales": f.merged_sales_groups, "merged_search": f.merged_search, "merged_social": f.merged_social}
     )
 
 

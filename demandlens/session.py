@@ -12,8 +12,8 @@ def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage named by the cluster for checkpoints.
 
     Reads ``spark.checkpoint.dir`` (or the context's checkpoint folder).  Only
-    when neither is set, as in a local run, a private folder is created and
-    registered as the checkpoint folder.
+    when neither is set, a local session gets a private folder, registered as the
+    checkpoint folder; on a cluster that would be a folder on each machine, and is an error.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -21,6 +21,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all machines share")
         configured = tempfile.mkdtemp(prefix="demandlens-")
     sc.setCheckpointDir(configured)
     return sc.getCheckpointDir() or configured

@@ -110,3 +110,9 @@ def test_groups_are_not_components(spark):
     out = fuzzy.group_similar(names, fuzzy.similar_pairs(names))
     got = {r.theme_name: r.group_id for r in out.collect()}
     assert got == {"aaaa": 1, "aaaabbbb": 1, "bbbb": 2}
+
+
+def test_a_long_chain_of_similar_names_is_one_group(spark):
+    names = spark.createDataFrame([(i, f"n{i}") for i in range(1, 13)], "theme_id long, theme_name string")
+    pairs = spark.createDataFrame([(i, i + 1) for i in range(1, 12)], "id_a long, id_b long")
+    assert {r.group_id for r in fuzzy.group_similar(names, pairs).collect()} == {1}
