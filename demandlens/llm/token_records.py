@@ -40,7 +40,7 @@ from demandlens.session import run_dir
 #: UTF-8 bytes of text that go into one record file, about.
 FILE_BYTES = 16 << 20
 #: Words that a task remembers before it starts afresh.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
 _MASK = 0xA282EAD8
 # white space, a space, and more white space: there the pieces of a text depend on each other
 _RUN = re.compile(r"\s (?:\s|\Z)")
