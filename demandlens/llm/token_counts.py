@@ -27,7 +27,7 @@ from demandlens.llm.text import read_table
 #: Characters of a chunk, and of its first overlap with the chunk before.
 CHUNK = 1 << 15
 OVERLAP = 1 << 8
-#: Words that a task remembers before it starts afresh.
+#: Words that a task remembers for good; it meets the frequent ones first.
 REMEMBERED = 1 << 19
 SPACE = "▁"
 
@@ -53,13 +53,14 @@ class PieceCounter:
         if not self.by_word or SPACE in text or "  " in text or text[0] == " " or text[-1] == " ":
             return len(self.model.encode(text))
         found = text.split(" ")
-        new = [w for w in found if w not in self.known]
+        new = list({w for w in found if w not in self.known})
         if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = found
             self.known.update(zip(new, map(len, self.model.encode(new, num_threads=1))))
-        return sum(map(self.known.__getitem__, found))
+        total = sum(map(self.known.__getitem__, found))
+        if len(self.known) > REMEMBERED:
+            for w in new:
+                del self.known[w]
+        return total
 
     def begins(self, text: str, start: int, stop: int) -> np.ndarray:
         """Offsets in the whole text at which the tokens of one chunk begin."""

@@ -39,8 +39,8 @@ from demandlens.session import run_dir
 
 #: UTF-8 bytes of text that go into one record file, about.
 FILE_BYTES = 16 << 20
-#: Words that a task remembers before it starts afresh.
-REMEMBERED = 1 << 17
+#: Words that a task remembers for good; it meets the frequent ones first.
+REMEMBERED = 1 << 18
 _MASK = 0xA282EAD8
 # white space, a space, and more white space: there the pieces of a text depend on each other
 _RUN = re.compile(r"\s (?:\s|\Z)")
@@ -72,18 +72,31 @@ class ByteEncoder:
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.kind).tobytes()
 
+    def learn(self, words: list[str]) -> None:
+        """Encode new words, those that start with a space and don't end in white space together: one call costs more than a word."""
+        joined = [w for w in words if w[:1] == " " and not w[-1].isspace()]
+        alone = [w for w in words if w[:1] != " " or w[-1].isspace()]
+        self.known.update((w, self.pack(e.ids)) for w, e in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)))
+        if joined:
+            found = self.tokenizer.encode("".join(joined), add_special_tokens=False)
+            ids, width = self.pack(found.ids), np.dtype(self.kind).itemsize
+            ends = np.fromiter((end for _, end in found.offsets), np.int64, len(found.ids))
+            cuts = width * np.searchsorted(ends, np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined))), "right")
+            self.known.update(zip(joined, (ids[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist()))))
+
     def encode(self, text: str) -> bytes:
         if not self.by_word or _RUN.search(text):
             return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
         first, *others = text.split(" ")
         found = [first, *[" " + w for w in others]]
-        new = [w for w in found if w not in self.known]
+        new = list({w for w in found if w not in self.known})
         if new:
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = found
-            self.known.update((w, self.pack(e.ids)) for w, e in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)))
-        return b"".join(map(self.known.__getitem__, found))
+            self.learn(new)
+        packed = b"".join(map(self.known.__getitem__, found))
+        if len(self.known) > REMEMBERED:
+            for w in new:
+                del self.known[w]
+        return packed
 
 
 def frame(doc_id: int | None, ids: bytes, width: int) -> bytes:
