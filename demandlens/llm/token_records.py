@@ -27,6 +27,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -40,7 +41,9 @@ from demandlens.session import run_dir
 #: UTF-8 bytes of text that go into one record file, about.
 FILE_BYTES = 16 << 20
 #: Words that a task remembers for good; it meets the frequent ones first.
-REMEMBERED = 1 << 18
+REMEMBERED = 1 << 17
+#: Texts that a task turns into Python strings at a time.
+AT_ONCE = 64
 _MASK = 0xA282EAD8
 # white space, a space, and more white space: there the pieces of a text depend on each other
 _RUN = re.compile(r"\s (?:\s|\Z)")
@@ -132,27 +135,27 @@ def write_records(documents: DataFrame, folder: str, definition: str, end_id: in
     where, root = fs.FileSystem.from_uri(folder)
     where.create_dir(root, recursive=True)
 
-    def written(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, place = ByteEncoder(definition), fs.FileSystem.from_uri(folder)[0]
         part, name = TaskContext.get().partitionId(), f"{root}/{uuid.uuid4().hex}"
         end, width = encoder.pack([end_id]), np.dtype(encoder.kind).itemsize
         offsets, tokens, at = [], 0, 0
         with place.open_output_stream(f"{name}.records", compression=None) as file:
-            for batch in batches:
-                for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
+            for some in (batch.slice(i, AT_ONCE) for batch in batches for i in range(0, len(batch), AT_ONCE)):
+                for doc_id, text in zip(some["doc_id"].to_pylist(), some["text"].to_pylist()):
                     ids = encoder.encode(text) + end
-                    data = frame(None if pd.isna(doc_id) else int(doc_id), ids, width)
+                    data = frame(doc_id, ids, width)
                     file.write(data)
                     offsets.append(at)
                     at += len(data)
                     tokens += len(ids) // width
         with place.open_output_stream(f"{name}.index", compression=None) as file:
             file.write(np.array(offsets, "<u8").tobytes())
-        yield pd.DataFrame({"part": [part], "file": [name], "n_records": [len(offsets)], "n_tokens": [tokens]})
+        yield pa.record_batch({"part": pa.array([part], pa.int32()), "file": [name], "n_records": [len(offsets)], "n_tokens": [tokens]})
 
     ordered = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).repartitionByRange(int(parts), "doc_id").sortWithinPartitions(
         "doc_id", F.xxhash64("text"))
-    return stored(ordered.mapInPandas(written, "part int, file string, n_records long, n_tokens long").where("n_records > 0"), "token-records")
+    return stored(ordered.mapInArrow(written, "part int, file string, n_records long, n_tokens long").where("n_records > 0"), "token-records")
 
 
 def read_records(manifest: DataFrame, folder: str) -> DataFrame:
