@@ -77,40 +77,30 @@ def product_rates(sales: DataFrame, measures=("sales_lbs_value", "sales_dollars_
     for m in measures:
         aggs.append(F.coalesce(F.sum(F.when(_not_zero(m), F.col(m))), F.lit(0.0)).alias(f"_{m}_num"))
         aggs.append(F.sum(F.when(_not_zero(m), F.col(units))).alias(f"_{m}_den"))
-    rates = sales.groupBy(key).agg(*aggs, F.count(F.lit(1)).alias("_rows"))
+    rates = sales.groupBy(key).agg(*aggs)
     return rates.select(
         key,
         *[
             F.when(F.col(f"_{m}_den") != 0, F.col(f"_{m}_num") / F.col(f"_{m}_den")).alias(f"_{m}_rate")
             for m in measures
         ],
-        "_rows",
     )
 
 
-# A key holding more than this share of the rows is "hot"; there are at most
-# 1 / HOT_FRACTION of them, so their lookup rows can always be broadcast.
-HOT_FRACTION = 0.01
+# Parts that every product's sales are dealt into.
+PARTS = 32
 
 
-def hot_keys(per_key: DataFrame, rows: DataFrame, key: str = "product_id", count: str = "_rows",
-             fraction: float = HOT_FRACTION) -> DataFrame:
-    """Keys of ``per_key`` whose ``count`` exceeds ``fraction`` of all rows of ``rows``."""
-    total = rows.select(F.count(F.lit(1))).scalar()
-    return per_key.where(F.col(count) > total * F.lit(fraction)).select(key)
+def parted_join(big: DataFrame, small: DataFrame, key: str, how: str = "inner") -> DataFrame:
+    """Join in which no key of ``big`` sits in one task.
 
-
-def skew_safe_join(big: DataFrame, small: DataFrame, key: str, how: str, hot: DataFrame) -> DataFrame:
-    """Join that never shuffles the rows of hot keys.
-
-    Rows of the few hot keys meet their (broadcast) lookup rows where they
-    lie; only the other keys take a shuffled join, whose partitions are
-    then even.  ``hot`` is a bounded key set (see ``hot_keys``).
+    A hash of the whole row deals the rows of every key into ``PARTS`` parts,
+    the same way when a task is repeated; ``small`` is repeated once per part.
+    ``big`` is scanned once, and all keys take the same path.
     """
-    hot_b = F.broadcast(hot)
-    hot_part = big.join(hot_b, key, "left_semi").join(F.broadcast(small.join(hot_b, key, "left_semi")), key, how)
-    cold_part = big.join(hot_b, key, "left_anti").join(small.join(hot_b, key, "left_anti"), key, how)
-    return hot_part.unionByName(cold_part)
+    part = F.pmod(F.xxhash64(*big.columns), F.lit(PARTS)).cast("int")
+    parts = F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1)))
+    return big.withColumn("_part", part).join(small.withColumn("_part", parts), [key, "_part"], how).drop("_part")
 
 
 def impute_zero_by_rate(measure: str, units: str = "sales_units_value") -> Column:
@@ -131,20 +121,15 @@ def clean_sales(raw_sales: DataFrame) -> DataFrame:
     measure are kept with the gap.  Repeated rows stay repeated.
     """
     sales = standardize_sales(raw_sales)
-    rates = product_rates(sales)
-    return apply_rates(sales, rates, hot_keys(rates, sales))
+    return apply_rates(sales, product_rates(sales))
 
 
-def apply_rates(sales: DataFrame, rates: DataFrame, hot: DataFrame | None = None,
-                extra: list[str] | None = None, how: str = "left") -> DataFrame:
+def apply_rates(sales: DataFrame, rates: DataFrame, extra: list[str] | None = None, how: str = "left") -> DataFrame:
     """Impute zeros of standardised sales from per-product rates, then drop rows still zero.
 
-    With ``hot`` the join is skew-safe (see ``skew_safe_join``).  ``extra``
-    columns of ``rates`` (such as a vendor and theme) are carried along.
+    ``extra`` columns of ``rates`` (such as a vendor and theme) are carried along.
     """
-    joined = (skew_safe_join(sales, rates, "product_id", how, hot) if hot is not None
-              else sales.join(rates, "product_id", how))
-    imputed = joined.select(
+    imputed = parted_join(sales, rates, "product_id", how).select(
         "date",
         "product_id",
         impute_zero_by_rate("sales_dollars_value"),
@@ -156,7 +141,7 @@ def apply_rates(sales: DataFrame, rates: DataFrame, hot: DataFrame | None = None
 
 
 def merged_sales(raw_sales: DataFrame, bridge: DataFrame) -> DataFrame:
-    """Clean sales with vendors and themes, straight from the raw rows in one skew-safe join.
+    """Clean sales with vendors and themes, straight from the raw rows in one join.
 
     The product rates are joined to the bridge first (both are per product),
     so each sale meets its rates and its themes in a single join; inner-join
@@ -164,9 +149,8 @@ def merged_sales(raw_sales: DataFrame, bridge: DataFrame) -> DataFrame:
     own columns and its product's rates.
     """
     sales = standardize_sales(raw_sales)
-    rates = product_rates(sales)
-    dim = rates.join(bridge, "product_id")
-    return apply_rates(sales, dim, hot_keys(rates, sales), ["vendor", "theme_id", "theme_name"], how="inner")
+    dim = product_rates(sales).join(bridge, "product_id")
+    return apply_rates(sales, dim, ["vendor", "theme_id", "theme_name"], how="inner")
 
 
 def sales_groups(raw_sales: DataFrame, by_date: bool = True) -> DataFrame:
@@ -301,15 +285,10 @@ def merge_sales(clean: DataFrame, bridge: DataFrame, skew_safe: bool = False) ->
 
     Given ``sales_groups`` instead of row-level sales, the result keeps
     their ``rows`` column and serves every analysis that only sums.  With
-    ``skew_safe`` (for row-level sales) the rows of hot products are never
-    shuffled.
+    ``skew_safe`` (for row-level sales) no product sits in one task.
     """
     cols = [c for c in SALES_COLUMNS + ["rows"] if c in clean.columns]
-    if skew_safe:
-        counts = clean.groupBy("product_id").agg(F.count(F.lit(1)).alias("_rows"))
-        joined = skew_safe_join(clean, bridge, "product_id", "inner", hot_keys(counts, clean))
-    else:
-        joined = clean.join(bridge, "product_id")
+    joined = parted_join(clean, bridge, "product_id") if skew_safe else clean.join(bridge, "product_id")
     return joined.select(*cols, "vendor", "theme_id", "theme_name")
 
 

@@ -44,9 +44,13 @@ def _column_stats(values: DataFrame) -> dict:
 
 
 def order_statistics(df: DataFrame, cols: list[str], ranks: dict[str, list[int]],
-                     buckets: int = 1024, max_rounds: int = 64, stats: dict | None = None
-                     ) -> dict[tuple[str, int], float]:
-    """Exact 0-based order statistics ``{(column, rank): value}`` of several columns at once."""
+                     buckets: int = 1024, stats: dict | None = None) -> dict[tuple[str, int], float]:
+    """Exact 0-based order statistics ``{(column, rank): value}`` of several columns at once.
+
+    Every round splits each open range, as its smallest and largest value fall
+    into different buckets, so the search ends.  Infinite values have no such
+    buckets and are an error.
+    """
     values = _long(df, cols)
     stats = stats if stats is not None else _column_stats(values)
     targets = []
@@ -55,17 +59,13 @@ def order_statistics(df: DataFrame, cols: list[str], ranks: dict[str, list[int]]
             continue
         for k in sorted(set(ranks.get(c, []))):
             targets.append(_Target(c, k, stats[c]["lo"], stats[c]["hi"], 0))
+    if any(math.isinf(t.hi - t.lo) for t in targets):
+        raise ValueError("quantiles need finite values")
     for t in targets:
         if t.lo == t.hi:
             t.value = t.lo
-    for _ in range(max_rounds):
-        open_ = [t for t in targets if t.value is None]
-        if not open_:
-            break
+    while open_ := [t for t in targets if t.value is None]:
         _refine(values, open_, buckets)
-    missing = [t for t in targets if t.value is None]
-    if missing:
-        raise RuntimeError("quantile selection did not converge")
     return {(t.column, t.rank): t.value for t in targets}
 
 
@@ -146,26 +146,10 @@ def _settle(values: DataFrame, targets: list[_Target]) -> None:
             t.value = hit[1]["x"]
 
 
-# Columns with at most this many values take Spark's one-pass ``percentile``,
-# whose buffer (the distinct values with counts) is then provably small.
-SMALL_INPUT = 2_000_000
-
-
-def exact_quantiles(df: DataFrame, cols: list[str], probs, small: int = SMALL_INPUT
-                    ) -> dict[tuple[str, float], float | None]:
-    """Linearly interpolated quantiles ``{(column, prob): value}``; null for a column with no values.
-
-    A first pass counts each column's values.  Up to ``small`` values the
-    quantiles come from one ``percentile`` aggregate; beyond that from the
-    bounded-memory selection above.
-    """
+def exact_quantiles(df: DataFrame, cols: list[str], probs) -> dict[tuple[str, float], float | None]:
+    """Linearly interpolated quantiles ``{(column, prob): value}``; null for a column with no values."""
     stats = _column_stats(_long(df, cols))
     counts = {c: r["n"] for c, r in stats.items()}
-    if all(counts.get(c, 0) <= small for c in cols):
-        row = df.agg(*[F.percentile(F.col(c).cast("double"), F.array(*[F.lit(float(p)) for p in probs])).alias(f"q{i}")
-                       for i, c in enumerate(cols)]).first()
-        return {(c, p): (None if row[f"q{i}"] is None or not counts.get(c) else row[f"q{i}"][j])
-                for i, c in enumerate(cols) for j, p in enumerate(probs)}
     ranks: dict[str, list[int]] = {}
     for c in cols:
         n = counts.get(c, 0)

@@ -55,8 +55,8 @@ def run_data_prep(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
         "raw_social": raw.social_posts, "weekly_social": social,
         "merged_sales": merged_sales, "merged_search": merged_search, "merged_social": merged_social,
         "common_sales": prepare.keep_keys(merged_sales, common, bounded=True),
-        "common_search": prepare.keep_keys(merged_search, common),
-        "common_social": prepare.keep_keys(merged_social, common),
+        "common_search": prepare.keep_keys(merged_search, common, bounded=True),
+        "common_social": prepare.keep_keys(merged_social, common, bounded=True),
     }
     return stage_counts(frames)
 

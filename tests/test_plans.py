@@ -4,6 +4,7 @@ import pytest
 from conftest import sf
 
 from demandlens.plans import queries as q
+from demandlens.plans.feeds import Feeds
 
 
 def plan(df) -> str:
@@ -48,3 +49,10 @@ def test_window_partitions_are_keyed_or_small(spark):
     for line in text.splitlines():
         if "Window [" in line:
             assert "theme_name" in line.split("]", 1)[-1] or "specifiedwindowframe" in line.lower()
+
+
+@pytest.mark.parametrize("layer", ["clean_sales", "merged_sales"])
+def test_row_level_sales_are_scanned_twice(spark, layer):
+    text = plan(getattr(Feeds(spark, sf("sf0.001")), layer))
+    initial = text.split("== Initial Plan ==")[-1]
+    assert sum("FileScan" in line and "retail_sales" in line for line in initial.splitlines()) == 2

@@ -91,7 +91,7 @@ def test_distributed_selection_matches_sql(spark, scale):
     folder = sf(scale)
     df = spark.read.parquet(f"{folder}/retail_sales.parquet")
     cols = ["sales_dollars_value", "sales_units_value", "sales_lbs_value"]
-    got = qs.exact_quantiles(df, cols, pr.PROBS, small=0)
+    got = qs.exact_quantiles(df, cols, pr.PROBS)
     _, want = duck_rows(folder, pr.MEASURE_QUANTILES_SQL)
     assert len(want) == len(got)
     for c, p, v in want:

@@ -36,16 +36,14 @@ def test_centered_moving_average(spark):
     assert odd[0].m is None and odd[1].m == pytest.approx((10 + 22 + 14) / 3)
 
 
-def test_skew_safe_join_equals_plain_join(spark):
+def test_parted_join_equals_plain_join(spark):
     from demandlens.operators import prepare
-    # made-up rows for the test: key 1 holds most of them and is the one hot key
-    big = spark.createDataFrame([(1, i) for i in range(200)] + [(k, k) for k in range(2, 12)] + [(99, 0)],
+    # made-up rows for the test: key 1 holds most of them
+    big = spark.createDataFrame([(1, i) for i in range(200)] + [(1, 5)] * 3 + [(k, k) for k in range(2, 12)] + [(99, 0), (None, 1)],
                                 "product_id long, v long")
     small = spark.createDataFrame([(k, f"t{k}") for k in range(1, 12)] + [(1, "u1")], "product_id long, w string")
-    counts = big.groupBy("product_id").count().withColumnRenamed("count", "_rows")
-    hot = prepare.hot_keys(counts, big, fraction=0.1)
-    assert [r.product_id for r in hot.collect()] == [1]
     for how in ("inner", "left"):
-        got = prepare.skew_safe_join(big, small, "product_id", how, hot)
+        got = prepare.parted_join(big, small, "product_id", how)
         want = big.join(small, "product_id", how)
+        assert got.columns == want.columns
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
