@@ -124,12 +124,15 @@ def clean_sales(raw_sales: DataFrame) -> DataFrame:
     return apply_rates(sales, product_rates(sales))
 
 
-def apply_rates(sales: DataFrame, rates: DataFrame, extra: list[str] | None = None, how: str = "left") -> DataFrame:
+def apply_rates(sales: DataFrame, rates: DataFrame, extra: list[str] | None = None, how: str = "left",
+                parted: bool = True) -> DataFrame:
     """Impute zeros of standardised sales from per-product rates, then drop rows still zero.
 
     ``extra`` columns of ``rates`` (such as a vendor and theme) are carried along.
+    ``parted`` keeps large products out of single tasks; small batches need no such care.
     """
-    imputed = parted_join(sales, rates, "product_id", how).select(
+    joined = parted_join(sales, rates, "product_id", how) if parted else sales.join(rates, "product_id", how)
+    imputed = joined.select(
         "date",
         "product_id",
         impute_zero_by_rate("sales_dollars_value"),

@@ -212,7 +212,7 @@ def stream_theme_sales(spark: SparkSession, source_dir: str, out_dir: str, bridg
             for m in measures
         ])
         sales = inc.rows(days).select(*prepare.SALES_COLUMNS)
-        inc.commit_result(theme_sales(prepare.merge_sales(prepare.apply_rates(sales, rates), bridge, skew_safe=True)), batch_id)
+        inc.commit_result(theme_sales(prepare.merge_sales(prepare.apply_rates(sales, rates, parted=False), bridge)), batch_id)
 
     _run(spark, source_dir, schemas.RETAIL_SALES, inc, handle, files_per_batch)
     return inc.current("date", THEME_SALES)
