@@ -65,26 +65,31 @@ def _not_zero(c: str) -> Column:
     return ~F.col(c).eqNullSafe(0)
 
 
-def product_rates(sales: DataFrame, measures=("sales_lbs_value", "sales_dollars_value"),
-                  units: str = "sales_units_value", key: str = "product_id") -> DataFrame:
-    """Per product and measure, ``sum(measure) / sum(units)`` over the rows whose measure is not 0.
+MEASURES = ("sales_lbs_value", "sales_dollars_value")
 
-    A ratio of sums, not a mean of ratios.  Null when the product has no
-    donor rows or their units add to 0.  One aggregate serves both measures,
-    and map-side partial aggregation keeps a hot product cheap.
+
+def rate_sums(sales: DataFrame, measures=MEASURES, units: str = "sales_units_value", key: str = "product_id") -> DataFrame:
+    """Per product, each measure's total and units over the rows whose measure is not 0.
+
+    One aggregate serves all measures, and map-side partial aggregation keeps a hot product cheap.
+    The sums of several batches add up to those of all their rows.
     """
     aggs = []
     for m in measures:
         aggs.append(F.coalesce(F.sum(F.when(_not_zero(m), F.col(m))), F.lit(0.0)).alias(f"_{m}_num"))
         aggs.append(F.sum(F.when(_not_zero(m), F.col(units))).alias(f"_{m}_den"))
-    rates = sales.groupBy(key).agg(*aggs)
-    return rates.select(
-        key,
-        *[
-            F.when(F.col(f"_{m}_den") != 0, F.col(f"_{m}_num") / F.col(f"_{m}_den")).alias(f"_{m}_rate")
-            for m in measures
-        ],
-    )
+    return sales.groupBy(key).agg(*aggs)
+
+
+def rates_of(sums: DataFrame, measures=MEASURES, key: str = "product_id") -> DataFrame:
+    """Rates from ``rate_sums``: a ratio of sums, null without donor rows or when their units add to 0."""
+    return sums.select(key, *[F.when(F.col(f"_{m}_den") != 0, F.col(f"_{m}_num") / F.col(f"_{m}_den")).alias(f"_{m}_rate")
+                              for m in measures])
+
+
+def product_rates(sales: DataFrame) -> DataFrame:
+    """Per product and measure, ``sum(measure) / sum(units)`` over the rows whose measure is not 0."""
+    return rates_of(rate_sums(sales))
 
 
 # Parts that every product's sales are dealt into.
@@ -124,14 +129,12 @@ def clean_sales(raw_sales: DataFrame) -> DataFrame:
     return apply_rates(sales, product_rates(sales))
 
 
-def apply_rates(sales: DataFrame, rates: DataFrame, extra: list[str] | None = None, how: str = "left",
-                parted: bool = True) -> DataFrame:
+def apply_rates(sales: DataFrame, rates: DataFrame, extra: list[str] | None = None, how: str = "left") -> DataFrame:
     """Impute zeros of standardised sales from per-product rates, then drop rows still zero.
 
     ``extra`` columns of ``rates`` (such as a vendor and theme) are carried along.
-    ``parted`` keeps large products out of single tasks; small batches need no such care.
     """
-    joined = parted_join(sales, rates, "product_id", how) if parted else sales.join(rates, "product_id", how)
+    joined = parted_join(sales, rates, "product_id", how)
     imputed = joined.select(
         "date",
         "product_id",

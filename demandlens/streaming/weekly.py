@@ -1,10 +1,11 @@
 """Weekly tables kept current as raw files keep arriving.
 
 Each job reads a folder of raw Parquet files as a stream and handles every
-micro-batch in ``foreachBatch``:
+micro-batch in ``foreachBatch``.  Sales keep additive sums (``ThemeSales``).
+Search and social posts, whose repeats must be removed, work in three steps:
 
 1. The batch's rows are committed under ``rows/batch=<id>``, partitioned by
-   the day or week they belong to.  A batch replayed after a restart finds
+   the week they belong to.  A batch replayed after a restart finds
    its rows already committed and does not add them again.
 2. The weeks the batch can change are recomputed from every committed row
    of those weeks (partition pruning keeps this to the touched weeks), and
@@ -161,61 +162,76 @@ def theme_sales(merged: DataFrame) -> DataFrame:
     )
 
 
+class ThemeSales:
+    """Additive sums of sales, one small set per batch, from which pounds per theme follow at any time.
+
+    - ``settled``: pounds and rows per (date, theme name) of the sales with no zero measure; no
+      later row can change them.
+    - ``open``: sums per (product, date, zero pattern) of the sales with a zero measure, a few
+      percent of all, whose pounds and survival depend on the product's rates.
+    - ``rates``: the sums behind each product's rates.
+
+    A batch reads only its own rows and rewrites nothing.  Rates apply when the table is read,
+    so every day with a zero follows its product's rate over all rows seen.
+    """
+
+    SCHEMAS = {
+        "settled": "date date, theme_name string, lbs double, rows bigint",
+        "open": "product_id bigint, date date, no_lbs boolean, no_dollars boolean, units bigint, lbs double, rows bigint",
+        "rates": "product_id bigint, " + ", ".join(f"_{m}_num double, _{m}_den bigint" for m in prepare.MEASURES),
+    }
+
+    def __init__(self, inc: Incremental, bridge: DataFrame):
+        self.inc = inc
+        self.themes = bridge.select("product_id", "theme_name")
+
+    def add(self, batch: DataFrame, batch_id: int) -> None:
+        """Commit a batch's sums; a replayed batch finds them there and adds nothing."""
+        sales = prepare.standardize_sales(batch).withColumns({
+            "no_lbs": F.col("sales_lbs_value").eqNullSafe(0), "no_dollars": F.col("sales_dollars_value").eqNullSafe(0)}).persist()
+        sums = [F.sum("sales_lbs_value").alias("lbs"), F.count(F.lit(1)).alias("rows")]
+        zero = F.col("no_lbs") | F.col("no_dollars")
+        # summed per product and day before the join, so a hot product brings few rows
+        settled = sales.where(~zero).groupBy("product_id", "date").agg(*sums).join(self.themes, "product_id")
+        tables = {
+            "settled": settled.groupBy("date", "theme_name").agg(F.sum("lbs").alias("lbs"), F.sum("rows").alias("rows")),
+            # without units a zero stays zero, and the row is dropped at any rate
+            "open": sales.where(zero & (F.col("sales_units_value") != 0)).groupBy("product_id", "date", "no_lbs", "no_dollars").agg(
+                F.sum("sales_units_value").alias("units"), *sums),
+            "rates": prepare.rate_sums(sales),
+        }
+        for name, table in tables.items():
+            self.inc._commit(table, f"{self.inc.root}/{name}/batch={batch_id}")
+        sales.unpersist()
+
+    def _read(self, name: str) -> DataFrame:
+        return self.inc.spark.read.schema(self.SCHEMAS[name]).parquet(f"{self.inc.root}/{name}")
+
+    def current(self) -> DataFrame:
+        """Pounds and merged rows per (date, theme name) over all batches."""
+        if not path_exists(self.inc.spark, f"{self.inc.root}/rates"):
+            return self.inc.spark.createDataFrame([], THEME_SALES)
+        sums = self._read("rates")
+        rates = prepare.rates_of(sums.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in sums.columns if c.startswith("_")]))
+        lbs_rate, dollars_rate = (F.col(f"_{m}_rate") for m in prepare.MEASURES)
+        imputed = self._read("open").join(rates, "product_id").where(
+            (~F.col("no_lbs") | (lbs_rate != 0)) & (~F.col("no_dollars") | (dollars_rate != 0))
+        ).withColumn("lbs", F.when(F.col("no_lbs"), lbs_rate * F.col("units")).otherwise(F.col("lbs"))).join(self.themes, "product_id")
+        columns = [f.name for f in THEME_SALES.fields]
+        return self._read("settled").select(*columns).unionByName(imputed.select(*columns)).groupBy("date", "theme_name").agg(
+            F.sum("lbs").alias("lbs"), F.sum("rows").alias("rows"))
+
+
 def stream_theme_sales(spark: SparkSession, source_dir: str, out_dir: str, bridge: DataFrame,
                        files_per_batch: int | None = None) -> DataFrame:
-    """Keep weekly pounds per theme current as sales files arrive.
-
-    Zero pounds and dollars are imputed from each product's rate over every
-    row seen so far.  Rate sums are additive, so each batch commits its own
-    per-product partial sums and the current rate is their total.  When a
-    batch changes a product's rate, every day holding a zero-measure row of
-    that product is recomputed along with the days the batch itself touched;
-    those days come from a small committed index of (product, day) pairs
-    with a zero measure, not from a scan of the rows.
-    ``bridge`` maps products to (vendor, theme_id, theme_name).
+    """Keep weekly pounds per theme current as sales files arrive; returns the current table.
+
+    ``bridge`` maps products to (vendor, theme_id, theme_name) and stays the same between runs.
     """
     inc = Incremental(spark, out_dir, "date")
-    partial_root = f"{inc.root}/rate_partials"
-    zero_root = f"{inc.root}/zero_days"
-    measures = ("sales_lbs_value", "sales_dollars_value")
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = prepare.standardize_sales(batch)
-        committed = inc.commit_rows(rows, batch_id)
-        if committed is None:
-            return
-        sums = []
-        for m in measures:
-            donor = ~F.col(m).eqNullSafe(0)
-            sums += [F.coalesce(F.sum(F.when(donor, F.col(m))), F.lit(0.0)).alias(f"_{m}_num"),
-                     F.coalesce(F.sum(F.when(donor, F.col("sales_units_value"))), F.lit(0)).alias(f"_{m}_den")]
-        batch_rows = spark.read.parquet(committed)
-        inc._commit(batch_rows.groupBy("product_id").agg(*sums), f"{partial_root}/batch={batch_id}")
-        # (product, day) pairs holding a zero measure: the days a later rate change revises
-        zeros = batch_rows.where((F.col("sales_lbs_value") == 0) | (F.col("sales_dollars_value") == 0))
-        inc._commit(zeros.select("product_id", "date").distinct(), f"{zero_root}/batch={batch_id}")
-        days = inc.touched(committed)
-        if not days:
-            return
-        partials = spark.read.parquet(partial_root)
-        donors = partials.where(F.col("batch") == batch_id).where(
-            (F.col("_sales_lbs_value_den") != 0) | (F.col("_sales_dollars_value_den") != 0)
-            | (F.col("_sales_lbs_value_num") != 0) | (F.col("_sales_dollars_value_num") != 0)
-        ).select("product_id")
-        zero_days = spark.read.parquet(zero_root)
-        revised = zero_days.join(donors, "product_id", "left_semi").select("date").distinct()
-        days = sorted(set(days) | {r.date for r in revised.collect()})
-        totals = partials.groupBy("product_id").agg(*[F.sum(c).alias(c) for c in partials.columns
-                                                      if c.startswith("_")])
-        rates = totals.select("product_id", *[
-            F.when(F.col(f"_{m}_den") != 0, F.col(f"_{m}_num") / F.col(f"_{m}_den")).alias(f"_{m}_rate")
-            for m in measures
-        ])
-        sales = inc.rows(days).select(*prepare.SALES_COLUMNS)
-        inc.commit_result(theme_sales(prepare.merge_sales(prepare.apply_rates(sales, rates, parted=False), bridge)), batch_id)
-
-    _run(spark, source_dir, schemas.RETAIL_SALES, inc, handle, files_per_batch)
-    return inc.current("date", THEME_SALES)
+    sales = ThemeSales(inc, bridge)
+    _run(spark, source_dir, schemas.RETAIL_SALES, inc, sales.add, files_per_batch)
+    return sales.current()
 
 
 # --- equivalent SQL (DuckDB) ----------------------------------------------------
