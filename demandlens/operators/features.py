@@ -94,28 +94,31 @@ def indicator_name(level: str) -> str:
     return f"theme={level}"
 
 
-def encode(split_table: DataFrame, levels: list[str]) -> tuple[DataFrame, list[str]]:
+def encode(split_table: DataFrame, levels: list[str], exclude=()) -> tuple[DataFrame, dict[str, str]]:
     """Wide feature columns: numeric inputs, date parts and theme indicators.
 
     Indicators drop the first training level; unseen or missing themes
-    encode as all zeros.  Returns the table and the ordered feature names.
+    encode as all zeros.  Returns the table and the feature name of each
+    input column, in order; indicator columns are numbered, as a theme name
+    may hold characters that a column name may not.  ``exclude`` leaves out
+    features by name, such as sales of the same week that give the target away.
     """
-    dummies = levels[1:]
+    dummies = {f"theme_{i}": level for i, level in enumerate(levels[1:], 1)}
     cols = {
         "year": F.year("date").cast("double"),
         "month": F.month("date").cast("double"),
         "quarter": F.quarter("date").cast("double"),
     }
-    for level in dummies:
-        cols[indicator_name(level)] = F.when(F.col("theme_name") == level, 1.0).otherwise(0.0)
-    names = BASE_FEATURES + DATE_FEATURES + [indicator_name(level) for level in dummies]
+    for column, level in dummies.items():
+        cols[column] = F.when(F.col("theme_name") == level, 1.0).otherwise(0.0)
+    names = {c: c for c in BASE_FEATURES + DATE_FEATURES} | {c: indicator_name(level) for c, level in dummies.items()}
     out = split_table.withColumns(cols).withColumns({c: F.col(c).cast("double") for c in BASE_FEATURES})
-    return out, names
+    return out, {c: name for c, name in names.items() if name not in exclude}
 
 
-def feature_long(encoded: DataFrame, names: list[str]) -> DataFrame:
+def feature_long(encoded: DataFrame, names: dict[str, str]) -> DataFrame:
     """One row per (date, theme_name, feature) with the value as a double."""
-    entries = F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"`{n}`").alias("value")) for n in names])
+    entries = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(c).alias("value")) for c, name in names.items()])
     return encoded.select(*KEYS, F.inline(entries))
 
 

@@ -9,6 +9,7 @@ cached training table; only coefficients and metrics reach the driver.
 
 from __future__ import annotations
 
+from pyspark.errors import UnsupportedOperationException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
 from pyspark.ml.feature import VectorAssembler
@@ -23,9 +24,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from demandlens.operators.features import KEY_FEATURES, TARGET, complete_rows, fold_of
+from demandlens.operators.features import KEY_FEATURES, KEYS, TARGET, complete_rows, fold_of
 
 MODEL_SEED = 42
+# Partitions that tree models are fitted on, whatever the session's settings.
+MODEL_PARTS = 8
 
 REPORT_SCHEMA = "dataset string, rmse double, mae double, mape double, r2 double"
 OLS_SCHEMA = T.StructType([
@@ -75,7 +78,7 @@ def fit_ols(train: DataFrame, names: list[str], target: str = TARGET):
     try:
         s = lm.summary
         se, tv, pv = list(s.coefficientStandardErrors), list(s.tValues), list(s.pValues)
-    except Exception:
+    except UnsupportedOperationException:  # singular design
         se = tv = pv = [None] * len(coefs)
     terms = keep + ["intercept"]
     report = [(t, float(c), _f(e), _f(tt), _f(p)) for t, c, e, tt, p in zip(terms, coefs, se, tv, pv)]
@@ -130,16 +133,21 @@ def describe_params(params: dict) -> str:
     return ", ".join(f"{p.name}={v}" for p, v in sorted(params.items(), key=lambda kv: kv[0].name))
 
 
+def in_fixed_order(rows: DataFrame) -> DataFrame:
+    """Rows in the same partitions and order every time: bagging draws its samples by both."""
+    return rows.repartition(MODEL_PARTS, *KEYS).sortWithinPartitions(*KEYS)
+
+
 def tune(kind: str, train: DataFrame, names: list[str], target: str = TARGET, seed: int = MODEL_SEED,
          folds: int = 2, parallelism: int = 8):
     """Cross-validate the grid on all features, then refit the best candidate on the key features.
 
     Folds are a hash of the row keys, so the search is repeatable however
-    the training rows are partitioned.  Returns the refitted pipeline and a
-    description of the chosen parameters.
+    the training rows are partitioned.  Returns the refitted pipeline, a
+    description of the chosen parameters, and the mean R squared of every candidate.
     """
     est, grid = estimator(kind, target, seed)
-    rows = complete_rows(train, names).withColumn("_fold", fold_of(folds=folds))
+    rows = in_fixed_order(complete_rows(train, names)).withColumn("_fold", fold_of(folds=folds))
     rows = assembler(names).transform(rows).select("features", target, "_fold").cache()
     evaluator = RegressionEvaluator(labelCol=target, predictionCol="prediction", metricName="r2")
     cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, foldCol="_fold", numFolds=folds,
@@ -149,11 +157,11 @@ def tune(kind: str, train: DataFrame, names: list[str], target: str = TARGET, se
     metrics = cv_model.avgMetrics
     best = max(range(len(grid)), key=lambda i: (metrics[i], -i))
     best_params = grid[best]
-    refit_rows = complete_rows(train, KEY_FEATURES).cache()
+    refit_rows = in_fixed_order(complete_rows(train, KEY_FEATURES)).cache()
     pipeline = Pipeline(stages=[assembler(KEY_FEATURES), est.copy(best_params)])
     model = pipeline.fit(refit_rows)
     refit_rows.unpersist()
-    return model, describe_params(best_params)
+    return model, describe_params(best_params), [(describe_params(p), float(r2)) for p, r2 in zip(grid, metrics)]
 
 
 def predict(model: PipelineModel, df: DataFrame, names: list[str]) -> DataFrame:

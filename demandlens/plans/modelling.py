@@ -24,10 +24,14 @@ TREE_KINDS = ("tree", "forest", "boosted")
 
 
 class Modelling:
-    """One modelling run over a delivery, writing its layers under ``out_dir``."""
+    """One modelling run over a delivery, writing its layers under ``out_dir``.
 
-    def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None):
+    ``exclude`` leaves features out of least squares and of the search for tree parameters.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None, exclude=()):
         self.spark = spark
+        self.exclude = exclude
         self.feeds = Feeds(spark, folder)
         self.out_dir = out_dir or run_dir(spark, "modelling")
         self.store = LayerStore(spark, self.out_dir)
@@ -57,9 +61,13 @@ class Modelling:
         return split
 
     @cached_property
-    def encoded(self) -> tuple[DataFrame, list[str]]:
-        levels = fe.theme_levels(self.split_table)
-        return fe.encode(self.split_table, levels)
+    def levels(self) -> list[str]:
+        """Theme names that the models know, from the saved training rows."""
+        return fe.theme_levels(self.split_table)
+
+    @cached_property
+    def encoded(self) -> tuple[DataFrame, dict[str, str]]:
+        return fe.encode(self.split_table, self.levels, self.exclude)
 
     def feature_table(self) -> DataFrame:
         encoded, names = self.encoded
@@ -73,7 +81,8 @@ class Modelling:
         """Coefficient report and the ols train/test error rows."""
         _, names = self.encoded
         train, test = self._parts()
-        model, rows = models.fit_ols(train, names)
+        model, rows = models.fit_ols(train, list(names))
+        rows = [(names.get(term, term), *figures) for term, *figures in rows]
         model.write().overwrite().save(self.model_path("ols"))
         coef = self.store.ensure("ols_coefficients", lambda: models.ols_report_frame(self.spark, rows))
         used = model.stages[0].getInputCols()
@@ -84,7 +93,8 @@ class Modelling:
         """Tuned, refitted and saved model of ``kind``; returns its error rows with the chosen parameters."""
         _, names = self.encoded
         train, test = self._parts()
-        model, params = models.tune(kind, train, names)
+        model, params, search = models.tune(kind, train, list(names))
+        self.store.ensure(f"{kind}_search", lambda: self.spark.createDataFrame(search, "params string, r2 double"))
         model.write().overwrite().save(self.model_path(kind))
         rows = models.report(model, train, test, fe.KEY_FEATURES).withColumn("best_params", F.lit(params))
         return self.store.ensure(f"{kind}_report", lambda: rows)
@@ -98,12 +108,16 @@ class Modelling:
             out = out.unionByName(rep.select(F.lit(kind).alias("model"), "dataset", "rmse", "mae", "mape", "r2"))
         return out
 
-    def score(self, kind: str = "forest") -> DataFrame:
-        """Predictions of the saved ``kind`` model for every row of the split table."""
+    def score(self, kind: str = "forest", table: DataFrame | None = None) -> DataFrame:
+        """Predictions of the saved ``kind`` model for every row of a table, by default the split table.
+
+        ``table`` has the columns of the modelling table with unit prices; its target may be
+        missing, and themes unseen in training count as none of the known ones.
+        """
         model = PipelineModel.load(self.model_path(kind))
-        rows, _ = self.encoded if kind == "ols" else (self.split_table, None)
+        rows, _ = fe.encode(self.split_table if table is None else table, self.levels)
         pred = models.predict(model, rows, model.stages[0].getInputCols())
-        return pred.select(*fe.KEYS, "split", fe.TARGET, "prediction")
+        return pred.select(*fe.KEYS, *[c for c in ("split", fe.TARGET) if c in pred.columns], "prediction")
 
 
 # --- named queries -------------------------------------------------------------

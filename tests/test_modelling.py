@@ -41,8 +41,9 @@ def test_one_hot_drops_first_level(spark):
         df = df.withColumn(c, __import__("pyspark.sql.functions", fromlist=["lit"]).lit(1.0))
     levels = fe.theme_levels(df)
     enc, names = fe.encode(df, levels)
-    assert [n for n in names if n.startswith("theme=")] == ["theme=b", "theme=c"]
-    got = {r.theme_name: (r["theme=b"], r["theme=c"]) for r in enc.collect()}
+    assert [n for n in names.values() if n.startswith("theme=")] == ["theme=b", "theme=c"]
+    column = {n: c for c, n in names.items()}
+    got = {r.theme_name: (r[column["theme=b"]], r[column["theme=c"]]) for r in enc.collect()}
     assert got == {"b": (1.0, 0.0), "a": (0.0, 0.0), "c": (0.0, 1.0), None: (0.0, 0.0)}
 
 
