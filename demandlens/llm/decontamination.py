@@ -3,14 +3,14 @@
 Benchmark items are cut into short passages weighted by TF-IDF, with document
 frequencies over the whole corpus.  A randomised singular value decomposition of
 these passages, summed up by Spark tasks, gives every benchmark word a place in a latent
-space.  Windows of all documents are placed there too, and those near a passage by
-cosine are candidates.  A candidate counts as a leak if the longest common
-subsequence of the item and the text around the window holds most of the item's words,
-or fewer of them but also the item's answer.
+space.  Windows of the documents are placed there too, and the places where an item
+could begin are tried in the order of their cosine.  A place counts as a leak if the
+longest common subsequence of the item and the text around it holds most of the item's
+words, or fewer of them but also the item's answer.
 
 Items are a query set: they are taken in blocks of bounded size, and each block is
-searched for in all documents.  No passage of a document is skipped: a window is left
-out of the cosine only where the weight of its benchmark words proves it too small.
+searched for in all documents.  No cosine is too low to be tried: text is left out only
+where it has too few of an item's words to be a leak, whatever the size of the corpus.
 """
 
 from __future__ import annotations
@@ -35,7 +35,6 @@ DIMENSIONS = 512
 #: Words of a passage, and from one window of a document to the next.
 WINDOW = 16
 STRIDE = 4
-COSINE = 0.5
 #: Share of an item's words, in order, that proves a leak alone, or together with the answer.
 COPIED, PARAPHRASED = 0.7, 0.5
 #: An item without an answer of its own is checked by its last words.
@@ -61,6 +60,11 @@ def common_subsequence(a: list[bytes], b: list[bytes]) -> int:
     return len(a) - row.bit_count()
 
 
+def slack(words: list[bytes]) -> int:
+    """How many words on either side of an item's place in a text are compared with it too."""
+    return len(words) // 4 + STRIDE
+
+
 @dataclass
 class Index:
     """Passages of one block of items in the latent space."""
@@ -68,54 +72,84 @@ class Index:
     items: list[tuple[int, list[bytes], list[bytes]]]
     number: dict[bytes, int]
     weights: np.ndarray  # of each benchmark word; the last is that of all other words
-    places: np.ndarray  # benchmark words x dimensions, weighted
+    places: np.ndarray  # benchmark words x dimensions, weighted; the last is that of all other words
     passages: np.ndarray  # dimensions x passages
     owner: np.ndarray  # item and first word of each passage
     first: np.ndarray
 
+    def __post_init__(self) -> None:
+        self.counts = np.zeros((len(self.number), len(self.items)), np.float32)
+        for i, (_, words, _) in enumerate(self.items):
+            np.add.at(self.counts[:, i], [self.number[w] for w in words], 1)
+        self.lengths = self.counts.sum(0, dtype=float)
+        # the rarest words of each answer, some repeated where it has few
+        rarest = [sorted({self.number[w] for w in answer}, key=lambda n: -self.weights[n])[:ANSWER_WORDS] for _, _, answer in self.items]
+        self.answers = np.array([np.resize(r, ANSWER_WORDS) for r in rarest])
+        longest = max(len(words) + 2 * slack(words) for _, words, _ in self.items)
+        self.reach = -(-longest // STRIDE) * STRIDE
+
+    def likely(self, ids: np.ndarray) -> Iterator[tuple[int, int]]:
+        """(first word, item) of each stretch of a text that has enough of an item's words to leak it.
+
+        Stretches are twice as long as any text compared with an item and begin half their length
+        apart, so each such text lies in one.  An item's words that occur in the stretch at all are
+        no fewer than those found in order, so no leak is left out.
+        """
+        for begin in range(0, len(ids), 64 * self.reach):
+            some = ids[begin:begin + 65 * self.reach]
+            place = np.flatnonzero(some < len(self.number))
+            words, index = np.unique(some[place], return_inverse=True)
+            present = np.zeros((65, len(words) + 1), np.float32)
+            present[place // self.reach, index] = 1
+            present = np.maximum(present[:-1], present[1:])[:-(-len(some) // self.reach)]
+            shared = (present[:, :-1] @ self.counts[words]).astype(float) / self.lengths
+            stretch, item = np.nonzero(shared >= PARAPHRASED)
+            wanted = self.answers[item]
+            at = np.searchsorted(words, wanted)
+            answered = ((np.append(words, -1)[at] == wanted) & (present[stretch[:, None], at] > 0)).all(1)
+            kept = answered | (shared[stretch, item] >= COPIED)
+            yield from zip((begin + stretch[kept] * self.reach).tolist(), item[kept].tolist())
+
+    def cosines(self, ids: np.ndarray, item: int, places: np.ndarray) -> np.ndarray:
+        """For each place where the item could begin in a text, the highest cosine of a passage and the window there."""
+        own = np.flatnonzero(self.owner == item)
+        windows, index = np.unique(places[:, None] + self.first[own], return_inverse=True)
+        at = windows[:, None] + np.arange(WINDOW)
+        inside = (at >= 0) & (at < len(ids))
+        words = np.where(inside, ids[np.clip(at, 0, len(ids) - 1)], len(self.number))
+        vectors = np.stack([self.places[w].sum(0) for w in words])
+        # a benchmark word found n times in a window counts n times in the vector, so n * n times in its square
+        times = np.where(words < len(self.number), (words[:, :, None] == words[:, None, :]).sum(2), 1)
+        norms = np.sqrt(np.maximum((self.weights[words] ** 2 * times * inside).sum(1), 1e-9))
+        cosine = vectors @ self.passages[:, own] / norms[:, None]
+        return cosine[index.reshape(len(places), len(own)), np.arange(len(own))].max(1)
+
     def leaks(self, text: str | None) -> Iterator[tuple[int, float, float, bool]]:
         """(item id, cosine, common share, answered) of each item that the text leaks."""
         found = folded_words(text)
         if not found:
             return
         ids = np.fromiter(map(self.number.get, found, repeat(len(self.number))), np.int64, len(found))
-        square = self.weights[ids] ** 2
-        known = np.where(ids < len(self.number), square, 0)
-        starts = np.arange(0, max(1, len(ids) - WINDOW + STRIDE), STRIDE)
-        ends = np.minimum(starts + WINDOW, len(ids))
-        mass, part = (np.concatenate([[0], np.cumsum(x)]) for x in (square, known))
-        norm = mass[ends] - mass[starts]
-        likely = np.flatnonzero(part[ends] - part[starts] >= COSINE ** 2 * norm)
-        best: dict[tuple[int, int], float] = {}
-        for begin in range(0, len(likely), 1024):
-            some = likely[begin:begin + 1024]
-            at = np.minimum(starts[some, None] + np.arange(WINDOW), len(ids))
-            words = np.append(ids, len(self.number))[at]
-            vectors = np.stack([self.places[w].sum(0) for w in words])
-            # a benchmark word found n times in a window counts n times in the vector, so n * n times in its square
-            times = np.where(words < len(self.number), (words[:, :, None] == words[:, None, :]).sum(2), 1)
-            squares = np.append(square, 0)[at] * times
-            cosine = vectors @ self.passages / np.sqrt(np.maximum(squares.sum(1), 1e-9))[:, None]
-            for w, p in zip(*np.nonzero(cosine >= COSINE)):
-                key = (int(self.owner[p]), int(starts[some[w]] - self.first[p]))
-                best[key] = max(best.get(key, 0.0), float(cosine[w, p]))
         verdicts: dict[int, tuple[float, float, bool]] = {}
-        tried: dict[int, set[int]] = {}
-        for (item, start), cosine in sorted(best.items(), key=lambda x: -x[1]):
+        for begin, item in self.likely(ids):
             _, words, answer = self.items[item]
             if item in verdicts and verdicts[item][1] >= COPIED:
                 continue
-            # alignments this near share nearly all the text that is compared
-            if start // STRIDE in tried.setdefault(item, set()):
+            if common_subsequence(words, found[begin:begin + 2 * self.reach]) < PARAPHRASED * len(words):
                 continue
-            tried[item].update(range(start // STRIDE - 1, start // STRIDE + 2))
-            slack = len(words) // 4 + STRIDE
-            around = found[max(0, start - slack):start + len(words) + slack]
-            common = common_subsequence(words, around) / len(words)
-            answered = not Counter(answer) - Counter(around)
-            if common >= COPIED or common >= PARAPHRASED and answered:
-                if item not in verdicts or common > verdicts[item][1]:
-                    verdicts[item] = (cosine, common, answered)
+            near = slack(words)
+            places = np.arange(begin if begin else -(len(words) // STRIDE * STRIDE), min(len(found), begin + self.reach) + near, STRIDE)
+            cosines = self.cosines(ids, item, places)
+            for k in np.argsort(-cosines, kind="stable"):
+                around = found[max(0, places[k] - near):max(0, places[k] + len(words) + near)]
+                common = common_subsequence(words, around) / len(words)
+                if common < PARAPHRASED or item in verdicts and common <= verdicts[item][1]:
+                    continue
+                answered = not Counter(answer) - Counter(around)
+                if common >= COPIED or answered:
+                    verdicts[item] = (float(cosines[k]), common, answered)
+                if common >= COPIED:
+                    break
         for item, verdict in verdicts.items():
             yield self.items[item][0], *verdict
 
@@ -165,9 +199,11 @@ def document_frequencies(documents: DataFrame, number: dict[bytes, int]) -> tupl
 
 
 def build_index(documents: DataFrame, items: list[tuple[int, list[bytes], list[bytes]]]) -> Index:
-    number = {w: i for i, w in enumerate(sorted({w for _, words, _ in items for w in words}))}
+    number = {w: i for i, w in enumerate(sorted({w for _, words, answer in items for w in words + answer}))}
     seen, texts = document_frequencies(documents, number)
-    weights = np.log((texts + 1) / (np.append(seen, 0) + 1)) + 0.01
+    weights = np.log((texts + 1) / (seen + 1)) + 0.01
+    # other words weigh as much as a benchmark word does on average, which does not grow with the corpus
+    weights = np.append(weights, weights.mean())
     cut = [(i, s, words[s:s + WINDOW]) for i, (_, words, _) in enumerate(items) for s in range(0, max(1, len(words) - WINDOW // 2), WINDOW // 2)]
     rows = []
     for _, _, words in cut:

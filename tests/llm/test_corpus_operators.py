@@ -153,6 +153,21 @@ def test_leaks_are_found_and_clean_texts_left_alone(spark):
     assert decontamination.find_leaks(documents, benchmark.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("times", [1, 100_000])
+def test_reworded_items_are_found_at_any_corpus_size(spark, monkeypatch, times):
+    counted = decontamination.document_frequencies
+    monkeypatch.setattr(decontamination, "document_frequencies", lambda *a: tuple(x * times for x in counted(*a)))
+    rng, items, texts = np.random.default_rng(4), [_text(1000 + i, 40).split() for i in range(40)], [_text(i, 200) for i in range(30)]
+    for share in (0.3, 0.45):
+        for i, item in enumerate(items):
+            changed = set(rng.choice(35, int(share * 40), replace=False).tolist())
+            texts.append(f"{texts[i % 30]} {' '.join(f'new{k}' if k in changed else w for k, w in enumerate(item))} {texts[i % 7]}")
+    documents = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(2)
+    benchmark = spark.createDataFrame([(i, " ".join(item)) for i, item in enumerate(items)], "item_id long, text string")
+    found = {(r.doc_id, r.item_id) for r in decontamination.find_leaks(documents, benchmark).collect()}
+    assert found >= {(30 + i, i % 40) for i in range(80)}
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # conversations made up for this test
     calls = spark.createDataFrame([
