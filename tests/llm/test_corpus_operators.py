@@ -168,6 +168,14 @@ def test_reworded_items_are_found_at_any_corpus_size(spark, monkeypatch, times):
     assert found >= {(30 + i, i % 40) for i in range(80)}
 
 
+def test_an_item_that_repeats_a_word_is_found_among_other_words(spark):
+    item = "tick tick tick tick near the old mill".split()
+    text = " ".join("tick" if i % 5 == 0 else f"new{i}" for i in range(16))
+    documents = spark.createDataFrame([(i, _text(i, 200)) for i in range(300)] + [(300, text)], "doc_id long, text string")
+    benchmark = spark.createDataFrame([(1, " ".join(item), "tick")], "item_id long, text string, answer string")
+    assert [r.doc_id for r in decontamination.find_leaks(documents, benchmark).collect()] == [300]
+
+
 def test_tool_calls_are_linked_ordered_and_checked(spark):
     # conversations made up for this test
     calls = spark.createDataFrame([
