@@ -1,8 +1,8 @@
 """Link the tool calls of conversations with their results, order them, and write them as canonical JSON.
 
 A call has an identifier, a tool name and JSON arguments; a result names the call it answers.
-A string argument ``"$id"`` stands for the result of the call with that identifier, so that call
-comes first.  Everything is joins and sums over short rows: a conversation is never gathered
+Identifiers hold within a conversation.  A string argument ``"$id"`` stands for the result of the
+call with that identifier, so that call comes first.  Everything is joins and sums over short rows: a conversation is never gathered
 in one place, and the columns ``level``, ``turn`` and ``call_id`` put its calls in order.
 """
 
@@ -23,24 +23,41 @@ _ALLOWED = """CASE type
     WHEN 'array' THEN kind LIKE 'ARRAY%' END"""
 
 
+def with_keys(rows: DataFrame, name: str, sign: int) -> DataFrame:
+    """``rows`` with a ``key`` of their own, and ``n``, how many rows have the identifier.
+
+    The key is (conv_id, call_id, copy).  ``copy`` is 0 for the earliest row of an identifier, which
+    others refer to; any other row has a number that no other has, with the given sign.
+    """
+    rest = [c for c in rows.columns if c not in ("conv_id", "call_id", "turn")]
+    rows = stored(rows.withColumn("row", (F.monotonically_increasing_id() + 1) * sign), name)
+    used = rows.where("call_id IS NOT NULL").groupBy(F.struct("conv_id", "call_id").alias("id")).agg(
+        F.min(F.struct("turn", F.xxhash64(*rest), "row")).alias("first"), F.count("*").alias("n"))
+    again = stored(used.where("n > 1").select("id", F.col("first.row").alias("first"), "n"), f"{name}-again")
+    copy = F.when(F.col("call_id").isNull() | (F.col("row") != F.col("first")), F.col("row")).otherwise(F.lit(0))
+    return rows.withColumn("id", F.struct("conv_id", "call_id")).join(again, "id", "left").withColumn(
+        "key", F.struct("conv_id", "call_id", copy.alias("copy"))).withColumn("n", F.coalesce("n", F.lit(1))).drop("id", "row", "first")
+
+
 def call_levels(calls: DataFrame) -> DataFrame:
-    """(call_id, level): 0 if a call needs no other, else one more than the highest that it needs.
+    """(key, level): 0 if a call needs no other, else one more than the highest that it needs.
 
     Each round settles the calls whose needs are settled, so there are as many rounds as the
     longest chain has calls.  Calls that need each other in a circle get no level.  Needs
     that name no known call don't count.
     """
-    needs = calls.select("call_id", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"]+)"')))).alias("need"))
-    known = calls.select("call_id").distinct()
-    edges = stored(needs.join(known.withColumnRenamed("call_id", "need"), "need").distinct(), "tool-call-needs")
-    settled = stored(known.join(edges, "call_id", "left_anti").withColumn("level", F.lit(0)), "tool-call-levels")
+    named = calls.select("key", F.explode(F.array_distinct(F.regexp_extract_all("arguments", F.lit(r'"\$([^"]+)"')))).alias("name"))
+    needs = named.select("key", F.struct(F.col("key.conv_id").alias("conv_id"), F.col("name").alias("call_id"), F.lit(0).cast("long").alias("copy")).alias("need"))
+    known = calls.select("key")
+    edges = stored(needs.join(known.withColumnRenamed("key", "need"), "need").distinct(), "tool-call-needs")
+    settled = stored(known.join(edges, "key", "left_anti").withColumn("level", F.lit(0)), "tool-call-levels")
     rounds, level = [settled], 0
     last = settled
     while not last.isEmpty():
         level += 1
         # a need that was settled goes; calls without any left are settled now
-        met = edges.join(last.select(F.col("call_id").alias("need")), "need", "left_anti")
-        last = stored(edges.select("call_id").distinct().join(met, "call_id", "left_anti").withColumn("level", F.lit(level)), "tool-call-levels")
+        met = edges.join(last.select(F.col("key").alias("need")), "need", "left_anti")
+        last = stored(edges.select("key").distinct().join(met, "key", "left_anti").withColumn("level", F.lit(level)), "tool-call-levels")
         edges = stored(met, "tool-call-needs")
         rounds.append(last)
     found = rounds[0]
@@ -75,23 +92,25 @@ def with_faults(calls: DataFrame, schemas: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row for each call: (conv_id, level, turn, call_id, status, faults, n_results, json).
+    """One row for each call with its result, and for each other result: (conv_id, level, turn, call_id, status, faults, n_results, json).
 
-    ``calls`` has (conv_id, turn, call_id, name, arguments) and ``results`` has (turn, call_id,
-    content).  If an identifier is used again, the earliest call and the earliest result
-    count.  Rows without an identifier are left out, as nothing can refer to them.  ``status`` is ``linked``,
-    ``unanswered``, or ``orphan`` for a result whose call is missing.  ``json`` has its keys in
+    ``calls`` has (conv_id, turn, call_id, name, arguments) and ``results`` has (conv_id, turn,
+    call_id, content).  If an identifier is used again in a conversation, its earliest call and its
+    earliest result are linked.  ``status`` is ``linked``, ``unanswered``, or ``orphan`` for a result
+    whose call is missing; later rows of an identifier are a ``repeated call`` or ``repeated result``,
+    and rows without one an ``unidentified call`` or ``unidentified result``.  ``n_results`` counts
+    the results of an identifier, beside its earliest row only.  ``json`` has its keys in
     alphabetical order, no white space, and no keys that are null; arguments that can't be
-    parsed stay as text.  ``level`` is null for orphans and for calls that need each other.
+    parsed stay as text.  ``level`` is null for results alone and for calls that need each other.
     """
-    made = calls.where("call_id IS NOT NULL").groupBy("call_id").agg(
-        F.min(F.struct("turn", "conv_id", "name", "arguments")).alias("call")).select("call_id", "call.*")
-    made = stored(made, "tool-calls")
-    answers = results.where("call_id IS NOT NULL").groupBy("call_id").agg(
-        F.min(F.struct("turn", "content")).alias("answer"), F.count("*").alias("n_results"))
-    checked = with_faults(made, schemas).withColumn("called", F.lit(True))
-    linked = checked.join(answers, "call_id", "full").join(call_levels(made), "call_id", "left")
-    status = F.when(F.col("called").isNull(), "orphan").when(F.col("answer").isNull(), "unanswered").otherwise("linked")
+    made = with_keys(calls.select("conv_id", "turn", "call_id", "name", "arguments"), "tool-calls", 1).drop("n")
+    answers = with_keys(results.select("conv_id", "turn", "call_id", "content"), "tool-results", -1).select(
+        "key", F.struct("turn", "content").alias("answer"), F.when(F.col("key.copy") == 0, F.col("n")).alias("n_results"))
+    checked = with_faults(made.drop("conv_id", "call_id"), schemas).withColumn("called", F.lit(True))
+    linked = checked.join(answers, "key", "full").join(call_levels(made), "key", "left").select("*", "key.*")
+    kind = F.when(F.col("called").isNull(), "result").otherwise("call")
+    status = (F.when(F.col("call_id").isNull(), F.concat(F.lit("unidentified "), kind)).when(F.col("copy") != 0, F.concat(F.lit("repeated "), kind))
+              .when(F.col("called").isNull(), "orphan").when(F.col("answer").isNull(), "unanswered").otherwise("linked"))
     # variants keep an object's keys sorted at every depth
     arguments = F.coalesce(F.expr("try_parse_json(arguments)"), F.expr("CAST(arguments AS variant)"))
     record = F.to_json(F.struct(arguments.alias("arguments"), F.col("call_id").alias("id"), "name", F.col("answer.content").alias("result")))

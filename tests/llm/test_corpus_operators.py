@@ -182,9 +182,11 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         (1, 3, "b", "add", '{"y": "$a", "x": 2}'), (1, 5, "a", "add", '{"x": 1, "y": 1.5}'), (1, 6, "c", "add", '{"x": "one", "z": 1}'), (2, 1, "d", "sing", "{}"),
         (2, 2, "e", "add", "{x"), (2, 3, "f", "add", '{"x": "$g", "y": 1}'), (2, 4, "g", "add", '{"x": "$f", "y": 1}'), (2, 5, None, "add", None),
     ], "conv_id long, turn long, call_id string, name string, arguments string")
-    results = spark.createDataFrame([(6, "a", "2.5"), (7, "a", "again"), (8, "b", "4.5"), (9, "zz", "?")], "turn long, call_id string, content string")
+    results = spark.createDataFrame([(1, 6, "a", "2.5"), (1, 7, "a", "again"), (1, 8, "b", "4.5"), (2, 9, "zz", "?")], "conv_id long, turn long, call_id string, content string")
     schemas = spark.createDataFrame([("add", "x", "integer", True), ("add", "y", "number", True)], "name string, field string, type string, required boolean")
-    found = {r.call_id: r for r in tool_calls.link_tool_calls(calls, results, schemas).collect()}
+    rows = tool_calls.link_tool_calls(calls, results, schemas).collect()
+    assert sorted((r.turn, r.status) for r in rows if r.status.startswith(("rep", "unid"))) == [(5, "unidentified call"), (7, "repeated result")]
+    found = {r.call_id: r for r in rows if not r.status.startswith(("rep", "unid"))}
     assert {k: (r.level, r.status, r.faults) for k, r in found.items()} == {
         "a": (0, "linked", []), "b": (1, "linked", []), "c": (0, "unanswered", ["argument x is no integer", "no argument y", "unknown argument z"]),
         "d": (0, "unanswered", ["unknown tool"]), "e": (0, "unanswered", ["arguments are no JSON object"]),
@@ -192,6 +194,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     assert found["b"].json == '{"arguments":{"x":2,"y":"$a"},"id":"b","name":"add","result":"4.5"}'
 
 
+def test_identifiers_used_again_lose_no_call_and_no_result(spark):
+    # conversations made up for this test
+    calls = spark.createDataFrame([
+        (1, 1, "call_1", "say", '{"x": 1}'), (1, 3, "call_2", "say", '{"x": "$call_1"}'), (2, 1, "call_1", "say", '{"x": "$call_2"}'), (2, 3, "call_2", "say", '{"x": 2}'),
+        (2, 5, "call_2", "say", '{"x": "$call_1"}'), (2, 5, "call_2", "say", '{"x": "$call_1"}'), (None, 1, "call_1", "say", '{"x": 3}'), (2, 7, None, "say", '{"x": 4}'),
+    ], "conv_id long, turn long, call_id string, name string, arguments string")
+    results = spark.createDataFrame([
+        (1, 2, "call_1", "a"), (2, 2, "call_1", "b"), (2, 4, "call_2", "c"), (2, 6, "call_2", "d"), (None, 2, "call_1", "e"), (2, 8, None, "f"), (3, 2, "call_1", "g"),
+    ], "conv_id long, turn long, call_id string, content string")
+    schemas = spark.createDataFrame([("say", "x", "integer", True)], "name string, field string, type string, required boolean")
+    found = Counter((r.conv_id, r.turn, r.level, r.status, r.n_results, r.json[-12:-2] if "result" in r.json else None) for r in tool_calls.link_tool_calls(calls, results, schemas).collect())
+    assert found == Counter([
+        (1, 1, 0, "linked", 1, 'result":"a'), (1, 3, 1, "unanswered", 0, None), (2, 1, 1, "linked", 1, 'result":"b'), (2, 3, 0, "linked", 2, 'result":"c'),
+        (2, 5, 2, "repeated call", 0, None), (2, 5, 2, "repeated call", 0, None), (None, 1, 0, "linked", 1, 'result":"e'), (2, 7, 0, "unidentified call", 0, None),
+        (2, 6, None, "repeated result", 0, 'result":"d'), (2, 8, None, "unidentified result", 0, 'result":"f'), (3, 2, None, "orphan", 1, 'result":"g')])
+
+
 def test_main_text_of_unseen_pages():
     model = main_text.fit_chain(*main_text.labelled_blocks(300))
     pages, labels = main_text.labelled_blocks(200, seed=5)
