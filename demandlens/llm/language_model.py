@@ -1,9 +1,8 @@
 """Score texts with a hierarchical Pitman-Yor language model.
 
 Every context has a restaurant whose dishes are words and whose customers are
-that context's training tokens.  A context is the last byte of the previous
-word (none at the start of a text), so there are at most 257 of them, however
-large the corpus.  Each table of a context restaurant sends one customer to the
+that context's training tokens.  A context is the whole previous word (the end
+of a text at the start of the next).  Each table of a context restaurant sends one customer to the
 parent that all contexts share; the parent is a Dirichlet restaurant (discount
 zero) over all known words and one unseen word, so its seating cancels out of
 its probabilities.
@@ -11,7 +10,7 @@ its probabilities.
 Seating is sampled by Gibbs sweeps: a share of every dish's customers stands up
 and sits down again, given everybody else.  Words are dealt to shards, and one
 word has all its restaurants in one shard; shards sweep in parallel and
-exchange the totals per context after each sweep.  Customers of one dish sit
+exchange the totals per context after each sweep, in a table dealt by context.  Customers of one dish sit
 down in batches, at most doubling the dish's customers each, with the
 probabilities at the start of the batch.  The predictive probabilities of the
 sweeps after the first are averaged.
@@ -22,9 +21,10 @@ ask the shards for the pairs they hold, so the tokens of a text never travel.
 
 from __future__ import annotations
 
+import hashlib
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
@@ -34,9 +34,7 @@ from pyspark.sql import functions as F
 
 from demandlens.llm.text import folded_words, read_table, stored
 
-CONTEXTS = 257
-START = 256
-#: The token that ends each text; no word is empty.
+#: The token that ends each text, and the context of its first word; no word is empty.
 END = b""
 DISCOUNT = 0.7
 STRENGTH = 10.0
@@ -62,6 +60,15 @@ def _unpack(data: bytes, kind: str) -> np.ndarray:
     return np.ascontiguousarray(planes.T).reshape(-1).view(kind)
 
 
+def _pack_sorted(array: np.ndarray) -> bytes:
+    """Pack ascending numbers as their steps, which are smaller."""
+    return _pack(np.diff(array, prepend=array.dtype.type(0)))
+
+
+def _unpack_sorted(data: bytes, kind: str) -> np.ndarray:
+    return np.cumsum(_unpack(data, kind), dtype=kind)
+
+
 def _words(data: bytes) -> list[bytes]:
     return zlib.decompress(data).split(b"\n")
 
@@ -70,6 +77,11 @@ def _held_out(doc_id: int | None) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1
 
 
+def _name(word: bytes) -> int:
+    """64 bits that stand for a word as a context."""
+    return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+
+
 def _blocks(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFrame]:
     """Pack texts into blocks: one row of texts, and one row of (word, context) counts for each shard of words."""
     number: dict[bytes, int] = defaultdict(lambda: len(number))
@@ -78,19 +90,19 @@ def _blocks(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFra
     def packed() -> pd.DataFrame:
         vocabulary = list(number)
         home = np.fromiter((zlib.crc32(w) % shards for w in vocabulary), np.int64, len(vocabulary))
-        last = np.fromiter((w[-1] if w else START for w in vocabulary), np.int64, len(vocabulary))
+        names = np.fromiter(map(_name, vocabulary), np.uint64, len(vocabulary))
         order = np.argsort(home, kind="stable")
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
         lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
         flat = np.concatenate(tokens)
         before = np.empty(len(flat), np.int64)
-        before[1:] = last[flat[:-1]]
-        before[np.cumsum(lengths) - lengths] = START
+        before[1:] = flat[:-1]
+        before[np.cumsum(lengths) - lengths] = number[END]
         held = np.array([_held_out(i) for i in ids])
-        keys, index = np.unique(place[flat] * CONTEXTS + before, return_inverse=True)
+        keys, index = np.unique(place[flat] * len(order) + before, return_inverse=True)
         learnt = np.bincount(index[~np.repeat(held, lengths)], minlength=len(keys))
-        spans = np.bincount(keys // CONTEXTS, minlength=len(order))
+        spans = np.bincount(keys // len(order), minlength=len(order))
         block = f"{ids[0]}-{len(flat)}-{zlib.crc32(flat.tobytes())}-{zlib.crc32(repr(ids).encode())}"
         # spelled ids keep nulls apart from every number
         texts = [_pack(index.astype("<u4")), _pack(lengths.astype("<u4")), zlib.compress(repr(ids).encode(), 1)]
@@ -100,8 +112,8 @@ def _blocks(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFra
         pair_ends = np.concatenate([[0], np.cumsum(spans)])[word_ends]
         for s in np.flatnonzero(np.diff(word_ends)):
             w, p = slice(word_ends[s], word_ends[s + 1]), slice(pair_ends[s], pair_ends[s + 1])
-            rows.append((block, int(s), zlib.compress(b"\n".join([vocabulary[i] for i in order[w]]), 1), _pack(spans[w].astype("<u2")),
-                         _pack((keys[p] % CONTEXTS).astype("<u2")), _pack(learnt[p].astype("<u4")), None))
+            rows.append((block, int(s), zlib.compress(b"\n".join([vocabulary[i] for i in order[w]]), 1), _pack(spans[w].astype("<u4")),
+                         _pack(names[keys[p] % len(order)]), _pack(learnt[p].astype("<u4")), None))
         return pd.DataFrame(rows, columns=["block", "shard", "words", "spans", "contexts", "counts", "texts"])
 
     for batch in batches:
@@ -118,33 +130,65 @@ def _blocks(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFra
         yield packed()
 
 
-def _gather(asked: pd.DataFrame) -> tuple[dict[bytes, int], np.ndarray, list[np.ndarray]]:
-    """Number the words of one shard; for each block's row, its pairs as word number times CONTEXTS plus context."""
+def _gather(asked: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The contexts of one shard of words, its pairs as word number times contexts plus context, and where each block's end."""
     number: dict[bytes, int] = defaultdict(lambda: len(number))
-    pairs = []
-    for words, spans, contexts in zip(asked["words"], asked["spans"], asked["contexts"]):
-        known = np.fromiter(map(number.__getitem__, _words(words)), np.int64)
-        pairs.append(np.repeat(known, _unpack(spans, "<u2")) * CONTEXTS + _unpack(contexts, "<u2"))
-    return number, np.concatenate(pairs), pairs
+    words, contexts = [], []
+    for found, spans, before in zip(asked["words"], asked["spans"], asked["contexts"]):
+        words.append(np.repeat(np.fromiter(map(number.__getitem__, _words(found)), np.int64), _unpack(spans, "<u4")))
+        contexts.append(_unpack(before, "<u8"))
+    names, context = np.unique(np.concatenate(contexts), return_inverse=True)
+    return names, np.concatenate(words) * len(names) + context, np.cumsum([len(w) for w in words])
 
 
 def _opened(asked: pd.DataFrame) -> pd.DataFrame:
     """The restaurants of one shard of words, nobody seated yet."""
-    asked = asked.sort_values("block")
-    number, pairs, _ = _gather(asked)
-    counts = np.concatenate([_unpack(c, "<u4") for c in asked["counts"]])
+    names, pairs, _ = _gather(asked.sort_values("block"))
+    counts = np.concatenate([_unpack(c, "<u4") for c in asked.sort_values("block")["counts"]])
     keys, index = np.unique(pairs, return_inverse=True)
     customers = np.bincount(index, counts, minlength=len(keys)).astype(np.int64)
     keys, customers = keys[customers > 0], customers[customers > 0]
-    totals = np.bincount(keys % CONTEXTS, customers, minlength=CONTEXTS).astype(np.int64)
+    own = np.bincount(keys % len(names), customers, minlength=len(names)).astype("<i8")
     return pd.DataFrame({
-        "shard": [int(asked["shard"].iloc[0])], "pairs": [_pack(keys)], "customers": [_pack(customers)], "owner": [b""], "seated": [b""],
-        "chance": [b""], "parent": [b""], "totals": [totals.tolist()], "types": [len(np.unique(keys // CONTEXTS))],
+        "shard": [int(asked["shard"].iloc[0])], "names": [_pack_sorted(names)], "pairs": [_pack_sorted(keys)], "customers": [_pack(customers)], "owner": [b""], "seated": [b""],
+        "opened": [_pack(keys * 0)], "totals": [b""], "own": [_pack(own)], "summed": [_pack(own * 0)],
+        "learnt": [int(customers.sum())], "tables": [len(keys)], "types": [len(np.unique(keys // len(names)))],
     })
 
 
-_STATE = ("shard int, pairs binary, customers binary, owner binary, seated binary, chance binary, parent binary, "
-          "totals array<long>, types long")
+_STATE = ("shard int, names binary, pairs binary, customers binary, owner binary, seated binary, opened binary, "
+          "totals binary, own binary, summed binary, learnt long, tables long, types long")
+
+
+def _per_context(state: DataFrame, column: str, shards: int) -> DataFrame:
+    """(shard, part, sums): for the contexts of each shard, the sums of a column over all shards; contexts are dealt to parts."""
+
+    def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for shard, names, values in zip(batch["shard"], batch["names"], batch[column]):
+                names, values = _unpack_sorted(names, "<u8"), _unpack(values, "<i8")
+                part = (names % shards).astype(np.int64)
+                order = np.argsort(part, kind="stable")
+                ends = np.searchsorted(part[order], np.arange(shards + 1))
+                rows = [(shard, p, _pack_sorted(names[order[a:b]]), _pack(values[order[a:b]])) for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
+                yield pd.DataFrame(rows, columns=["shard", "part", "names", "sums"])
+
+    def added(rows: pd.DataFrame) -> pd.DataFrame:
+        names, values = [_unpack_sorted(n, "<u8") for n in rows["names"]], [_unpack(v, "<i8") for v in rows["sums"]]
+        _, index = np.unique(np.concatenate(names), return_inverse=True)
+        sums = np.bincount(index, np.concatenate(values)).astype("<i8")[index]
+        parts = np.split(sums, np.cumsum([len(n) for n in names])[:-1])
+        return pd.DataFrame({"shard": rows["shard"].values, "part": rows["part"].values, "sums": [_pack(p) for p in parts]})
+
+    return state.select("shard", "names", column).mapInPandas(dealt, "shard int, part int, names binary, sums binary").groupBy("part").applyInPandas(
+        added, "shard int, part int, sums binary")
+
+
+def _joined(names: np.ndarray, sums: pd.DataFrame, shards: int) -> np.ndarray:
+    """The sums of one shard in the order of its contexts."""
+    joined = np.empty(len(names))
+    joined[np.argsort(names % shards, kind="stable")] = np.concatenate([_unpack(s, "<i8") for s in sums.sort_values("part")["sums"]])
+    return joined
 
 
 def seat(rng: np.random.Generator, owner: np.ndarray, seated: np.ndarray, adding: np.ndarray, fresh_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -180,52 +224,57 @@ def seat(rng: np.random.Generator, owner: np.ndarray, seated: np.ndarray, adding
     return owner, seated
 
 
-def _swept(batches: Iterator[pd.DataFrame], sweep: int, totals: np.ndarray, tables: np.ndarray, types: int) -> Iterator[pd.DataFrame]:
-    """One Gibbs sweep over each shard, given the customers and tables per context of the sweep before."""
-    for batch in batches:
-        for row in batch.itertuples():
-            rng = np.random.default_rng([row.shard, sweep])
-            pairs, customers = _unpack(row.pairs, "<i8"), _unpack(row.customers, "<i8")
-            word, context = np.unique(pairs // CONTEXTS, return_inverse=True)[1], pairs % CONTEXTS
-            if sweep:
-                owner, seated = _unpack(row.owner, "<i8"), _unpack(row.seated, "<i8")
-                at_parent = np.bincount(word, np.bincount(owner, minlength=len(pairs)))
-                stand = rng.binomial(seated, MOVED)
-                adding = np.bincount(owner, stand, minlength=len(pairs)).astype(np.int64)
-                owner, seated = owner[seated > stand], (seated - stand)[seated > stand]
-            else:
-                owner, seated = np.zeros(0, np.int64), np.zeros(0, np.int64)
-                at_parent, adding = np.bincount(word), customers
-            prior = (at_parent + 0.5) / (tables.sum() + 0.5 * (types + 1)) if len(word) else np.zeros(0)
-            owner, seated = seat(rng, owner, seated, adding, (STRENGTH + DISCOUNT * tables[context]) * prior[word])
-            own = np.bincount(owner, minlength=len(pairs))
-            chance = (customers - DISCOUNT * own) / (STRENGTH + totals[context])
-            parent = np.bincount(word, own)
-            if sweep > 1:  # sums over the sweeps after the first
-                chance, parent = chance + _unpack(row.chance, "<f8"), parent + _unpack(row.parent, "<f8")
-            yield pd.DataFrame({
-                "shard": [row.shard], "pairs": [row.pairs], "customers": [row.customers], "owner": [_pack(owner)], "seated": [_pack(seated)],
-                "chance": [_pack(chance)], "parent": [_pack(parent.astype("<f8"))], "types": [row.types],
-                "totals": [np.bincount(context, own, minlength=CONTEXTS).astype(np.int64).tolist()],
-            })
-
-
-def _answers(_, asked: pd.DataFrame, state: pd.DataFrame, tables: np.ndarray, totals: np.ndarray, types: int, samples: int) -> pd.DataFrame:
+def _swept(state: pd.DataFrame, sums: pd.DataFrame, sweep: int, shards: int, all_tables: int, types: int) -> pd.DataFrame:
+    """One Gibbs sweep over a shard, given the customers and tables per context of the sweep before."""
+    row = next(state.itertuples())
+    rng = np.random.default_rng([row.shard, sweep])
+    names, pairs, customers = _unpack_sorted(row.names, "<u8"), _unpack_sorted(row.pairs, "<i8"), _unpack(row.customers, "<i8")
+    word, context = np.unique(pairs // len(names), return_inverse=True)[1], pairs % len(names)
+    shared = _joined(names, sums, shards)
+    if sweep:
+        totals, tables = _unpack(row.totals, "<i8"), shared
+        owner, seated = _unpack_sorted(row.owner, "<i8"), _unpack(row.seated, "<i8")
+        at_parent = np.bincount(word, np.bincount(owner, minlength=len(pairs)))
+        stand = rng.binomial(seated, MOVED)
+        adding = np.bincount(owner, stand, minlength=len(pairs)).astype(np.int64)
+        owner, seated = owner[seated > stand], (seated - stand)[seated > stand]
+    else:
+        totals, tables = shared.astype("<i8"), shared ** DISCOUNT
+        owner, seated = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        at_parent, adding = np.bincount(word), customers
+    prior = (at_parent + 0.5) / (all_tables + 0.5 * (types + 1)) if len(word) else np.zeros(0)
+    owner, seated = seat(rng, owner, seated, adding, (STRENGTH + DISCOUNT * tables[context]) * prior[word])
+    opened = np.bincount(owner, minlength=len(pairs))
+    own = np.bincount(context, opened, minlength=len(names)).astype("<i8")
+    counted = 1 if sweep else 0  # sums are over the sweeps after the first
+    return state.assign(
+        owner=[_pack_sorted(owner)], seated=[_pack(seated)], opened=[_pack(_unpack(row.opened, "<i8") + counted * opened)], totals=[_pack(totals)],
+        own=[_pack(own)], summed=[_pack(_unpack(row.summed, "<i8") + counted * own)], tables=[int(opened.sum())])
+
+
+def _shared(state: pd.DataFrame, sums: pd.DataFrame, shards: int) -> pd.DataFrame:
+    """What a shard needs for its answers; ``summed`` becomes the sum over all shards."""
+    tables = _joined(_unpack_sorted(state["names"].iloc[0], "<u8"), sums, shards).astype("<i8")
+    return state.assign(summed=[_pack(tables)])[["shard", "pairs", "customers", "opened", "totals", "summed"]]
+
+
+def _answers(_, asked: pd.DataFrame, state: pd.DataFrame, all_tables: float, types: int, samples: int) -> pd.DataFrame:
     """For each pair that a block asked for: the model's log10 probability and the word's training count."""
     if not len(asked):
         return pd.DataFrame({"block": [], "shard": [], "chances": [], "known": []})
     asked = asked.sort_values("block")
-    _, _, pairs = _gather(asked)
-    keys, customers = _unpack(state["pairs"].iloc[0], "<i8"), _unpack(state["customers"].iloc[0], "<i8")
-    chance, parent = _unpack(state["chance"].iloc[0], "<f8") / samples, _unpack(state["parent"].iloc[0], "<f8") / samples
-    of_word, index = np.unique(keys // CONTEXTS, return_inverse=True)
-    count = np.bincount(index, customers) if len(keys) else np.zeros(0)
-    back_off = (STRENGTH + DISCOUNT * tables) / (STRENGTH + totals)
+    names, pairs, ends = _gather(asked)
+    keys = _unpack_sorted(state["pairs"].iloc[0], "<i8")
+    customers, opened, totals, tables = (_unpack(state[c].iloc[0], "<i8") for c in ("customers", "opened", "totals", "summed"))
+    chance = (customers - DISCOUNT * opened / samples) / (STRENGTH + totals[keys % len(names)])
+    back_off = (STRENGTH + DISCOUNT * tables / samples) / (STRENGTH + totals)
+    of_word, index = np.unique(keys // len(names), return_inverse=True)
+    count, parent = np.bincount(index, customers), np.bincount(index, opened) / samples
     chances, known = [], []
-    for p in pairs:
-        word, found = _at(of_word, p // CONTEXTS)
-        prior = (_pick(parent, word, found) + 0.5) / (tables.sum() + 0.5 * (types + 1))
-        chances.append(_pack(np.log10(_pick(chance, *_at(keys, p)) + back_off[p % CONTEXTS] * prior).astype("<f4")))
+    for p in np.split(pairs, ends[:-1]):
+        word, found = _at(of_word, p // len(names))
+        prior = (_pick(parent, word, found) + 0.5) / (all_tables + 0.5 * (types + 1))
+        chances.append(_pack(np.log10(_pick(chance, *_at(keys, p)) + back_off[p % len(names)] * prior).astype("<f4")))
         known.append(_pack(_pick(count, word, found).astype("<u4")))
     return pd.DataFrame({"block": asked["block"].values, "shard": asked["shard"].values, "chances": chances, "known": known})
 
@@ -260,15 +309,6 @@ def _scored(texts: pd.DataFrame, answers: pd.DataFrame, learnt: int, types: int)
     return pd.concat(out)
 
 
-def _per_context(state: DataFrame) -> np.ndarray:
-    """Sums of the shards' totals, one for each of the 257 contexts."""
-    found = state.select(F.posexplode("totals").alias("context", "n")).groupBy("context").agg(F.sum("n").alias("n")).collect()
-    sums = np.zeros(CONTEXTS)
-    for row in found:
-        sums[row.context] = row.n
-    return sums
-
-
 def score_texts(documents: DataFrame, shards: int | None = None) -> DataFrame:
     """Learn from four fifths of the texts and score all of them.
 
@@ -288,21 +328,22 @@ def score_texts(documents: DataFrame, shards: int | None = None) -> DataFrame:
     blocks = stored(texts.mapInPandas(lambda b: _blocks(b, shards), _PACKED), "language-model")
     asked = blocks.where("shard >= 0").drop("texts")
     state = asked.groupBy("shard").applyInPandas(_opened, _STATE).persist(StorageLevel.DISK_ONLY)
-    totals, types = _per_context(state), state.agg(F.sum("types")).first()[0] or 0
-    tables = totals ** DISCOUNT
-    summed = np.zeros(CONTEXTS)
-    for sweep in range(SWEEPS):
-        def swept(batches, sweep=sweep, tables=tables):
-            return _swept(batches, sweep, totals, tables, types)
+    learnt, tables, types = (n or 0 for n in state.agg(F.sum("learnt"), F.sum("tables"), F.sum("types")).first())
+    summed, samples = 0, SWEEPS - 1
 
-        following = state.mapInPandas(swept, _STATE).persist(StorageLevel.DISK_ONLY)
-        tables = _per_context(following)
+    def swept(sweep: int, tables: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
+        return lambda state, sums: _swept(state, sums, sweep, shards, tables, types)
+
+    for sweep in range(SWEEPS):
+        following = state.groupBy("shard").cogroup(_per_context(state, "own", shards).groupBy("shard")).applyInPandas(swept(sweep, tables), _STATE).persist(StorageLevel.DISK_ONLY)
+        tables = following.agg(F.sum("tables")).first()[0] or 0
         state.unpersist()
         state = following
         summed += tables if sweep else 0
-    mean, learnt, samples = summed / (SWEEPS - 1), int(totals.sum()), SWEEPS - 1
+    state = state.groupBy("shard").cogroup(_per_context(state, "summed", shards).groupBy("shard")).applyInPandas(
+        lambda s, t: _shared(s, t, shards), "shard int, pairs binary, customers binary, opened binary, totals binary, summed binary")
     answers = asked.drop("counts").groupBy("shard").cogroup(state.groupBy("shard")).applyInPandas(
-        lambda k, a, s: _answers(k, a, s, mean, totals, types, samples), "block string, shard int, chances binary, known binary")
+        lambda k, a, s: _answers(k, a, s, summed / samples, types, samples), "block string, shard int, chances binary, known binary")
     return blocks.where("shard < 0").select("block", "texts").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         lambda t, a: _scored(t, a, learnt, types), _SCORES)
 

@@ -141,6 +141,13 @@ def test_language_model_is_normalised_and_beats_word_frequencies(spark, document
     assert language_model.score_texts(documents.limit(0)).count() == 0
 
 
+def test_language_model_learns_from_the_whole_previous_word(spark):
+    # both first words end in the same letter, and only they tell which word follows
+    texts = [(i, "stone river " * 20 if i % 2 else "lake cloud " * 20) for i in range(40)] + [(100, "stone river"), (101, "stone cloud")]
+    found = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), shards=3).collect()}
+    assert found[100] > found[101] + 1
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     item = "which of these seven silver rivers crosses the northern plain before it reaches the amber sea answer the winding teral".split()
     other = [w if i % 6 else "changed" for i, w in enumerate(item)]
