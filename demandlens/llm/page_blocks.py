@@ -8,7 +8,7 @@ from dataclasses import dataclass
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(script|style|template|noscript|textarea|svg|iframe|head)\b(?:[^>]*/>|.*?(?:</\1\s*>|\Z))"
+    r"|<(script|style|template|noscript|textarea|svg|iframe|title)\b(?:[^>]*/>|.*?(?:</\1\s*>|\Z))"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>"
     r"|</?[a-z][^>]*(?:>|\Z)|<[!?/][^>]*(?:>|\Z)", re.IGNORECASE | re.DOTALL)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.IGNORECASE)
@@ -16,7 +16,8 @@ _WORD = re.compile("[a-z]+")
 _SPACE = re.compile(r"[\x20\x09-\x0D]+")
 _INLINE = frozenset(
     "a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+#: Elements without an end, and the head, whose end a page may leave out.
+_VOID = frozenset("area base br col embed head hr img input link meta param source track wbr".split())
 #: Elements that end where the next of the same kind begins.
 _REPEATED = {"p": {"p"}, "li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: A new one of the elements above ends none beyond these.

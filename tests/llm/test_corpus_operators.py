@@ -227,6 +227,8 @@ def test_main_text_of_unseen_pages():
     assert model.main_text(page) == "A & B\nFirst part ends.\nSecond"
     assert model.main_text(None) == model.main_text("") == model.main_text("<p> </p><!-- x") == ""
     assert [b.text for b in blocks("<ul><li>a<li>b</ul></div>c <p id='x")] == ["a", "b", "c"]
+    for end in ("", "</head>"):
+        assert [b.text for b in blocks(f"<html><head><meta charset=utf-8><title>t</title><style>p {{}}</style>{end}<body><p>a</p>")] == ["a"]
 
 
 @needs_tokenizers
