@@ -9,7 +9,9 @@ themes.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from demandlens.functions.dates import (
@@ -60,9 +62,14 @@ def standardize_themes(raw: DataFrame) -> DataFrame:
 # --- sales imputation -----------------------------------------------------
 
 
-def _not_zero(c: str) -> Column:
+def _not_zero(c: str | Column) -> Column:
     # A missing measure is "not zero", so it survives and its units count as donor units.
-    return ~F.col(c).eqNullSafe(0)
+    return ~(F.col(c) if isinstance(c, str) else c).eqNullSafe(0)
+
+
+def has_measures(*measures: str | Column) -> Column:
+    """Whether none of a sale's measures is exactly 0."""
+    return reduce(Column.__and__, map(_not_zero, measures))
 
 
 MEASURES = ("sales_lbs_value", "sales_dollars_value")
@@ -118,18 +125,20 @@ def impute_zero_by_rate(measure: str, units: str = "sales_units_value") -> Colum
     )
 
 
-def clean_sales(raw_sales: DataFrame) -> DataFrame:
+def clean_sales(raw_sales: DataFrame, counts: Observation | None = None) -> DataFrame:
     """Processed sales: both imputations, then rows still 0 in either measure dropped.
 
     Units never change, so the two imputations are independent and share one
     rate aggregate, joined back on ``product_id``.  Rows with a missing
-    measure are kept with the gap.  Repeated rows stay repeated.
+    measure are kept with the gap.  Repeated rows stay repeated.  ``counts``
+    observes ``raw_rows`` and ``clean_rows`` while the result is written.
     """
     sales = standardize_sales(raw_sales)
-    return apply_rates(sales, product_rates(sales))
+    return apply_rates(sales, product_rates(sales), counts=counts)
 
 
-def apply_rates(sales: DataFrame, rates: DataFrame, extra: list[str] | None = None, how: str = "left") -> DataFrame:
+def apply_rates(sales: DataFrame, rates: DataFrame, extra: list[str] | None = None, how: str = "left",
+                counts: Observation | None = None) -> DataFrame:
     """Impute zeros of standardised sales from per-product rates, then drop rows still zero.
 
     ``extra`` columns of ``rates`` (such as a vendor and theme) are carried along.
@@ -143,7 +152,9 @@ def apply_rates(sales: DataFrame, rates: DataFrame, extra: list[str] | None = No
         impute_zero_by_rate("sales_lbs_value"),
         *(extra or []),
     )
-    return imputed.where(_not_zero("sales_dollars_value") & _not_zero("sales_lbs_value"))
+    if counts is not None:
+        imputed = imputed.observe(counts, F.count(F.lit(1)).alias("raw_rows"), F.count_if(has_measures(*MEASURES)).alias("clean_rows"))
+    return imputed.where(has_measures(*MEASURES))
 
 
 def merged_sales(raw_sales: DataFrame, bridge: DataFrame) -> DataFrame:

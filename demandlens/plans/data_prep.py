@@ -8,10 +8,10 @@ so every layer ends up equal to the one an uninterrupted run writes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.operators import prepare
+from demandlens.operators import audit, prepare
 from demandlens.plans.feeds import Feeds
 from demandlens.session import run_dir
 from demandlens.sources import schemas
@@ -32,7 +32,7 @@ def run_data_prep(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     """Write the processed and merged layers under ``out_dir`` and return each stage's row count."""
     raw = Feeds(spark, folder)
     store = LayerStore(spark, out_dir)
-    clean = store.ensure("processed/sales", lambda: prepare.clean_sales(raw.retail_sales))
+    clean = clean_sales_layer(store, raw)
     search = store.ensure("processed/search", lambda: prepare.weekly_search(raw.search_volume))
     social = store.ensure("processed/social", lambda: prepare.weekly_social(raw.social_posts))
     vendors = store.ensure("processed/product_vendor", lambda: prepare.standardize_vendors(raw.product_vendor))
@@ -61,12 +61,41 @@ def run_data_prep(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
     return stage_counts(frames)
 
 
+def clean_sales_layer(store: LayerStore, raw: Feeds) -> DataFrame:
+    """The processed sales layer, with the rows before and after cleaning reported in ``reports/sales``.
+
+    Both figures are observed while the layer is written.  Only a run that was stopped between the two
+    writes leaves the report to be counted afterwards.
+    """
+    rows = {}
+    if not store.is_complete("processed/sales"):
+        counts = Observation("cleaning of sales")
+        store.write("processed/sales", prepare.clean_sales(raw.retail_sales, counts))
+        rows = counts.get
+    clean = store.read("processed/sales", schemas.CLEAN_SALES)
+    if not store.is_complete("reports/sales"):
+        rows = rows or {"raw_rows": raw.retail_sales.count(), "clean_rows": clean.count()}
+        store.write("reports/sales", store.spark.createDataFrame([(rows["raw_rows"], rows["clean_rows"])], "raw_rows bigint, clean_rows bigint"))
+    return clean
+
+
 def _with_names(weekly: DataFrame, lookup: DataFrame) -> DataFrame:
     return weekly.join(lookup, "theme_id").select(
         "date", "theme_id", *[c for c in weekly.columns if c not in ("date", "theme_id")], "theme_name"
     )
 
 
+def audit_feeds(spark: SparkSession, folder: str, out_dir: str) -> DataFrame:
+    """Write each feed's lost rows to ``rejected/<feed>`` and the number of rows by outcome to ``reports/cleaning``."""
+    f, store = Feeds(spark, folder), LayerStore(spark, out_dir)
+    lines = [
+        *audit.write_rejected(store, "sales", audit.sales_outcomes(f.retail_sales, f.product_vendor, f.product_theme, f.theme_list)),
+        *audit.write_rejected(store, "search", audit.search_outcomes(f.search_volume, f.theme_list)),
+        *audit.write_rejected(store, "social", audit.social_outcomes(f.social_posts, f.theme_list)),
+    ]
+    return store.write("reports/cleaning", spark.createDataFrame(lines, audit.REPORT_SCHEMA))
+
+
 def stage_counts(frames: dict[str, DataFrame]) -> DataFrame:
     """Rows per stage and the percent lost against the stage it derives from."""
     counts = None
@@ -90,9 +119,8 @@ def data_prep_run(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def prepare_sales(spark: SparkSession, folder: str) -> DataFrame:
-    """Clean the raw sales feed (dates parsed, zeros imputed, empty rows dropped) and save the layer."""
-    store = LayerStore(spark, run_dir(spark, "prepare-sales"))
-    return store.write("processed/sales", Feeds(spark, folder).clean_sales)
+    """Clean the raw sales feed (dates parsed, zeros imputed, empty rows dropped); save the layer and its row report."""
+    return clean_sales_layer(LayerStore(spark, run_dir(spark, "prepare-sales")), Feeds(spark, folder))
 
 
 def prepare_search(spark: SparkSession, folder: str) -> DataFrame:
@@ -107,6 +135,11 @@ def prepare_social(spark: SparkSession, folder: str) -> DataFrame:
     return store.write("processed/social", Feeds(spark, folder).weekly_social)
 
 
+def cleaning_report(spark: SparkSession, folder: str) -> DataFrame:
+    """What became of every raw sales, search and social row; rows that are lost are saved with the reason."""
+    return audit_feeds(spark, folder, run_dir(spark, "cleaning-report"))
+
+
 def merge_sales_feed(spark: SparkSession, folder: str) -> DataFrame:
     """Attach vendors, themes and theme names to clean sales and save the merged layer."""
     f = Feeds(spark, folder)
