@@ -261,15 +261,19 @@ def parse_social(raw_social: DataFrame) -> DataFrame:
     )
 
 
-def weekly_social(raw_social: DataFrame) -> DataFrame:
-    """Posts per Saturday-ending week and theme after dropping incomplete and repeated rows.
+def distinct_social(raw_social: DataFrame) -> DataFrame:
+    """Parsed social rows without incomplete and repeated ones.
 
     Repeats compare the parsed timestamp, so ``2019-03-04`` and
     ``03/04/2019`` are one row, while a row with a time of day differs from
-    one without.  Unknown theme ids stay.
+    one without.
     """
-    rows = parse_social(raw_social).dropna(how="any").dropDuplicates(["ts", "theme_id", "total_post"])
-    return rows.groupBy(week_ending(F.to_date("ts")).alias("date"), "theme_id").agg(
+    return parse_social(raw_social).dropna(how="any").dropDuplicates(["ts", "theme_id", "total_post"])
+
+
+def weekly_social(raw_social: DataFrame) -> DataFrame:
+    """Posts per Saturday-ending week and theme over complete, distinct rows.  Unknown theme ids stay."""
+    return distinct_social(raw_social).groupBy(week_ending(F.to_date("ts")).alias("date"), "theme_id").agg(
         F.sum("total_post").alias("total_post")
     )
 

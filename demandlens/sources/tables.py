@@ -76,6 +76,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def child_folders(spark: SparkSession, path: str) -> list[str]:
+    """Names of the folders directly under a path; none if it doesn't exist."""
+    fs, hpath = _fs(spark, path)
+    return [s.getPath().getName() for s in fs.listStatus(hpath) if s.isDirectory()] if fs.exists(hpath) else []
+
+
 class LayerStore:
     """Committed layers under one root folder.
 
