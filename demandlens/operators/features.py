@@ -8,6 +8,7 @@ partitioning or order and can be reproduced in any SQL engine.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import SQLTransformer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -94,6 +95,20 @@ def indicator_name(level: str) -> str:
     return f"theme={level}"
 
 
+def _indicators(levels: list[str]) -> dict[str, str]:
+    """Numbered column of each theme indicator; the first level has none."""
+    return {f"theme_{i}": level for i, level in enumerate(levels[1:], 1)}
+
+
+def encoder(levels: list[str]) -> SQLTransformer:
+    """The encoding as a stage that is saved with a model: date parts and theme indicators beside a table's own columns."""
+    parts = [f"CAST({part}(date) AS DOUBLE) AS {part}" for part in DATE_FEATURES]
+    for column, level in _indicators(levels).items():
+        literal = level.replace("\\", "\\\\").replace("'", "\\'")
+        parts.append(f"IF(theme_name <=> '{literal}', 1D, 0D) AS {column}")
+    return SQLTransformer(statement=f"SELECT *, {', '.join(parts)} FROM __THIS__")
+
+
 def encode(split_table: DataFrame, levels: list[str], exclude=()) -> tuple[DataFrame, dict[str, str]]:
     """Wide feature columns: numeric inputs, date parts and theme indicators.
 
@@ -103,22 +118,13 @@ def encode(split_table: DataFrame, levels: list[str], exclude=()) -> tuple[DataF
     may hold characters that a column name may not.  ``exclude`` leaves out
     features by name, such as sales of the same week that give the target away.
     """
-    dummies = {f"theme_{i}": level for i, level in enumerate(levels[1:], 1)}
-    cols = {
-        "year": F.year("date").cast("double"),
-        "month": F.month("date").cast("double"),
-        "quarter": F.quarter("date").cast("double"),
-    }
-    for column, level in dummies.items():
-        cols[column] = F.when(F.col("theme_name") == level, 1.0).otherwise(0.0)
-    names = {c: c for c in BASE_FEATURES + DATE_FEATURES} | {c: indicator_name(level) for c, level in dummies.items()}
-    out = split_table.withColumns(cols).withColumns({c: F.col(c).cast("double") for c in BASE_FEATURES})
-    return out, {c: name for c, name in names.items() if name not in exclude}
+    names = {c: c for c in BASE_FEATURES + DATE_FEATURES} | {c: indicator_name(level) for c, level in _indicators(levels).items()}
+    return encoder(levels).transform(split_table), {c: name for c, name in names.items() if name not in exclude}
 
 
 def feature_long(encoded: DataFrame, names: dict[str, str]) -> DataFrame:
     """One row per (date, theme_name, feature) with the value as a double."""
-    entries = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(c).alias("value")) for c, name in names.items()])
+    entries = F.array(*[F.struct(F.lit(name).alias("feature"), F.col(c).cast("double").alias("value")) for c, name in names.items()])
     return encoded.select(*KEYS, F.inline(entries))
 
 

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
-from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.feature import SQLTransformer, VectorAssembler
 from pyspark.ml.regression import (
     DecisionTreeRegressor,
     GBTRegressor,
@@ -175,6 +175,21 @@ def predict(model: PipelineModel, df: DataFrame, names: list[str]) -> DataFrame:
     return scored.unionByName(missing)
 
 
+def with_encoding(encoder: SQLTransformer, model: PipelineModel) -> PipelineModel:
+    """The model as it is saved: its encoding first, so that it scores tables by itself."""
+    return PipelineModel(stages=[encoder, *model.stages])
+
+
+def score(model: PipelineModel, table: DataFrame) -> DataFrame:
+    """Predictions of a model with its encoding for every row of an unencoded table.
+
+    A row whose inputs are not all present gets a null prediction; a theme that the model does not
+    know has no indicator set.
+    """
+    encoder, *rest = model.stages
+    return predict(PipelineModel(stages=rest), encoder.transform(table), rest[0].getInputCols())
+
+
 def regression_metrics(pred: DataFrame, target: str = TARGET, label: str | None = None) -> DataFrame:
     """RMSE, MAE, MAPE (percent, over nonzero targets) and R squared in one aggregate."""
     y = F.col(target).cast("double")

@@ -8,7 +8,8 @@ many model fits reuse it instead of recomputing the feeds.
 
 from __future__ import annotations
 
-from functools import cached_property
+import datetime
+from functools import cached_property, reduce
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
@@ -21,16 +22,21 @@ from demandlens.session import run_dir
 from demandlens.sources.tables import LayerStore
 
 TREE_KINDS = ("tree", "forest", "boosted")
+KINDS = ("ols", *TREE_KINDS)
+#: Weeks from this day on are new to the models of ``score_new_weeks``.
+NEW_WEEKS = datetime.date(2022, 1, 1)
 
 
 class Modelling:
     """One modelling run over a delivery, writing its layers under ``out_dir``.
 
     ``exclude`` leaves features out of least squares and of the search for tree parameters.
+    With ``until``, the models learn from all rows before that day and see none from it on.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None, exclude=()):
+    def __init__(self, spark: SparkSession, folder: str, out_dir: str | None = None, exclude=(), until: datetime.date | None = None):
         self.spark = spark
+        self.until = until
         self.exclude = exclude
         self.feeds = Feeds(spark, folder)
         self.out_dir = out_dir or run_dir(spark, "modelling")
@@ -50,7 +56,10 @@ class Modelling:
     def split_table(self) -> DataFrame:
         """The modelling table with unit prices and the train/test label, saved as features and targets."""
         def build():
-            return fe.split_rows(fe.add_unit_prices(self.table))
+            rows = fe.add_unit_prices(self.table)
+            if self.until is None:
+                return fe.split_rows(rows)
+            return rows.where(F.col("date") < F.lit(self.until)).withColumn("split", F.lit("train"))
 
         split = self.store.ensure("split", build)
         feature_cols = [c for c in split.columns if c not in (fe.TARGET, "split")]
@@ -77,13 +86,16 @@ class Modelling:
         encoded, _ = self.encoded
         return encoded.where(F.col("split") == "train"), encoded.where(F.col("split") == "test")
 
+    def _save(self, kind: str, model: PipelineModel) -> None:
+        models.with_encoding(fe.encoder(self.levels), model).write().overwrite().save(self.model_path(kind))
+
     def fit_ols(self) -> tuple[DataFrame, DataFrame]:
         """Coefficient report and the ols train/test error rows."""
         _, names = self.encoded
         train, test = self._parts()
         model, rows = models.fit_ols(train, list(names))
         rows = [(names.get(term, term), *figures) for term, *figures in rows]
-        model.write().overwrite().save(self.model_path("ols"))
+        self._save("ols", model)
         coef = self.store.ensure("ols_coefficients", lambda: models.ols_report_frame(self.spark, rows))
         used = model.stages[0].getInputCols()
         errors = self.store.ensure("ols_report", lambda: models.report(model, train, test, used))
@@ -95,7 +107,7 @@ class Modelling:
         train, test = self._parts()
         model, params, search = models.tune(kind, train, list(names))
         self.store.ensure(f"{kind}_search", lambda: self.spark.createDataFrame(search, "params string, r2 double"))
-        model.write().overwrite().save(self.model_path(kind))
+        self._save(kind, model)
         rows = models.report(model, train, test, fe.KEY_FEATURES).withColumn("best_params", F.lit(params))
         return self.store.ensure(f"{kind}_report", lambda: rows)
 
@@ -112,13 +124,30 @@ class Modelling:
         """Predictions of the saved ``kind`` model for every row of a table, by default the split table.
 
         ``table`` has the columns of the modelling table with unit prices; its target may be
-        missing, and themes unseen in training count as none of the known ones.
+        missing, and themes unseen in training count as none of the known ones.  Nothing but the
+        model's own folder is read besides the table.
         """
-        model = PipelineModel.load(self.model_path(kind))
-        rows, _ = fe.encode(self.split_table if table is None else table, self.levels)
-        pred = models.predict(model, rows, model.stages[0].getInputCols())
+        pred = models.score(PipelineModel.load(self.model_path(kind)), self.split_table if table is None else table)
         return pred.select(*fe.KEYS, *[c for c in ("split", fe.TARGET) if c in pred.columns], "prediction")
 
+    def score_new(self) -> DataFrame:
+        """Fit and save every model on the rows before ``until``, then load each and predict the rows from then on (saved)."""
+        self.fit_ols()
+        for kind in TREE_KINDS:
+            self.tune(kind)
+        new = fe.add_unit_prices(self.table).where(F.col("date") >= F.lit(self.until))
+        parts = [self.score(kind, new).select(F.lit(kind).alias("model"), *fe.KEYS, fe.TARGET, "prediction") for kind in KINDS]
+        return self.store.ensure("predictions", lambda: reduce(DataFrame.unionByName, parts))
+
+    def tuning_scores(self) -> DataFrame:
+        """Every candidate of the three searches with its cross-validated R squared, and whether it was chosen (saved)."""
+        parts = []
+        for kind in TREE_KINDS:
+            best = self.tune(kind).first().best_params
+            parts.append(self.store.read(f"{kind}_search").select(
+                F.lit(kind).alias("model"), "params", F.col("r2").alias("cv_r2"), (F.col("params") == best).alias("chosen")))
+        return self.store.ensure("tuning_scores", lambda: reduce(DataFrame.unionByName, parts))
+
 
 # --- named queries -------------------------------------------------------------
 
@@ -171,6 +200,16 @@ def score_saved_model(spark: SparkSession, folder: str) -> DataFrame:
     return job.score("forest")
 
 
+def score_new_weeks(spark: SparkSession, folder: str) -> DataFrame:
+    """Models fitted on the weeks before 2022 and saved, then loaded to predict client pounds from 2022 on."""
+    return Modelling(spark, folder, until=NEW_WEEKS).score_new()
+
+
+def tuning_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Scores of all candidates tried for the tree, forest and boosted models."""
+    return Modelling(spark, folder).tuning_scores()
+
+
 def key_drivers(spark: SparkSession, folder: str) -> DataFrame:
     """Correlation of each numeric modelling column with client pounds."""
     return fe.key_drivers(_split(spark, folder))

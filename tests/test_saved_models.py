@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from demandlens.operators import features as fe
 from demandlens.operators import models
-from demandlens.plans.modelling import Modelling
+from demandlens.plans.modelling import KINDS, NEW_WEEKS, Modelling
 
 
 @pytest.fixture
@@ -54,6 +54,46 @@ def test_saved_models_score_new_tables(spark, small_forest):
         assert unseen.count() == new.count() and unseen.where("prediction IS NOT NULL").count() > 0
 
 
+def test_new_weeks_are_scored_from_the_saved_models_alone(spark, small_forest, monkeypatch):
+    monkeypatch.setattr(models, "boosted_grid", lambda est: ParamGridBuilder().addGrid(est.maxIter, [2, 3]).build())
+    job = Modelling(spark, sf("sf0.01"), until=NEW_WEEKS)
+    found = job.score_new().cache()
+    new = fe.add_unit_prices(job.table).where(F.col("date") >= F.lit(NEW_WEEKS))
+    assert found.groupBy("model").count().collect() and {r["count"] for r in found.groupBy("model").count().collect()} == {new.count()}
+    assert job.split_table.where(F.col("date") >= F.lit(NEW_WEEKS)).count() == 0
+    # least squares by hand from the coefficient report, for themes seen or not
+    terms = {r.term: r.coefficient for r in job.store.read("ols_coefficients").collect()}
+    for row in new.join(found.where("model = 'ols'").select(*fe.KEYS, "prediction"), fe.KEYS).collect():
+        values = {**row.asDict(), "year": row.date.year, "month": row.date.month, "quarter": (row.date.month + 2) // 3, fe.indicator_name(row.theme_name): 1, "intercept": 1}
+        used = [c for c in terms if not c.startswith("theme=") or c in values]
+        if any(values[c] is None for c in used):
+            assert row.prediction is None
+        else:
+            assert row.prediction == pytest.approx(sum(terms[c] * float(values[c]) for c in used), rel=1e-6, abs=1e-4)
+    # the actual values and the other rows have no influence
+    some = new.orderBy(F.desc("theme_name"), "date").limit(5).withColumn(fe.TARGET, F.lit(-1.0))
+    for kind in KINDS:
+        alone = {(r.date, r.theme_name): r.prediction for r in job.score(kind, some).collect()}
+        assert alone.items() <= {(r.date, r.theme_name): r.prediction for r in found.where(F.col("model") == kind).collect()}.items()
+
+
+def test_tuning_scores_name_the_chosen(spark, small_forest, monkeypatch):
+    monkeypatch.setattr(models, "boosted_grid", lambda est: ParamGridBuilder().addGrid(est.maxIter, [2, 3]).build())
+    job = Modelling(spark, sf("sf0.01"))
+    rows = job.tuning_scores().collect()
+    assert {(r.model, r.params) for r in rows if r.chosen} == {(k, job.store.read(f"{k}_report").first().best_params) for k in KINDS[1:]}
+    assert len(rows) == 8 + 2 + 2 and all(r.cv_r2 <= 1 for r in rows)
+    assert all(r.cv_r2 == max(o.cv_r2 for o in rows if o.model == r.model) for r in rows if r.chosen)
+
+
+def test_theme_names_with_quotes_are_encoded(spark):
+    names = ["a", "it's", 'b\\"c', "{x} -- ?"]  # made up for the test
+    table = spark.createDataFrame([(n,) for n in [*names, "unseen", None]], "theme_name string").withColumn("date", F.to_date(F.lit("2020-05-02")))
+    rows = fe.encoder(names).transform(table).collect()
+    assert [[r[f"theme_{i}"] for i in (1, 2, 3)] for r in rows] == [[0, 0, 0], [1, 0, 0], [0, 1, 0], [0, 0, 1], [0, 0, 0], [0, 0, 0]]
+    assert (rows[0].year, rows[0].month, rows[0].quarter) == (2020, 5, 2)
+
+
 def test_singular_design_has_no_standard_errors(spark):
     rows = [(float(i), 2.0 * i, 3.0 * i + 1) for i in range(20)]
     df = spark.createDataFrame(rows, "a double, b double, client_lbs_value double")
