@@ -9,8 +9,9 @@ lie in the same or a neighbouring bucket and no qualifying pair is lost.
 First-fit grouping (each name joins the earliest group holding a similar
 name; groups never merge) equals, on the graph of edges from each name to
 every similar later name, labelling each name with the smallest position
-that reaches it.  That label is computed by iterated min-propagation, one
-join and aggregate per round, checkpointing the labels each round.
+that reaches it.  Every round takes the smallest label among the similar earlier
+names and then the label of one's label, so the distance that labels travel
+doubles: a chain of a thousand names needs about ten rounds.
 """
 
 from __future__ import annotations
@@ -107,9 +108,8 @@ def similar_pairs(names: DataFrame, id_col: str = "theme_id", name_col: str = "t
 def group_similar(names: DataFrame, pairs: DataFrame, id_col: str = "theme_id", name_col: str = "theme_name") -> DataFrame:
     """First-fit groups in id order: ``group_id`` is the id of the group's first member.
 
-    Each round lowers every name's label to the smallest label among the
-    earlier names similar to it; a fixed point is reached after as many
-    rounds as the longest chain of similar names.
+    A name's label is always one that reaches it, and so is the label's own label.  Labels only
+    fall, and the rounds end when none does.
     """
     shared_dir(names.sparkSession)
     edges = pairs.select("id_a", "id_b").distinct().checkpoint()
@@ -117,11 +117,12 @@ def group_similar(names: DataFrame, pairs: DataFrame, id_col: str = "theme_id",
     while True:
         offered = edges.join(labels.select(F.col("id").alias("id_a"), F.col("label").alias("_offer")), "id_a") \
             .groupBy("id_b").agg(F.min("_offer").alias("_offer"))
-        updated = labels.join(offered, labels.id == offered.id_b, "left").select(
-            "id", F.least("label", F.coalesce("_offer", "label")).alias("label"), (F.col("_offer") < F.col("label")).alias("_lower")
-        ).checkpoint()
-        labels = updated.select("id", "label")
-        if updated.where(F.col("_lower")).isEmpty():
+        stepped = labels.join(offered, labels.id == offered.id_b, "left").select(
+            "id", F.col("label").alias("_before"), F.least("label", F.coalesce("_offer", "label")).alias("label")).checkpoint()
+        jumped = stepped.join(stepped.select(F.col("id").alias("label"), F.col("label").alias("_further")), "label").select(
+            "id", "_before", F.col("_further").alias("label")).checkpoint()
+        labels = jumped.select("id", "label")
+        if jumped.where(F.col("label") < F.col("_before")).isEmpty():
             break
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     return (

@@ -337,10 +337,10 @@ def keep_keys(df: DataFrame, keys: DataFrame, on="theme_name", bounded: bool = F
     return df.join(F.broadcast(keys) if bounded else keys, on, "left_semi")
 
 
-def themes_with_products(raw_themes: DataFrame, raw_product_themes: DataFrame, names) -> DataFrame:
-    """Which of the listed theme names are attached to any product."""
-    themes = standardize_themes(raw_themes).where(F.col("theme_name").isin(list(names)))
-    return themes.join(standardize_product_themes(raw_product_themes), "theme_id", "left_semi")
+def themes_with_products(themes: DataFrame, raw_product_themes: DataFrame) -> DataFrame:
+    """The given themes (by ``theme_id``) that any product carries, each with its number of distinct ``products``."""
+    carried = standardize_product_themes(raw_product_themes).groupBy("theme_id").agg(F.count_distinct("product_id").alias("products"))
+    return themes.join(carried, "theme_id")
 
 
 # --- equivalent SQL (DuckDB) ----------------------------------------------------

@@ -218,7 +218,7 @@ def quantiles(df: DataFrame, cols: list[str], probs=PROBS, approx: bool = False,
     """Quantiles of each column's non-null values, one row per (column, prob).
 
     Exact form: linear interpolation between order statistics found by
-    distributed selection (a few column scans with bounded histograms, see
+    distributed selection (about three column scans guided by sketches, see
     ``quantiles.order_statistics``).  Approximate form: Greenwald-Khanna
     sketches merged across tasks (``percentile_approx``), rank error at most
     ``1 / accuracy`` of the count, in one scan.
@@ -253,8 +253,13 @@ def iqr_outliers(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
     return df.where((F.col(col) < F.lit(lo)) | (F.col(col) > F.lit(hi)))
 
 
-def box_stats(df: DataFrame, col: str, k: float = 1.5) -> DataFrame:
-    """Count, quartiles, IQR, whiskers (extreme values inside the fences) and outlier count."""
+def box_stats(df: DataFrame, col: str, k: float = 1.5, above: float | None = None) -> DataFrame:
+    """Count, quartiles, IQR, whiskers (extreme values inside the fences) and outlier count.
+
+    With ``above``, only rows whose value is strictly greater count; without any, all figures but the counts are null.
+    """
+    if above is not None:
+        df = df.where(F.col(col) > above)
     x = F.col(col).cast("double")
     q = exact_quantiles(df, [col], (0.25, 0.5, 0.75))
     q1, med, q3 = (F.lit(q[(col, p)]).cast("double") for p in (0.25, 0.5, 0.75))
@@ -394,9 +399,11 @@ SELECT count(v) AS n, any_value(q1) AS q1, any_value(med) AS median, any_value(q
        any_value(q3 - q1) AS iqr,
        min(CASE WHEN v >= q1 - 1.5 * (q3 - q1) THEN v END) AS lower_whisker,
        max(CASE WHEN v <= q3 + 1.5 * (q3 - q1) THEN v END) AS upper_whisker,
-       count_if(v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1)) AS outliers
+       count(CASE WHEN v < q1 - 1.5 * (q3 - q1) OR v > q3 + 1.5 * (q3 - q1) THEN 1 END) AS outliers
 FROM (SELECT sales_dollars_value AS v FROM retail_sales), q"""
 
+LARGE_SALES_BOX_STATS_SQL = BOX_STATS_SQL.replace("retail_sales", "(FROM retail_sales WHERE sales_dollars_value > 1000000)")
+
 PLATFORM_COUNTS_SQL = """
 SELECT platform, count(*) AS rows, 100.0 * count(*) / sum(count(*)) OVER () AS pct
 FROM search_volume GROUP BY platform"""

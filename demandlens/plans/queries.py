@@ -269,6 +269,11 @@ def box_stats(spark: SparkSession, folder: str) -> DataFrame:
     return profile.box_stats(Feeds(spark, folder).retail_sales, "sales_dollars_value")
 
 
+def large_sales_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Box-plot figures of the dollar sales over a million, which the plot of all sales squeezes out of sight."""
+    return profile.box_stats(Feeds(spark, folder).retail_sales, "sales_dollars_value", above=1_000_000)
+
+
 def time_granularity(spark: SparkSession, folder: str) -> DataFrame:
     """Sampling interval of each dated raw feed from the gaps between its distinct dates."""
     return profile.time_granularity(profile.raw_dates(Feeds(spark, folder).raw_tables()))
@@ -329,3 +334,9 @@ def group_similar_themes(spark: SparkSession, folder: str) -> DataFrame:
     """First-fit groups of similar theme names in id order."""
     themes = _themes(Feeds(spark, folder))
     return fuzzy.group_similar(themes, fuzzy.similar_pairs(themes))
+
+
+def similar_themes_with_products(spark: SparkSession, folder: str) -> DataFrame:
+    """The themes of each group of similar names that carry products, to decide which to treat as one."""
+    groups = group_similar_themes(spark, folder).where("group_size > 1")
+    return prepare.themes_with_products(groups, Feeds(spark, folder).product_theme).select("group_id", "theme_id", "theme_name", "products")

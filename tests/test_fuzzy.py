@@ -1,6 +1,9 @@
+import random
+
 import duckdb
 import pytest
 from conftest import sf
+from pyspark.sql.classic.dataframe import DataFrame
 
 from demandlens.operators import fuzzy
 from demandlens.plans import queries as q
@@ -112,7 +115,33 @@ def test_groups_are_not_components(spark):
     assert got == {"aaaa": 1, "aaaabbbb": 1, "bbbb": 2}
 
 
-def test_a_long_chain_of_similar_names_is_one_group(spark):
-    names = spark.createDataFrame([(i, f"n{i}") for i in range(1, 13)], "theme_id long, theme_name string")
-    pairs = spark.createDataFrame([(i, i + 1) for i in range(1, 12)], "id_a long, id_b long")
-    assert {r.group_id for r in fuzzy.group_similar(names, pairs).collect()} == {1}
+def test_a_long_chain_of_similar_names_takes_few_rounds(spark, monkeypatch):
+    kept = []
+    checkpoint = DataFrame.checkpoint
+    monkeypatch.setattr(DataFrame, "checkpoint", lambda df, eager=True: kept.append(df) or checkpoint(df, eager))
+    names = spark.createDataFrame([(i, f"n{i}") for i in range(1, 301)], "theme_id long, theme_name string")
+    pairs = spark.createDataFrame([(i, i + 1) for i in range(1, 300)], "id_a long, id_b long")
+    assert {(r.group_id, r.group_size) for r in fuzzy.group_similar(names, pairs).collect()} == {(1, 300)}
+    assert len(kept) <= 2 + 2 * 10
+
+
+def test_groups_of_random_links_equal_first_fit(spark):
+    rng = random.Random(4)
+    n = 120
+    links = {tuple(sorted(rng.sample(range(1, n + 1), 2))) for _ in range(110)}
+    want, formed = {}, []
+    for b in range(1, n + 1):
+        want[b] = next((g for g in formed if any(want[a] == g and (a, b) in links for a in want)), b)
+        formed += [b] if want[b] == b else []
+    names = spark.createDataFrame([(i, f"n{i}") for i in range(1, n + 1)], "theme_id long, theme_name string")
+    found = fuzzy.group_similar(names, spark.createDataFrame(sorted(links), "id_a long, id_b long")).collect()
+    assert {r.theme_id: r.group_id for r in found} == want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_similar_themes_with_products(spark, scale):
+    folder = sf(scale)
+    groups = first_fit(duckdb.sql(f"SELECT CLAIM_ID, Claim_Name FROM '{folder}/theme_list.parquet' ORDER BY CLAIM_ID").fetchall())
+    products = duckdb.sql(f"SELECT CLAIM_ID, count(DISTINCT PRODUCT_ID) FROM '{folder}/product_theme.parquet' GROUP BY 1").fetchall()
+    want = {(groups[t][0], t, n) for t, n in products if t in groups and groups[t][1] > 1}
+    assert {(r.group_id, r.theme_id, r.products) for r in q.similar_themes_with_products(spark, folder).collect()} == want and want

@@ -1,5 +1,7 @@
 import math
 
+import numpy as np
+import pandas as pd
 import pytest
 from conftest import sf
 from oracle import assert_same, duck_rows
@@ -96,3 +98,43 @@ def test_distributed_selection_matches_sql(spark, scale):
     assert len(want) == len(got)
     for c, p, v in want:
         assert got[(c, p)] == pytest.approx(v, rel=1e-12, abs=1e-9), (c, p)
+
+
+@pytest.mark.parametrize("sketch", [8, 16384])
+def test_selection_of_skewed_and_repeated_values(spark, monkeypatch, sketch):
+    """Few rows may be fetched, so ranges are narrowed often; with tiny sketches many of them miss."""
+    from demandlens.operators import quantiles as qs
+    monkeypatch.setattr(qs, "FETCHED", 40)
+    monkeypatch.setattr(qs, "SKETCH", sketch)
+    rng = np.random.default_rng(3)
+    n = 20_000
+    columns = {"skewed": rng.exponential(1, n) ** 40, "repeated": rng.choice([1.0, 2.0, 2.0, 3.0], n), "cents": np.round(rng.lognormal(0, 6, n), 2)}
+    df = spark.createDataFrame(pd.DataFrame(columns)).repartition(5).cache()
+    probs = (0.0, 0.0001, 0.25, 0.5, 0.5001, 0.9, 0.999, 1.0)
+    found = qs.exact_quantiles(df, list(columns), probs)
+    for name, values in columns.items():
+        assert [found[name, p] for p in probs] == pytest.approx(np.quantile(values, probs), rel=1e-9), name
+
+
+def test_three_scans_settle_skewed_sales(spark, monkeypatch):
+    from demandlens.operators import quantiles as qs
+    scans = []
+    for name in ("_column_stats", "_narrow", "_fetch"):
+        monkeypatch.setattr(qs, name, lambda *a, run=getattr(qs, name): scans.append(1) or run(*a))
+    df = spark.read.parquet(f"{sf('sf0.1')}/retail_sales.parquet")
+    assert None not in qs.exact_quantiles(df, ["sales_dollars_value"], pr.PROBS).values()
+    assert len(scans) <= 3
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_large_sales_match_sql(spark, scale):
+    assert_same(q.large_sales_box_stats(spark, sf(scale)), sf(scale), pr.LARGE_SALES_BOX_STATS_SQL)
+    sales = spark.read.parquet(f"{sf(scale)}/retail_sales.parquet")
+    sql = pr.LARGE_SALES_BOX_STATS_SQL.replace("1000000", "2000")  # the tables may hold no sale over a million
+    assert pr.box_stats(sales, "sales_dollars_value", above=2000).first().n > 10
+    assert_same(pr.box_stats(sales, "sales_dollars_value", above=2000), sf(scale), sql)
+
+
+def test_no_large_values(spark):
+    (row,) = pr.box_stats(spark.createDataFrame([(5.0,), (None,)], "x double"), "x", above=5).collect()
+    assert (row.n, row.outliers) == (0, 0) and {row.q1, row.median, row.q3, row.iqr, row.lower_whisker, row.upper_whisker} == {None}
