@@ -5,6 +5,9 @@ scores are bounded by the length ratio (a matching-characters score of
 ``s`` needs ``min / max >= s / (200 - s)``; an edit-distance score of ``s``
 needs ``min / max >= s / 100``), so two names that can reach the threshold
 lie in the same or a neighbouring bucket and no qualifying pair is lost.
+Matching characters are also shared characters in a common order, so a pair whose
+shared characters are too few, or whose edit distance is too large, cannot reach the score and
+drops out before the scorer runs.
 
 First-fit grouping (each name joins the earliest group holding a similar
 name; groups never merge) equals, on the graph of edges from each name to
@@ -76,31 +79,48 @@ def _ratio_scorer():
     return F.pandas_udf(score, T.IntegerType())
 
 
-def similar_pairs(names: DataFrame, id_col: str = "theme_id", name_col: str = "theme_name",
-                  threshold: float = 60, metric: str = "ratio") -> DataFrame:
-    """Pairs (earlier ``a``, later ``b`` by id) whose similarity is at least ``threshold``.
+def _counted_characters(name: Column) -> Column:
+    """The characters of a name, each numbered by its occurrence: two names share as many of these as they share characters."""
+    characters = F.filter(F.split(name, ""), lambda c: c != "")
+    return F.transform(characters, lambda c, i: F.concat(c, F.size(F.filter(F.slice(characters, 1, i), lambda d: d == c)).cast("string")))
 
-    ``metric='ratio'`` is the matching-characters score (an integer);
-    ``metric='levenshtein'`` is ``100 * (1 - distance / max length)``,
-    computed natively.  Lengths count code points.
-    """
+
+def candidate_pairs(names: DataFrame, id_col: str = "theme_id", name_col: str = "theme_name",
+                    threshold: float = 60, metric: str = "ratio") -> DataFrame:
+    """Pairs (earlier ``a``, later ``b`` by id) that may reach the threshold, found without scoring any."""
     r = min_length_ratio(metric, threshold)
     base = names.select(F.col(id_col).alias("id"), F.col(name_col).alias("name"),
-                        F.char_length(name_col).alias("len"))
+                        F.char_length(name_col).alias("len"), _counted_characters(F.col(name_col)).alias("chars"))
     base = base.withColumn("bucket", _bucket(F.col("len"), r))
-    left = base.select(F.col("id").alias("id_a"), F.col("name").alias("name_a"), F.col("len").alias("len_a"),
-                       F.col("bucket").alias("_k"))
-    right = base.select(F.col("id").alias("id_b"), F.col("name").alias("name_b"), F.col("len").alias("len_b"),
+    left = base.select(*[F.col(c).alias(f"{c}_a") for c in ("id", "name", "len", "chars")], F.col("bucket").alias("_k"))
+    right = base.select(*[F.col(c).alias(f"{c}_b") for c in ("id", "name", "len", "chars")],
                         F.explode(F.array(F.col("bucket") - 1, F.col("bucket"), F.col("bucket") + 1)).alias("_k"))
     lo, hi = F.least("len_a", "len_b"), F.greatest("len_a", "len_b")
     cand = left.join(right, "_k").where(
         (F.col("id_a") < F.col("id_b")) & ((hi == 0) | (lo.cast("double") >= F.lit(r) * hi - F.lit(1e-9)))
     )
+    if metric == "ratio":
+        # M matching characters score 200 M / both lengths, rounded; their names are at most both lengths - 2 M edits apart
+        both, least = F.col("len_a") + F.col("len_b"), max(threshold - 0.5, 0.0) / 100.0
+        cand = cand.where((2 * F.size(F.array_intersect("chars_a", "chars_b")) >= least * both - 1e-9)
+                          & (F.levenshtein("name_a", "name_b") <= (1 - least) * both + 1e-9))
+    return cand.select("id_a", "name_a", "id_b", "name_b", hi.alias("longer"))
+
+
+def similar_pairs(names: DataFrame, id_col: str = "theme_id", name_col: str = "theme_name",
+                  threshold: float = 60, metric: str = "ratio") -> DataFrame:
+    """Pairs (earlier ``a``, later ``b`` by id) whose similarity is at least ``threshold``.
+
+    ``metric='ratio'`` is the matching-characters score (an integer);
+    ``metric='levenshtein'`` is ``100 * (1 - distance / max length)``,
+    computed natively.  Lengths count code points.
+    """
+    cand = candidate_pairs(names, id_col, name_col, threshold, metric)
     if metric == "ratio":
         score = _ratio_scorer()(F.col("name_b"), F.col("name_a"))
     else:
         d = F.levenshtein("name_a", "name_b").cast("double")
-        score = F.when(hi == 0, F.lit(100.0)).otherwise(F.lit(100.0) * (F.lit(1.0) - d / hi.cast("double")))
+        score = F.when(F.col("longer") == 0, F.lit(100.0)).otherwise(F.lit(100.0) * (F.lit(1.0) - d / F.col("longer").cast("double")))
     scored = cand.select("id_a", "name_a", "id_b", "name_b", score.alias("score"))
     return scored.where(F.col("score") >= threshold)
 

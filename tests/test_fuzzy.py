@@ -74,6 +74,21 @@ def test_pairs_match_brute_force(spark):
     assert got == want and len(want) > 0
 
 
+def test_most_pairs_are_never_scored(spark):
+    themes = _themes()
+    names = spark.createDataFrame(themes, "theme_id long, theme_name string")
+    assert fuzzy.candidate_pairs(names).count() < 0.2 * len(themes) * (len(themes) - 1) / 2
+
+
+@pytest.mark.parametrize("threshold", [0, 35, 61, 90])
+def test_random_pairs_match_brute_force(spark, threshold):
+    rng = random.Random(threshold)
+    names = [(i, "".join(rng.choices("aab é.", k=rng.randint(0, 9)))) for i in range(90)]
+    want = {(i, j): ratio_score(a, b) for i, a in names for j, b in names if i < j}
+    found = fuzzy.similar_pairs(spark.createDataFrame(names, "theme_id long, theme_name string"), threshold=threshold)
+    assert {(r.id_a, r.id_b): r.score for r in found.collect()} == {pair: s for pair, s in want.items() if s >= threshold}
+
+
 def test_edit_pairs_match_brute_force(spark):
     themes = _themes()
     want = {}
