@@ -7,6 +7,8 @@ form; nothing but the final small table is ever brought together.
 
 from __future__ import annotations
 
+from itertools import combinations
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -102,46 +104,66 @@ def missing_summary(tables: dict[str, DataFrame], extra_na=()) -> DataFrame:
     )
 
 
-def _same_type_pairs(df: DataFrame):
-    cols = df.columns
-    for i, a in enumerate(cols):
-        for b in cols[i + 1:]:
-            if df.schema[a].dataType == df.schema[b].dataType:
-                yield a, b
+def alike_columns(tables: dict[str, DataFrame]) -> dict[str, list[tuple[str, str]]]:
+    """Per table, the pairs of same-typed columns that may hold the same value on every row.
+
+    One scan hashes each value together with its row and combines a column's hashes into one number.
+    Equal columns have equal numbers, so a table with very many columns has few pairs left to compare.
+    """
+    parts = []
+    for name, df in tables.items():
+        row = F.xxhash64(*df.columns)
+        # an index instead of the column's name, which may hold any character
+        prints = df.agg(*[F.bit_xor(F.xxhash64(F.col(f"`{c}`"), row)).alias(f"h{i}") for i, c in enumerate(df.columns)])
+        parts.append(prints.select(F.lit(name).alias("table_name"), F.array(*prints.columns).alias("prints")))
+    found = {r.table_name: r.prints for r in _union(parts).collect()}
+    alike = {}
+    for name, df in tables.items():
+        groups: dict[tuple, list[str]] = {}
+        for field, number in zip(df.schema.fields, found[name]):
+            groups.setdefault((field.dataType, number), []).append(field.name)
+        order = {c: i for i, c in enumerate(df.columns)}
+        pairs = (pair for group in groups.values() for pair in combinations(group, 2))
+        alike[name] = sorted(pairs, key=lambda pair: (order[pair[0]], order[pair[1]]))
+    return alike
 
 
-def _pair_flags(df: DataFrame) -> tuple[list, list[Column]]:
-    pairs = list(_same_type_pairs(df))
-    flags = [F.coalesce(F.bool_and(F.col(a).eqNullSafe(F.col(b))), F.lit(True)).alias(f"eq_{a}__{b}")
-             for a, b in pairs]
-    return pairs, flags
+def _pair_flags(pairs: list[tuple[str, str]]) -> list[Column]:
+    return [F.coalesce(F.bool_and(F.col(a).eqNullSafe(F.col(b))), F.lit(True)).alias(f"eq_{a}__{b}") for a, b in pairs]
 
 
 def duplicate_columns(tables: dict[str, DataFrame]) -> DataFrame:
-    """Pairs of same-typed columns equal on every row (nulls equal), earlier column first."""
+    """Pairs of same-typed columns equal on every row (nulls equal), earlier column first.
+
+    Only the pairs that ``alike_columns`` leaves are compared row by row.
+    """
     parts = []
+    alike = alike_columns(tables)
     for name, df in tables.items():
-        pairs, flags = _pair_flags(df)
+        pairs = alike[name]
         if not pairs:
             continue
-        row = df.agg(*flags)
+        row = df.agg(*_pair_flags(pairs))
         entries = F.array(*[
             F.struct(F.lit(a).alias("column_a"), F.lit(b).alias("column_b"), F.col(f"eq_{a}__{b}").alias("same"))
             for a, b in pairs
         ])
         parts.append(row.select(F.lit(name).alias("table_name"), F.inline(entries)))
+    if not parts:
+        return next(iter(tables.values())).sparkSession.createDataFrame([], "table_name string, column_a string, column_b string")
     return _union(parts).where("same").select("table_name", "column_a", "column_b")
 
 
 def health_summary(tables: dict[str, DataFrame]) -> DataFrame:
     """Share of numeric columns, missing cells, repeated rows and repeated columns, in percent."""
     parts = []
+    alike = alike_columns(tables)
     for name, df in tables.items():
         cols = df.columns
         numeric = sum(isinstance(df.schema[c].dataType, NUMERIC_TYPES) for c in cols)
-        pairs, flags = _pair_flags(df)
+        pairs = alike[name]
         missing = sum((F.count_if(is_missing(df, c)) for c in cols), F.lit(0))
-        cells = df.agg(F.count(F.lit(1)).alias("_rows"), missing.alias("_missing"), *flags)
+        cells = df.agg(F.count(F.lit(1)).alias("_rows"), missing.alias("_missing"), *_pair_flags(pairs))
         # A column repeats when it equals any earlier column of the same type.
         repeated = []
         for col in cols:

@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from conftest import sf
 from oracle import assert_same, duck_rows
+from pyspark.sql import functions as F
 
 from demandlens.operators import profile as pr
 from demandlens.plans import queries as q
@@ -138,3 +139,17 @@ def test_large_sales_match_sql(spark, scale):
 def test_no_large_values(spark):
     (row,) = pr.box_stats(spark.createDataFrame([(5.0,), (None,)], "x double"), "x", above=5).collect()
     assert (row.n, row.outliers) == (0, 0) and {row.q1, row.median, row.q3, row.iqr, row.lower_whisker, row.upper_whisker} == {None}
+
+
+def test_repeated_columns_of_a_wide_table(spark):
+    """500 columns: copies, one with other nulls, one with the same values in another order, and equal numbers of another type."""
+    rows = [(i, None if i % 5 == 0 else i % 7) for i in range(200)]
+    df = spark.createDataFrame(rows, "id int, v int").select(
+        "v", F.col("v").alias("copy"), F.coalesce("v", F.lit(0)).alias("filled"), (6 - F.col("v")).alias("turned"), F.col("v").cast("long").alias("long"),
+        F.col("v").alias("again"), *[(F.col("v") + i).alias(f"c{i}") for i in range(1, 495)])
+    found = {(r.column_a, r.column_b) for r in pr.duplicate_columns({"t": df}).collect()}
+    assert len(df.columns) == 500 and found == {("v", "copy"), ("v", "again"), ("copy", "again")}
+    assert pr.duplicate_columns({"t": df.select("v", "turned")}).count() == 0
+    assert pr.duplicate_columns({"t": df.select("v", "filled", "turned").limit(0)}).count() == 3  # no row tells them apart
+    zeros = spark.createDataFrame([(0.0, -0.0), (float("nan"), float("nan"))], "a double, b double")
+    assert pr.duplicate_columns({"t": zeros}).count() == 1
