@@ -160,6 +160,19 @@ def price_deciles(df: DataFrame, col: str = "client_unit_price", q: int = 10) ->
     )
 
 
+def price_band_share(table: DataFrame, sales: DataFrame) -> DataFrame:
+    """The client's share of pounds in each decile of its unit price.
+
+    ``table`` is the modelling table with unit prices; the total counts the pounds that all vendors
+    sold in a band's weeks and themes, from merged ``sales``.
+    """
+    bands = price_deciles(table).where("bin IS NOT NULL").select(*KEYS, "bin", "lower", "upper")
+    pounds = sales.groupBy(*KEYS).agg(F.sum("sales_lbs_value").alias("_lbs"))
+    return bands.join(table.select(*KEYS, TARGET), KEYS).join(pounds, KEYS, "left").groupBy("bin", "lower", "upper").agg(
+        F.sum(TARGET).alias("client_lbs"), F.coalesce(F.sum("_lbs"), F.lit(0.0)).alias("total_lbs"),
+    ).withColumn("client_share", ratio("client_lbs", "total_lbs"))
+
+
 def key_drivers(df: DataFrame, target: str = TARGET) -> DataFrame:
     """Pearson correlation of each numeric column with the target; undefined ones are left out."""
     numeric = [f.name for f in df.schema.fields
@@ -183,8 +196,8 @@ def outlier_bounds(df: DataFrame, cols, method: str = "mean", k: float = 3.0,
                    lb: float = 0.01, ub: float = 0.99) -> dict[str, tuple[Column, Column]]:
     """Lower and upper bound per column.
 
-    ``method='mean'``: mean -/+ ``k`` sample standard deviations, as scalar
-    subqueries evaluated once.  ``method='percentile'``: the exact ``lb``
+    ``method='mean'``: mean -/+ ``k`` sample standard deviations, as a scalar
+    subquery evaluated once.  ``method='percentile'``: the exact ``lb``
     and ``ub`` quantiles of the column's values.
     """
     bounds = {}
@@ -195,11 +208,9 @@ def outlier_bounds(df: DataFrame, cols, method: str = "mean", k: float = 3.0,
         return bounds
     if method != "mean":
         raise ValueError(f"unknown method {method!r}")
-    for c in cols:
-        stats = df.agg(F.avg(c).alias("m"), F.stddev_samp(c).alias("s"))
-        bounds[c] = (stats.select(F.col("m") - F.lit(k) * F.col("s")).scalar(),
-                     stats.select(F.col("m") + F.lit(k) * F.col("s")).scalar())
-    return bounds
+    ends = [F.avg(c) + F.lit(side * k) * F.stddev_samp(c) for c in cols for side in (-1, 1)]
+    found = df.agg(F.array(*ends)).scalar()  # one aggregate for all columns
+    return {c: (found[2 * i], found[2 * i + 1]) for i, c in enumerate(cols)}
 
 
 def cap_outliers(df: DataFrame, cols=("sales_dollars_value", "sales_lbs_value"), method: str = "mean",

@@ -132,6 +132,38 @@ def emerging_trajectories(growth_by_feed: dict[str, DataFrame], k: int = 5, key:
     return out
 
 
+def competitor_growth(sales: DataFrame, client: str = CLIENT, measure: str = LBS, key: str = "theme_name") -> DataFrame:
+    """Yearly total and growth of each close competitor per theme, beside the client's own of the same year.
+
+    Competitors are judged on all years together; growth is over a vendor's nearest earlier year in the theme.
+    """
+    totals = sales.where(F.col("vendor").isNotNull()).groupBy(key, "vendor", F.year("date").alias("year")).agg(
+        F.coalesce(F.sum(measure), F.lit(0.0)).alias("lbs"))
+    growth = pct_change(totals, [key, "vendor"], "year", "lbs")
+    close = competitors(sales, client, measure=measure, key=key).select(key, F.explode("competitors").alias("vendor"))
+    own = growth.where(F.col("vendor") == client).select(key, "year", F.col("lbs").alias("client_lbs"), F.col("growth_pct").alias("client_growth_pct"))
+    return growth.join(close, [key, "vendor"]).join(own, [key, "year"], "left").select(
+        key, "vendor", "year", "lbs", "growth_pct", "client_lbs", "client_growth_pct")
+
+
+def theme_scorecard(sales: DataFrame, growth_by_feed: dict[str, DataFrame], leads: DataFrame, client: str = CLIENT, measure: str = LBS,
+                    key: str = "theme_name") -> DataFrame:
+    """One line per theme of any feed: the client's position, its close competitors, growth by feed, and how far each signal leads.
+
+    ``growth_by_feed`` holds ``yearly_growth`` of each feed, ``leads`` the best lag per signal pair.
+    """
+    card = sales.groupBy(key).agg(
+        F.sum(measure).alias("lbs"), ratio(F.sum(F.when(F.col("vendor") == client, F.col(measure))), F.sum(measure)).alias("client_share"))
+    for feed, growth in growth_by_feed.items():
+        card = card.join(growth_score(growth, key).withColumnRenamed("mean_growth_pct", f"{feed}_growth_pct"), key, "full")
+    pairs = ("social_search", "search_sales")
+    lags = leads.groupBy(key).agg(*[F.max(F.when(F.col("pair") == p, F.col("best_lag"))).alias(f"{p}_lag") for p in pairs])
+    close = competitors(sales, client, measure=measure, key=key).select(key, "competitors")
+    return card.join(close, key, "left").join(lags, key, "left").select(
+        key, F.coalesce("lbs", F.lit(0.0)).alias("lbs"), "client_share", F.coalesce("competitors", F.array().cast("array<string>")).alias("competitors"),
+        *[f"{feed}_growth_pct" for feed in growth_by_feed], *[f"{p}_lag" for p in pairs])
+
+
 # --- equivalent SQL (DuckDB) ----------------------------------------------------
 
 CLIENT_SHARE_SQL = with_merged("""
@@ -237,3 +269,16 @@ YEARLY_GROWTH_SOCIAL_SQL = _growth_sql("merged_social", "total_post", "BIGINT")
 EMERGING_THEMES_SALES_SQL = _emerging_sql("merged_sales", "sales_lbs_value", "DOUBLE")
 EMERGING_THEMES_SEARCH_SQL = _emerging_sql("merged_search", "total_searchVolume", "BIGINT")
 EMERGING_THEMES_SOCIAL_SQL = _emerging_sql("merged_social", "total_post", "BIGINT")
+
+COMPETITOR_GROWTH_SQL = with_merged("""
+, totals AS (SELECT theme_name, vendor, sum(sales_lbs_value) AS total FROM merged_sales WHERE vendor IS NOT NULL GROUP BY 1, 2),
+close AS (SELECT t.theme_name, t.vendor FROM totals t JOIN totals c ON t.theme_name = c.theme_name AND c.vendor = 'A'
+          WHERE t.vendor <> 'A' AND t.total BETWEEN 0.7 * c.total AND 1.3 * c.total),
+years AS (SELECT theme_name, vendor, CAST(year(date) AS INTEGER) AS year, coalesce(sum(sales_lbs_value), 0) AS lbs
+          FROM merged_sales WHERE vendor IS NOT NULL GROUP BY 1, 2, 3),
+before AS (SELECT *, lag(lbs) OVER (PARTITION BY theme_name, vendor ORDER BY year) AS prev FROM years),
+growth AS (SELECT theme_name, vendor, year, lbs,
+             CASE WHEN prev <> 0 THEN (lbs / prev - 1) * 100 WHEN prev = 0 AND lbs > 0 THEN CAST('inf' AS DOUBLE) END AS growth_pct FROM before)
+SELECT g.*, c.lbs AS client_lbs, c.growth_pct AS client_growth_pct
+FROM growth g JOIN close USING (theme_name, vendor)
+LEFT JOIN growth c ON c.theme_name = g.theme_name AND c.year = g.year AND c.vendor = 'A'""")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from demandlens.operators import features as fe
 from demandlens.operators import models
+from demandlens.plans.data_prep import clean_sales_layer
 from demandlens.plans.feeds import Feeds
 from demandlens.session import run_dir
 from demandlens.sources.tables import LayerStore
@@ -228,7 +229,20 @@ def sample_fraction(spark: SparkSession, folder: str) -> DataFrame:
 
 def cap_outliers(spark: SparkSession, folder: str) -> DataFrame:
     """Processed sales with dollars and pounds capped at three standard deviations."""
-    return fe.cap_outliers(Feeds(spark, folder).clean_sales)
+    clean = clean_sales_layer(LayerStore(spark, run_dir(spark, "cap-outliers")), Feeds(spark, folder))
+    return fe.cap_outliers(clean)
+
+
+def price_band_share(spark: SparkSession, folder: str) -> DataFrame:
+    """The client's share of pounds in each decile of its unit price, to see at which prices it holds its position."""
+    job = Modelling(spark, folder)
+    return fe.price_band_share(job.split_table, job.feeds.merged_sales_groups)
+
+
+def sales_drivers(spark: SparkSession, folder: str) -> DataFrame:
+    """Least-squares coefficients without the client's own dollars and units, which give its pounds away."""
+    coefficients, _ = Modelling(spark, folder, exclude=("client_dollars_value", "client_units_value")).fit_ols()
+    return coefficients
 
 
 def _split(spark: SparkSession, folder: str) -> DataFrame:

@@ -134,6 +134,18 @@ def emerging_trajectories(spark: SparkSession, folder: str) -> DataFrame:
     return market.emerging_trajectories({feed: _growth(f, feed) for feed in ("sales", "search", "social")})
 
 
+def competitor_growth(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly pounds and growth of each close competitor per theme beside the client's, to see who is gaining."""
+    return market.competitor_growth(Feeds(spark, folder).merged_sales_groups)
+
+
+def theme_scorecard(spark: SparkSession, folder: str) -> DataFrame:
+    """One line per theme: the client's share and rivals, growth in sales, search and social, and which signal leads."""
+    f = Feeds(spark, folder)
+    growth = {feed: _growth(f, feed) for feed in ("sales", "search", "social")}
+    return market.theme_scorecard(f.merged_sales_groups, growth, timeseries.lead_lag(timeseries.cross_correlation(_monthly(f))))
+
+
 # --- time series -------------------------------------------------------------------
 
 SEARCH_MEASURES = ["google_searchVolume", "chewy_searchVolume", "amazon_searchVolume",
