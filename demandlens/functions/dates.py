@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Formats accepted for social post dates, tried in this order.
-SOCIAL_DATE_FORMATS = ("yyyy-MM-dd HH:mm:ss", "yyyy-MM-dd", "MM/dd/yyyy")
+# Shapes accepted for social post dates: a day with or without a time, and a day that starts with the month.
+ISO_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}( [0-9]{2}:[0-9]{2}:[0-9]{2})?\z"
+MONTH_FIRST = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}\z"
 
 FREQS = ("W", "M", "Q", "Y")
 
@@ -31,16 +32,16 @@ def parse_day_first(c) -> Column:
     return F.to_date(_col(c), "dd-MM-yyyy")
 
 
-def parse_timestamp_lenient(c, formats=SOCIAL_DATE_FORMATS) -> Column:
-    """First format that parses wins; any other text, impossible dates and nulls give null.
+def parse_timestamp_lenient(c) -> Column:
+    """Text such as ``2019-03-04``, ``2019-03-04 15:30:00`` or ``03/04/2019`` (month first) to a timestamp.
 
-    The result has no time zone: it is read as UTC and counted from the epoch, so an hour
-    that the session's zone skips or repeats stays as written.
+    Any other text, impossible dates and nulls give null.  The shape of the text decides how it is
+    read, so each value is parsed once.  The result has no time zone: an hour that the session's
+    zone skips or repeats stays as written.
     """
-    read = F.coalesce(*[F.try_to_timestamp(F.concat(_col(c), F.lit(" +0000")), F.lit(f"{f} xx")) for f in formats])
-    seconds = F.unix_seconds(read)
-    since = F.make_dt_interval(days=F.floor(seconds / 86400).cast("int"), secs=F.pmod(seconds, F.lit(86400)).cast("decimal(18,6)"))
-    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
+    text = _col(c)
+    iso = F.when(text.rlike(ISO_TIME), text).when(text.rlike(MONTH_FIRST), F.concat_ws("-", F.substring(text, 7, 4), F.substring(text, 1, 2), F.substring(text, 4, 2)))
+    return iso.try_cast("timestamp_ntz")
 
 
 def week_ending(c, day: str = "Sat") -> Column:

@@ -261,6 +261,11 @@ def parse_social(raw_social: DataFrame) -> DataFrame:
     )
 
 
+def complete_social(raw_social: DataFrame) -> DataFrame:
+    """Parsed social rows of which nothing is missing or unreadable."""
+    return parse_social(raw_social).dropna(how="any")
+
+
 def distinct_social(raw_social: DataFrame) -> DataFrame:
     """Parsed social rows without incomplete and repeated ones.
 
@@ -268,7 +273,7 @@ def distinct_social(raw_social: DataFrame) -> DataFrame:
     ``03/04/2019`` are one row, while a row with a time of day differs from
     one without.
     """
-    return parse_social(raw_social).dropna(how="any").dropDuplicates(["ts", "theme_id", "total_post"])
+    return complete_social(raw_social).dropDuplicates(["ts", "theme_id", "total_post"])
 
 
 def weekly_social(raw_social: DataFrame) -> DataFrame:

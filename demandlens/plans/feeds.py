@@ -10,6 +10,7 @@ from __future__ import annotations
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandlens.operators import prepare
 from demandlens.sources.tables import read_raw
@@ -91,7 +92,11 @@ class Feeds:
 
     @cached_property
     def common_themes(self) -> DataFrame:
-        return prepare.common_themes(self.merged_product_groups, self.merged_search, self.merged_social)
+        # Removing repeats and summing weeks drop no theme, so the valid raw rows tell which themes occur.
+        search = self.search_volume.select(F.col("Claim_ID").alias("theme_id"))
+        social = prepare.complete_social(self.social_posts).select("theme_id")
+        names = [ids.distinct().join(prepare.theme_names(self.theme_list), "theme_id") for ids in (search, social)]
+        return prepare.common_themes(self.merged_product_groups, *names)
 
     @cached_property
     def common_sales(self) -> DataFrame:
