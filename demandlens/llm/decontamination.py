@@ -27,7 +27,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType
 
-from demandlens.llm.text import read_table
+from demandlens.llm.text import id_text, read_table
 
 #: Items searched for in one pass over the documents, and dimensions of their latent space: enough to tell the items' passages apart.
 ITEMS = 256
@@ -243,11 +243,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     def search(index: Index) -> DataFrame:
         def found(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             for batch in batches:
-                rows = [(i, *leak) for i, text in zip(batch["doc_id"].astype(object), batch["text"]) for leak in index.leaks(text)]
-                frame = pd.DataFrame(rows, columns=["doc_id", "item_id", "cosine", "common", "answered"])
-                yield frame.astype({"doc_id": "Float64"}).astype({"doc_id": "Int64"})
+                rows = [(i, *leak) for i, text in zip(batch["doc_id"], batch["text"]) for leak in index.leaks(text)]
+                yield pd.DataFrame(rows, columns=["doc_id", "item_id", "cosine", "common", "answered"])
 
-        return documents.select("doc_id", "text").mapInPandas(found, _LEAKS)
+        return documents.select(id_text("doc_id"), "text").mapInPandas(found, _LEAKS.replace("doc_id long", "doc_id string")).withColumn(
+            "doc_id", F.col("doc_id").cast("long"))
 
     parts = [search(index) for index in indexes(documents, benchmark)]
     return reduce(DataFrame.union, parts) if parts else documents.sparkSession.createDataFrame([], _LEAKS)

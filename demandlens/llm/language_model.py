@@ -32,7 +32,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.text import folded_words, read_table, stored
+from demandlens.llm.text import folded_words, id_text, read_table, stored
 
 #: The token that ends each text, and the context of its first word; no word is empty.
 END = b""
@@ -321,7 +321,7 @@ def score_texts(documents: DataFrame, shards: int | None = None) -> DataFrame:
     learn from, every token counts as unseen.
     """
     spark = documents.sparkSession
-    texts = documents.select("doc_id", "text")
+    texts = documents.select(id_text("doc_id"), "text")
     if shards is None:
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
         shards = max(1, -(-size // BLOCK_BYTES))

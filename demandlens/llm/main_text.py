@@ -14,10 +14,11 @@ from dataclasses import dataclass
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from demandlens.llm.labelled_pages import labelled_pages
 from demandlens.llm.page_blocks import Block, blocks
-from demandlens.llm.text import read_table
+from demandlens.llm.text import id_text, read_table
 
 #: Labelled pages that the default model is fitted on.
 TRAINING_PAGES = 500
@@ -128,7 +129,8 @@ def extract_main_text(pages: DataFrame, model: ChainModel) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"page_id": batch["page_id"], "url": batch["url"], "text": [model.main_text(h) for h in batch["html"]]})
 
-    return pages.select("page_id", "url", "html").mapInPandas(extracted, "page_id long, url string, text string")
+    return pages.select(id_text("page_id"), "url", "html").mapInPandas(extracted, "page_id string, url string, text string").withColumn(
+        "page_id", F.col("page_id").cast("long"))
 
 
 def page_main_text(spark: SparkSession, folder: str) -> DataFrame:

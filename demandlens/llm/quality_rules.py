@@ -82,7 +82,7 @@ def measure(text: str, rules: Sequence[Rule]) -> Column:
         F.size(w).cast("long").alias("n_words"), F.char_length(F.array_join(w, "")).cast("long").alias("word_chars"),
         F.char_length(F.regexp_replace(body, r"[^#*$%&|<>]+", "")).cast("long").alias("n_symbols"),
         F.size(found).alias("n_lines"), (F.size(found) - F.size(F.array_distinct(found))).cast("long").alias("n_dup_lines"),
-        _repeated(w).alias("n_repeat_words"), F.size(F.filter(w, lambda x: x.isin(*STOP_WORDS))).alias("n_stop_words"))))
+        _repeated(w).alias("n_repeat_words"), F.size(F.filter(w, lambda x: F.lower(x).isin(*STOP_WORDS))).alias("n_stop_words"))))
     measures = _let(counts, lambda c: F.struct(
         *(c[n].alias(n) for n in ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")),
         ratio(c["word_chars"], c["n_words"]).alias("mean_word_length"), ratio(c["n_symbols"], c["n_words"]).alias("symbol_ratio"),

@@ -22,6 +22,11 @@ def folded_words(text: str | None) -> list[bytes]:
     return text.encode("utf-8", "replace").lower().split() if text else []
 
 
+def id_text(name: str) -> Column:
+    """An id column as text, for pandas: it would turn whole numbers into floats beside a null."""
+    return F.col(name).cast("string").alias(name)
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 

@@ -22,7 +22,7 @@ import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandlens.llm.text import read_table
+from demandlens.llm.text import id_text, read_table
 
 #: Characters of a chunk, and of its first overlap with the chunk before.
 CHUNK = 1 << 15
@@ -113,8 +113,9 @@ def count_tokens(documents: DataFrame, model: bytes, limit: int) -> DataFrame:
         for batch in batches:
             yield pd.DataFrame({"doc_id": batch["doc_id"], "n_bytes": batch["n_bytes"], "n_tokens": [counter.count(t) for t in batch["text"]]})
 
-    sized = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
-    return sized.mapInPandas(counted, "doc_id long, n_bytes long, n_tokens long").withColumn("over_limit", F.col("n_tokens") > limit)
+    sized = documents.select(id_text("doc_id"), F.coalesce("text", F.lit("")).alias("text"), F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes"))
+    return sized.mapInPandas(counted, "doc_id string, n_bytes long, n_tokens long").withColumns(
+        {"doc_id": F.col("doc_id").cast("long"), "over_limit": F.col("n_tokens") > limit})
 
 
 def document_token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
