@@ -7,24 +7,30 @@ parent that all contexts share; the parent is a Dirichlet restaurant (discount
 zero) over all known words and one unseen word, so its seating cancels out of
 its probabilities.
 
-Seating is sampled by Gibbs sweeps: a share of every dish's customers stands up
-and sits down again, given everybody else.  Words are dealt to shards, and one
-word has all its restaurants in one shard; shards sweep in parallel and
-exchange the totals per context after each sweep, in a table dealt by context.  Customers of one dish sit
-down in batches, at most doubling the dish's customers each, with the
-probabilities at the start of the batch.  The predictive probabilities of the
-sweeps after the first are averaged.
-
-Texts are packed into blocks that name each (word, context) pair once.  Blocks
-ask the shards for the pairs they hold, so the tokens of a text never travel.
+Seating is sampled by Gibbs sweeps.  In each sweep every customer stands up once
+and sits down again, given everybody else.  Customers of one dish sit down in batches,
+at most doubling the dish's customers each, with the probabilities at the start of
+the batch.  The tables of the sweeps after the burn-in are averaged.
+
+Pairs of a word and its context are dealt to a grid: the word gives the row and the
+context the column.  A frequent word so spreads over a whole row and a frequent
+context over a whole column.  The cells sweep in parallel.  After each sweep they add
+up the tables of the words and contexts that several cells hold.  What never changes is
+kept once; between sweeps travel only the seats of pairs with two customers or more, as a
+lone customer always has a table of its own.
+
+Texts are packed into blocks that name each pair once.  Blocks ask the cells for the
+pairs they hold, so the tokens of a text never travel.
 """
 
 from __future__ import annotations
 
 import hashlib
+import math
 import zlib
 from collections import defaultdict
 from collections.abc import Callable, Iterator
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -38,12 +44,18 @@ from demandlens.llm.text import folded_words, id_text, read_table, stored
 END = b""
 DISCOUNT = 0.7
 STRENGTH = 10.0
-#: Share of the customers that each sweep seats anew.
-MOVED = 0.25
-SWEEPS = 4
+#: A sweep seats all customers anew, in so many random groups, one after the other.
+GROUPS = 4
+#: Sweeps before the first that counts, and sweeps that are averaged.
+BURN_IN = 2
+SAMPLES = 3
 BLOCK_BYTES = 16 << 20
 
-_PACKED = "block string, shard int, words binary, spans binary, contexts binary, counts binary, texts binary"
+_PACKED = "block string, cell int, words binary, contexts binary, pairs binary, counts binary, texts binary"
+_OPENED = "cell int, names binary, n_contexts int, pairs binary, customers binary, own binary, learnt long"
+_LAYOUT = "cell int, names binary, n_contexts int, pairs binary, customers binary, totals binary, shared binary"
+_SEATS = "cell int, names binary, own binary, owner binary, seated binary, opened binary, tables long"
+_SUMS = "cell int, part int, sums binary, shared binary, types long"
 _SCORES = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
 
 
@@ -69,52 +81,67 @@ def _unpack_sorted(data: bytes, kind: str) -> np.ndarray:
     return np.cumsum(_unpack(data, kind), dtype=kind)
 
 
-def _words(data: bytes) -> list[bytes]:
-    return zlib.decompress(data).split(b"\n")
-
-
 def _held_out(doc_id: int | None) -> bool:
     return doc_id is not None and zlib.crc32(str(doc_id).encode()) % 5 == 1
 
 
 def _name(word: bytes) -> int:
-    """64 bits that stand for a word as a context."""
-    return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little")
+    """63 bits that stand for a word."""
+    return int.from_bytes(hashlib.blake2b(word, digest_size=8).digest(), "little") >> 1
+
+
+@dataclass(frozen=True)
+class Grid:
+    """Cells that hold (word, context) pairs.  A name is twice its word's 63 bits, plus one where the word is a dish."""
 
+    rows: int
+    columns: int
 
-def _blocks(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFrame]:
-    """Pack texts into blocks: one row of texts, and one row of (word, context) counts for each shard of words."""
+    def cell(self, word: np.ndarray, context: np.ndarray) -> np.ndarray:
+        return (word % self.rows * self.columns + context % self.columns).astype(np.int64)
+
+    def part(self, names: np.ndarray) -> np.ndarray:
+        """Where a name's sums are added up: some cell of its own row or column."""
+        bits = names >> 1
+        return np.where(names & 1, self.cell(bits, bits // self.rows), self.cell(bits // self.columns, bits))
+
+
+def _blocks(batches: Iterator[pd.DataFrame], grid: Grid) -> Iterator[pd.DataFrame]:
+    """Pack texts into blocks: one row of texts, and one row of pairs with their training counts for each cell."""
     number: dict[bytes, int] = defaultdict(lambda: len(number))
     ids, tokens, size = [], [], 0
 
     def packed() -> pd.DataFrame:
-        vocabulary = list(number)
-        home = np.fromiter((zlib.crc32(w) % shards for w in vocabulary), np.int64, len(vocabulary))
-        names = np.fromiter(map(_name, vocabulary), np.uint64, len(vocabulary))
-        order = np.argsort(home, kind="stable")
+        end = number[END]
+        names = np.fromiter(map(_name, number), np.uint64, len(number))
+        order = np.argsort(names)
         place = np.empty(len(order), np.int64)
         place[order] = np.arange(len(order))
+        names = names[order]
         lengths = np.fromiter(map(len, tokens), np.int64, len(tokens))
-        flat = np.concatenate(tokens)
+        flat = place[np.concatenate(tokens)]
         before = np.empty(len(flat), np.int64)
         before[1:] = flat[:-1]
-        before[np.cumsum(lengths) - lengths] = number[END]
+        before[np.cumsum(lengths) - lengths] = place[end]
         held = np.array([_held_out(i) for i in ids])
-        keys, index = np.unique(place[flat] * len(order) + before, return_inverse=True)
+        keys, index = np.unique(flat * len(names) + before, return_inverse=True)
         learnt = np.bincount(index[~np.repeat(held, lengths)], minlength=len(keys))
-        spans = np.bincount(keys // len(order), minlength=len(order))
+        word, context = np.divmod(keys, len(names))
+        cell = grid.cell(names[word], names[context])
+        order = np.argsort(cell, kind="stable")
+        place = np.empty(len(order), np.int64)
+        place[order] = np.arange(len(order))
         block = f"{ids[0]}-{len(flat)}-{zlib.crc32(flat.tobytes())}-{zlib.crc32(repr(ids).encode())}"
         # spelled ids keep nulls apart from every number
-        texts = [_pack(index.astype("<u4")), _pack(lengths.astype("<u4")), zlib.compress(repr(ids).encode(), 1)]
+        texts = [_pack(place[index].astype("<u4")), _pack(lengths.astype("<u4")), zlib.compress(repr(ids).encode(), 1)]
         heads = b"".join(len(t).to_bytes(8, "little") for t in texts)
         rows = [(block, -1, None, None, None, None, heads + b"".join(texts))]
-        word_ends = np.searchsorted(home[order], np.arange(shards + 1))
-        pair_ends = np.concatenate([[0], np.cumsum(spans)])[word_ends]
-        for s in np.flatnonzero(np.diff(word_ends)):
-            w, p = slice(word_ends[s], word_ends[s + 1]), slice(pair_ends[s], pair_ends[s + 1])
-            rows.append((block, int(s), zlib.compress(b"\n".join([vocabulary[i] for i in order[w]]), 1), _pack(spans[w].astype("<u4")),
-                         _pack(names[keys[p] % len(order)]), _pack(learnt[p].astype("<u4")), None))
-        return pd.DataFrame(rows, columns=["block", "shard", "words", "spans", "contexts", "counts", "texts"])
+        for some in np.split(order, np.flatnonzero(np.diff(cell[order])) + 1):
+            words, w = np.unique(word[some], return_inverse=True)
+            contexts, c = np.unique(context[some], return_inverse=True)
+            rows.append((block, int(cell[some[0]]), _pack_sorted(names[words]), _pack_sorted(names[contexts]), _pack_sorted(w * len(contexts) + c),
+                         _pack(learnt[some].astype("<u4")), None))
+        return pd.DataFrame(rows, columns=["block", "cell", "words", "contexts", "pairs", "counts", "texts"])
 
     for batch in batches:
         for doc_id, text in zip(batch["doc_id"].astype(object), batch["text"]):
@@ -130,69 +157,93 @@ def _blocks(batches: Iterator[pd.DataFrame], shards: int) -> Iterator[pd.DataFra
         yield packed()
 
 
-def _gather(asked: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The contexts of one shard of words, its pairs as word number times contexts plus context, and where each block's end."""
-    number: dict[bytes, int] = defaultdict(lambda: len(number))
-    words, contexts = [], []
-    for found, spans, before in zip(asked["words"], asked["spans"], asked["contexts"]):
-        words.append(np.repeat(np.fromiter(map(number.__getitem__, _words(found)), np.int64), _unpack(spans, "<u4")))
-        contexts.append(_unpack(before, "<u8"))
-    names, context = np.unique(np.concatenate(contexts), return_inverse=True)
-    return names, np.concatenate(words) * len(names) + context, np.cumsum([len(w) for w in words])
+def _gather(asked: pd.DataFrame) -> tuple[np.ndarray, np.ndarray, list[np.ndarray]]:
+    """The words and contexts of one cell, and each block's pairs as word number times contexts plus context number."""
+    words, contexts = ([_unpack_sorted(n, "<u8") for n in asked[c]] for c in ("words", "contexts"))
+    all_words, all_contexts = np.unique(np.concatenate(words)), np.unique(np.concatenate(contexts))
+    pairs = []
+    for w, c, packed in zip(words, contexts, asked["pairs"]):
+        word, context = np.divmod(_unpack_sorted(packed, "<i8"), len(c))
+        pairs.append(np.searchsorted(all_words, w)[word] * len(all_contexts) + np.searchsorted(all_contexts, c)[context])
+    return all_words, all_contexts, pairs
 
 
-def _opened(asked: pd.DataFrame) -> pd.DataFrame:
-    """The restaurants of one shard of words, nobody seated yet."""
-    names, pairs, _ = _gather(asked.sort_values("block"))
-    counts = np.concatenate([_unpack(c, "<u4") for c in asked.sort_values("block")["counts"]])
-    keys, index = np.unique(pairs, return_inverse=True)
-    customers = np.bincount(index, counts, minlength=len(keys)).astype(np.int64)
-    keys, customers = keys[customers > 0], customers[customers > 0]
-    own = np.bincount(keys % len(names), customers, minlength=len(names)).astype("<i8")
-    return pd.DataFrame({
-        "shard": [int(asked["shard"].iloc[0])], "names": [_pack_sorted(names)], "pairs": [_pack_sorted(keys)], "customers": [_pack(customers)], "owner": [b""], "seated": [b""],
-        "opened": [_pack(keys * 0)], "totals": [b""], "own": [_pack(own)], "summed": [_pack(own * 0)],
-        "learnt": [int(customers.sum())], "tables": [len(keys)], "types": [len(np.unique(keys // len(names)))],
-    })
+def _per_name(word: np.ndarray, context: np.ndarray, values: np.ndarray, names: int, contexts: int) -> np.ndarray:
+    """Sums of the pairs' values for each context, then for each word."""
+    return np.concatenate([np.bincount(context, values, contexts), np.bincount(word, values, names - contexts)]).astype("<i8")
 
 
-_STATE = ("shard int, names binary, pairs binary, customers binary, owner binary, seated binary, opened binary, "
-          "totals binary, own binary, summed binary, learnt long, tables long, types long")
+def _opened(asked: pd.DataFrame) -> pd.DataFrame:
+    """The pairs of one cell and their customers, nobody seated yet."""
+    words, contexts, pairs = _gather(asked)
+    keys, index = np.unique(np.concatenate(pairs), return_inverse=True)
+    customers = np.bincount(index, np.concatenate([_unpack(c, "<u4") for c in asked["counts"]]), len(keys)).astype("<i8")
+    keys, customers = keys[customers > 0], customers[customers > 0]
+    names = np.concatenate([contexts << 1, words << 1 | 1])
+    own = _per_name(*np.divmod(keys, len(contexts)), customers, len(names), len(contexts))
+    return pd.DataFrame({"cell": [int(asked["cell"].iloc[0])], "names": [_pack_sorted(names)], "n_contexts": [len(contexts)], "pairs": [_pack_sorted(keys)],
+                         "customers": [_pack(customers)], "own": [_pack(own)], "learnt": [int(customers.sum())]})
 
 
-def _per_context(state: DataFrame, column: str, shards: int) -> DataFrame:
-    """(shard, part, sums): for the contexts of each shard, the sums of a column over all shards; contexts are dealt to parts."""
+def _summed(cells: DataFrame, grid: Grid) -> DataFrame:
+    """For the names that each cell lists, the sums of ``own`` over all cells, and whether other cells list them too."""
 
     def dealt(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for shard, names, values in zip(batch["shard"], batch["names"], batch[column]):
-                names, values = _unpack_sorted(names, "<u8"), _unpack(values, "<i8")
-                part = (names % shards).astype(np.int64)
+            for cell, names, own in zip(batch["cell"], batch["names"], batch["own"]):
+                names, own = _unpack_sorted(names, "<u8"), _unpack(own, "<i8")
+                part = grid.part(names)
                 order = np.argsort(part, kind="stable")
-                ends = np.searchsorted(part[order], np.arange(shards + 1))
-                rows = [(shard, p, _pack_sorted(names[order[a:b]]), _pack(values[order[a:b]])) for p, (a, b) in enumerate(zip(ends, ends[1:])) if b > a]
-                yield pd.DataFrame(rows, columns=["shard", "part", "names", "sums"])
+                some = np.split(order, np.flatnonzero(np.diff(part[order])) + 1) if len(order) else []
+                yield pd.DataFrame([(cell, int(part[i[0]]), _pack_sorted(names[i]), _pack(own[i])) for i in some], columns=["cell", "part", "names", "own"])
 
     def added(rows: pd.DataFrame) -> pd.DataFrame:
-        names, values = [_unpack_sorted(n, "<u8") for n in rows["names"]], [_unpack(v, "<i8") for v in rows["sums"]]
-        _, index = np.unique(np.concatenate(names), return_inverse=True)
-        sums = np.bincount(index, np.concatenate(values)).astype("<i8")[index]
-        parts = np.split(sums, np.cumsum([len(n) for n in names])[:-1])
-        return pd.DataFrame({"shard": rows["shard"].values, "part": rows["part"].values, "sums": [_pack(p) for p in parts]})
+        names = [_unpack_sorted(n, "<u8") for n in rows["names"]]
+        found, index, holders = np.unique(np.concatenate(names), return_inverse=True, return_counts=True)
+        sums = np.bincount(index, np.concatenate([_unpack(v, "<i8") for v in rows["own"]])).astype("<i8")
+        ends = np.cumsum([len(n) for n in names])[:-1]
+        types = np.zeros(len(rows), np.int64)
+        types[0] = np.count_nonzero(sums[(found & 1).astype(bool)])
+        return pd.DataFrame({"cell": rows["cell"].values, "part": rows["part"].values, "sums": [_pack(s) for s in np.split(sums[index], ends)],
+                             "shared": [_pack(s) for s in np.split((holders[index] > 1).astype("u1"), ends)], "types": types})
+
+    return cells.select("cell", "names", "own").mapInPandas(dealt, "cell int, part int, names binary, own binary").groupBy("part").applyInPandas(added, _SUMS)
+
+
+def _joined(names: np.ndarray, sums: pd.DataFrame, column: str, kind: str, grid: Grid) -> np.ndarray:
+    """What was added up for one cell, in the order of its names."""
+    joined = np.zeros(len(names), kind)
+    if len(names):
+        joined[np.argsort(grid.part(names), kind="stable")] = np.concatenate([_unpack(s, kind) for s in sums.sort_values("part")[column]])
+    return joined
 
-    return state.select("shard", "names", column).mapInPandas(dealt, "shard int, part int, names binary, sums binary").groupBy("part").applyInPandas(
-        added, "shard int, part int, sums binary")
 
+def _laid_out(opened: pd.DataFrame, sums: pd.DataFrame, grid: Grid) -> pd.DataFrame:
+    """All of a cell that no sweep changes."""
+    names = _unpack_sorted(opened["names"].iloc[0], "<u8")
+    totals, shared = _joined(names, sums, "sums", "<i8", grid), _joined(names, sums, "shared", "u1", grid)
+    return opened.assign(totals=[_pack(totals)], shared=[_pack(shared)])[["cell", "names", "n_contexts", "pairs", "customers", "totals", "shared"]]
 
-def _joined(names: np.ndarray, sums: pd.DataFrame, shards: int) -> np.ndarray:
-    """The sums of one shard in the order of its contexts."""
-    joined = np.empty(len(names))
-    joined[np.argsort(names % shards, kind="stable")] = np.concatenate([_unpack(s, "<i8") for s in sums.sort_values("part")["sums"]])
-    return joined
+
+class _Cell:
+    """One cell's fixed part, unpacked."""
+
+    def __init__(self, row):
+        self.names, self.contexts = _unpack_sorted(row.names, "<u8"), int(row.n_contexts)
+        self.pairs, self.customers, self.totals = _unpack_sorted(row.pairs, "<i8"), _unpack(row.customers, "<i8"), _unpack(row.totals, "<i8")
+        self.shared = _unpack(row.shared, "u1").astype(bool)
+        self.word, self.context = np.divmod(self.pairs, self.contexts)
+        self.several = np.flatnonzero(self.customers > 1)
+
+    def tables(self, opened: np.ndarray, times: int = 1) -> np.ndarray:
+        """Tables of every name, if the pairs with several customers have opened so many; the others have one each time."""
+        of_pair = np.full(len(self.pairs), times)
+        of_pair[self.several] = opened
+        return _per_name(self.word, self.context, of_pair, len(self.names), self.contexts)
 
 
 def seat(rng: np.random.Generator, owner: np.ndarray, seated: np.ndarray, adding: np.ndarray, fresh_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Seat ``adding`` customers per dish at its tables or at new ones.
+    """Seat ``adding`` customers per dish at its tables or at new ones, which follow the dish's tables.
 
     Table ``k`` serves dish ``owner[k]`` (ascending) to ``seated[k]`` customers.  A
     customer joins a table with weight customers minus discount, and opens one
@@ -224,73 +275,74 @@ def seat(rng: np.random.Generator, owner: np.ndarray, seated: np.ndarray, adding
     return owner, seated
 
 
-def _swept(state: pd.DataFrame, sums: pd.DataFrame, sweep: int, shards: int, all_tables: int, types: int) -> pd.DataFrame:
-    """One Gibbs sweep over a shard, given the customers and tables per context of the sweep before."""
-    row = next(state.itertuples())
-    rng = np.random.default_rng([row.shard, sweep])
-    names, pairs, customers = _unpack_sorted(row.names, "<u8"), _unpack_sorted(row.pairs, "<i8"), _unpack(row.customers, "<i8")
-    word, context = np.unique(pairs // len(names), return_inverse=True)[1], pairs % len(names)
-    shared = _joined(names, sums, shards)
+def _swept(fixed: pd.DataFrame, moving: pd.DataFrame, sweep: int, grid: Grid, all_tables: int, types: int) -> pd.DataFrame:
+    """One Gibbs sweep over a cell, given the tables of the sweep before.
+
+    Sweep 0 seats everybody for the first time.  The last sweep returns its sums over all sweeps that count.
+    """
+    cell = _Cell(next(fixed.itertuples()))
+    rng = np.random.default_rng([int(fixed["cell"].iloc[0]), sweep])
+    word, context, dishes = cell.word[cell.several], cell.context[cell.several], len(cell.several)
     if sweep:
-        totals, tables = _unpack(row.totals, "<i8"), shared
-        owner, seated = _unpack_sorted(row.owner, "<i8"), _unpack(row.seated, "<i8")
-        at_parent = np.bincount(word, np.bincount(owner, minlength=len(pairs)))
-        stand = rng.binomial(seated, MOVED)
-        adding = np.bincount(owner, stand, minlength=len(pairs)).astype(np.int64)
-        owner, seated = owner[seated > stand], (seated - stand)[seated > stand]
+        before = next(moving[moving["owner"].notna()].itertuples())
+        owner, seated, opened = _unpack_sorted(before.owner, "<i8"), _unpack(before.seated, "<i8"), _unpack(before.opened, "<i8")
+        elsewhere = np.zeros(len(cell.names), np.int64)
+        elsewhere[cell.shared] = _joined(cell.names[cell.shared], moving[moving["sums"].notna()], "sums", "<i8", grid) - _unpack(before.own, "<i8")
+        staying = seated
+        for group in range(GROUPS):
+            stand = rng.binomial(staying, 1 / (GROUPS - group))
+            adding = np.bincount(owner, stand, dishes).astype(np.int64)
+            left = seated > stand
+            owner, seated, staying = owner[left], (seated - stand)[left], (staying - stand)[left]
+            tables = elsewhere + cell.tables(np.bincount(owner, minlength=dishes))
+            prior = (tables[cell.contexts:] + 0.5) / (all_tables + 0.5 * (types + 1))
+            old = np.bincount(owner, minlength=dishes)
+            owner, seated = seat(rng, owner, seated, adding, (STRENGTH + DISCOUNT * tables[context]) * prior[word])
+            # a dish's new tables follow its old ones, and nobody at them has to stand up again
+            first = np.searchsorted(owner, np.arange(dishes))
+            was = np.arange(len(owner)) - first[owner] < old[owner]
+            moved = np.zeros(len(owner), np.int64)
+            moved[was] = staying
+            staying = moved
     else:
-        totals, tables = shared.astype("<i8"), shared ** DISCOUNT
-        owner, seated = np.zeros(0, np.int64), np.zeros(0, np.int64)
-        at_parent, adding = np.bincount(word), customers
-    prior = (at_parent + 0.5) / (all_tables + 0.5 * (types + 1)) if len(word) else np.zeros(0)
-    owner, seated = seat(rng, owner, seated, adding, (STRENGTH + DISCOUNT * tables[context]) * prior[word])
-    opened = np.bincount(owner, minlength=len(pairs))
-    own = np.bincount(context, opened, minlength=len(names)).astype("<i8")
-    counted = 1 if sweep else 0  # sums are over the sweeps after the first
-    return state.assign(
-        owner=[_pack_sorted(owner)], seated=[_pack(seated)], opened=[_pack(_unpack(row.opened, "<i8") + counted * opened)], totals=[_pack(totals)],
-        own=[_pack(own)], summed=[_pack(_unpack(row.summed, "<i8") + counted * own)], tables=[int(opened.sum())])
-
-
-def _shared(state: pd.DataFrame, sums: pd.DataFrame, shards: int) -> pd.DataFrame:
-    """What a shard needs for its answers; ``summed`` becomes the sum over all shards."""
-    tables = _joined(_unpack_sorted(state["names"].iloc[0], "<u8"), sums, shards).astype("<i8")
-    return state.assign(summed=[_pack(tables)])[["shard", "pairs", "customers", "opened", "totals", "summed"]]
-
-
-def _answers(_, asked: pd.DataFrame, state: pd.DataFrame, all_tables: float, types: int, samples: int) -> pd.DataFrame:
-    """For each pair that a block asked for: the model's log10 probability and the word's training count."""
-    if not len(asked):
-        return pd.DataFrame({"block": [], "shard": [], "chances": [], "known": []})
-    asked = asked.sort_values("block")
-    names, pairs, ends = _gather(asked)
-    keys = _unpack_sorted(state["pairs"].iloc[0], "<i8")
-    customers, opened, totals, tables = (_unpack(state[c].iloc[0], "<i8") for c in ("customers", "opened", "totals", "summed"))
-    chance = (customers - DISCOUNT * opened / samples) / (STRENGTH + totals[keys % len(names)])
-    back_off = (STRENGTH + DISCOUNT * tables / samples) / (STRENGTH + totals)
-    of_word, index = np.unique(keys // len(names), return_inverse=True)
-    count, parent = np.bincount(index, customers), np.bincount(index, opened) / samples
-    chances, known = [], []
-    for p in np.split(pairs, ends[:-1]):
-        word, found = _at(of_word, p // len(names))
-        prior = (_pick(parent, word, found) + 0.5) / (all_tables + 0.5 * (types + 1))
-        chances.append(_pack(np.log10(_pick(chance, *_at(keys, p)) + back_off[p % len(names)] * prior).astype("<f4")))
-        known.append(_pack(_pick(count, word, found).astype("<u4")))
-    return pd.DataFrame({"block": asked["block"].values, "shard": asked["shard"].values, "chances": chances, "known": known})
-
-
-def _at(keys: np.ndarray, wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Where the wanted keys lie among sorted ones, and whether they are there."""
-    place = np.minimum(np.searchsorted(keys, wanted), max(0, len(keys) - 1))
-    return place, (keys[place] == wanted) if len(keys) else np.zeros(len(wanted), bool)
+        opened = np.zeros(dishes, np.int64)
+        prior = (cell.totals[cell.contexts:] + 0.5) / (all_tables + 0.5 * (types + 1))
+        owner, seated = seat(rng, np.zeros(0, np.int64), np.zeros(0, np.int64), cell.customers[cell.several],
+                             (STRENGTH + DISCOUNT * cell.totals[context] ** DISCOUNT) * prior[word])
+    now = np.bincount(owner, minlength=dishes)
+    if sweep > BURN_IN:
+        opened = opened + now
+    own = cell.tables(opened, SAMPLES) if sweep == BURN_IN + SAMPLES else cell.tables(now)
+    return pd.DataFrame({
+        "cell": fixed["cell"].values, "names": [_pack_sorted(cell.names[cell.shared])], "own": [_pack(own[cell.shared])], "owner": [_pack_sorted(owner)],
+        "seated": [_pack(seated)], "opened": [_pack(opened)], "tables": [int(own[:cell.contexts].sum())]})
 
 
-def _pick(values: np.ndarray, place: np.ndarray, found: np.ndarray) -> np.ndarray:
-    return np.where(found, values[place], 0.0) if len(values) else np.zeros(len(place))
+def _answers(_, asked: pd.DataFrame, learnt: pd.DataFrame, grid: Grid, all_tables: float, types: int) -> pd.DataFrame:
+    """For each pair that a block asked for: the model's log10 probability and the word's training count."""
+    cell = _Cell(next(learnt[learnt["pairs"].notna()].itertuples()))
+    opened = _unpack(learnt.loc[learnt["owner"].notna(), "opened"].iloc[0], "<i8")
+    tables = cell.tables(opened, SAMPLES)
+    tables[cell.shared] = _joined(cell.names[cell.shared], learnt[learnt["sums"].notna()], "sums", "<i8", grid)
+    of_context, of_word = np.split(tables / SAMPLES, [cell.contexts])
+    customers, count = np.split(cell.totals, [cell.contexts])
+    of_pair = np.ones(len(cell.pairs))
+    of_pair[cell.several] = opened / SAMPLES
+    chance = (cell.customers - DISCOUNT * of_pair) / (STRENGTH + customers[cell.context])
+    back_off = (STRENGTH + DISCOUNT * of_context) / (STRENGTH + customers)
+    prior = (of_word + 0.5) / (all_tables + 0.5 * (types + 1))
+    chances, known = [], []
+    for pairs in _gather(asked)[2]:
+        word, context = np.divmod(pairs, cell.contexts)
+        place = np.searchsorted(cell.pairs, pairs)
+        seen = np.append(cell.pairs, -1)[place] == pairs
+        chances.append(_pack(np.log10(np.where(seen, np.append(chance, 0.0)[place], 0.0) + back_off[context] * prior[word]).astype("<f4")))
+        known.append(_pack(count[word].astype("<u4")))
+    return pd.DataFrame({"block": asked["block"].values, "cell": asked["cell"].values, "chances": chances, "known": known})
 
 
 def _scored(texts: pd.DataFrame, answers: pd.DataFrame, learnt: int, types: int) -> pd.DataFrame:
-    answers = answers.sort_values("shard")
+    answers = answers.sort_values("cell")
     chance = np.concatenate([_unpack(c, "<f4") for c in answers["chances"]]).astype(float)
     known = np.concatenate([_unpack(c, "<u4") for c in answers["known"]]).astype(float)
     base = np.log10((known + 0.5) / (learnt + 0.5 * (types + 1)))
@@ -309,7 +361,7 @@ def _scored(texts: pd.DataFrame, answers: pd.DataFrame, learnt: int, types: int)
     return pd.concat(out)
 
 
-def score_texts(documents: DataFrame, shards: int | None = None) -> DataFrame:
+def score_texts(documents: DataFrame, cells: int | None = None) -> DataFrame:
     """Learn from four fifths of the texts and score all of them.
 
     ``documents`` needs ``doc_id`` and ``text``; other columns are not read.  A text
@@ -320,31 +372,34 @@ def score_texts(documents: DataFrame, shards: int | None = None) -> DataFrame:
     frequencies; 10 ** (-score / n_tokens) is the perplexity.  If no text is there to
     learn from, every token counts as unseen.
     """
-    spark = documents.sparkSession
     texts = documents.select(id_text("doc_id"), "text")
-    if shards is None:
+    if cells is None:
         size = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-        shards = max(1, -(-size // BLOCK_BYTES))
-    blocks = stored(texts.mapInPandas(lambda b: _blocks(b, shards), _PACKED), "language-model")
-    asked = blocks.where("shard >= 0").drop("texts")
-    state = asked.groupBy("shard").applyInPandas(_opened, _STATE).persist(StorageLevel.DISK_ONLY)
-    learnt, tables, types = (n or 0 for n in state.agg(F.sum("learnt"), F.sum("tables"), F.sum("types")).first())
-    summed, samples = 0, SWEEPS - 1
+        cells = max(1, -(-size // BLOCK_BYTES))
+    columns = math.isqrt(cells)
+    grid = Grid(-(-cells // columns), columns)
+    tasks = grid.rows * grid.columns
+    blocks = stored(texts.mapInPandas(lambda b: _blocks(b, grid), _PACKED), "language-model")
+    asked = blocks.where("cell >= 0").drop("texts")
+    opened = asked.groupBy("cell").applyInPandas(_opened, _OPENED).repartition(tasks, "cell").persist(StorageLevel.DISK_ONLY)
+    counts = stored(_summed(opened, grid), "language-model")
+    learnt, types = opened.agg(F.sum("learnt")).first()[0] or 0, counts.agg(F.sum("types")).first()[0] or 0
+    # kept where the sweeps run, dealt by cell; a lost part is made again from the blocks
+    layout = opened.groupBy("cell").cogroup(counts.groupBy("cell")).applyInPandas(
+        lambda o, s: _laid_out(o, s, grid), _LAYOUT).repartition(tasks, "cell").persist(StorageLevel.DISK_ONLY)
 
     def swept(sweep: int, tables: int) -> Callable[[pd.DataFrame, pd.DataFrame], pd.DataFrame]:
-        return lambda state, sums: _swept(state, sums, sweep, shards, tables, types)
-
-    for sweep in range(SWEEPS):
-        following = state.groupBy("shard").cogroup(_per_context(state, "own", shards).groupBy("shard")).applyInPandas(swept(sweep, tables), _STATE).persist(StorageLevel.DISK_ONLY)
-        tables = following.agg(F.sum("tables")).first()[0] or 0
-        state.unpersist()
-        state = following
-        summed += tables if sweep else 0
-    state = state.groupBy("shard").cogroup(_per_context(state, "summed", shards).groupBy("shard")).applyInPandas(
-        lambda s, t: _shared(s, t, shards), "shard int, pairs binary, customers binary, opened binary, totals binary, summed binary")
-    answers = asked.drop("counts").groupBy("shard").cogroup(state.groupBy("shard")).applyInPandas(
-        lambda k, a, s: _answers(k, a, s, summed / samples, types, samples), "block string, shard int, chances binary, known binary")
-    return blocks.where("shard < 0").select("block", "texts").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
+        return lambda fixed, moving: _swept(fixed, moving, sweep, grid, tables, types)
+
+    moving, tables = layout.select("cell").limit(0), learnt
+    for sweep in range(1 + BURN_IN + SAMPLES):
+        seats = stored(layout.groupBy("cell").cogroup(moving.groupBy("cell")).applyInPandas(swept(sweep, tables), _SEATS), "language-model")
+        tables = seats.agg(F.sum("tables")).first()[0] or 0
+        moving = seats.drop("names").unionByName(_summed(seats, grid).drop("shared"), allowMissingColumns=True)
+    learnt_cells = layout.unionByName(moving, allowMissingColumns=True)
+    answers = asked.drop("counts").groupBy("cell").cogroup(learnt_cells.groupBy("cell")).applyInPandas(
+        lambda k, a, c: _answers(k, a, c, grid, tables / SAMPLES, types), "block string, cell int, chances binary, known binary")
+    return blocks.where("cell < 0").select("block", "texts").groupBy("block").cogroup(answers.groupBy("block")).applyInPandas(
         lambda t, a: _scored(t, a, learnt, types), _SCORES)
 
 

@@ -124,7 +124,7 @@ def test_mix_meets_its_targets(spark, documents):
 
 
 def test_language_model_is_normalised_and_beats_word_frequencies(spark, documents, rows):
-    found = {r.doc_id: r for r in language_model.score_texts(documents, shards=3).where("doc_id IS NOT NULL").collect()}
+    found = {r.doc_id: r for r in language_model.score_texts(documents, cells=6).where("doc_id IS NOT NULL").collect()}
     counts = Counter(t for r in rows if r.doc_id is None or zlib.crc32(str(r.doc_id).encode()) % 5 != 1 for t in [*(w.lower() for w in WORD.findall(r.text or "") if w.isascii()), *(
         w.encode().lower().decode() for w in WORD.findall(r.text or "") if not w.isascii()), ""])
     total, types = sum(counts.values()), len(counts)
@@ -144,10 +144,43 @@ def test_language_model_is_normalised_and_beats_word_frequencies(spark, document
 def test_language_model_learns_from_the_whole_previous_word(spark):
     # both first words end in the same letter, and only they tell which word follows
     texts = [(i, "stone river " * 20 if i % 2 else "lake cloud " * 20) for i in range(40)] + [(100, "stone river"), (101, "stone cloud")]
-    found = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), shards=3).collect()}
+    found = {r.doc_id: r.score for r in language_model.score_texts(spark.createDataFrame(texts, "doc_id long, text string"), cells=4).collect()}
     assert found[100] > found[101] + 1
 
 
+@pytest.mark.parametrize("cells", [1, 6])
+def test_language_model_equals_the_plain_formula_where_every_pair_is_seen_once(spark, cells):
+    # a lone customer has a table of its own, so the seating is certain and the score has one value
+    texts = ["a b c d e f", "b d a", "c a e b e", "d b a c"]
+    documents = spark.createDataFrame([(None, t) for t in texts] + [(i, "a b e a new") for i in range(20)], "doc_id long, text string")
+    documents = documents.where("doc_id IS NULL OR crc32(CAST(doc_id AS string)) % 5 = 1").repartition(2)
+    pairs = Counter(p for t in texts for p in zip(["", *t.split()], [*t.split(), ""]))
+    once = {p for p, n in pairs.items() if n == 1}
+    assert len(once) == len(pairs)
+    of_context, of_word = Counter(c for c, _ in pairs), Counter(w for _, w in pairs)
+
+    def chance(context, word):
+        prior = (of_word[word] + 0.5) / (len(pairs) + 0.5 * (len(of_word) + 1))
+        n = of_context[context]
+        d, s = language_model.DISCOUNT, language_model.STRENGTH
+        return (((context, word) in pairs) * (1 - d) + (s + d * n) * prior) / (s + n)
+
+    want = Counter()
+    rows = documents.collect()
+    for r in rows:
+        words = r.text.split()
+        want[r.doc_id, round(sum(math.log10(chance(*p)) for p in zip(["", *words], [*words, ""])), 4)] += 1
+    assert any(r.doc_id is not None for r in rows)
+    assert Counter((r.doc_id, round(r.score, 4)) for r in language_model.score_texts(documents, cells=cells).collect()) == want
+
+
+def test_every_customer_finds_a_seat_again():
+    rng = np.random.default_rng(5)
+    adding = np.array([2, 5000, 1, 0, 37])
+    owner, seated = language_model.seat(rng, np.zeros(0, np.int64), np.zeros(0, np.int64), adding, np.full(5, 0.5))
+    assert np.bincount(owner, seated, 5).tolist() == adding.tolist() and (seated > 0).all() and (np.diff(owner) >= 0).all()
+
+
 def test_leaks_are_found_and_clean_texts_left_alone(spark):
     item = "which of these seven silver rivers crosses the northern plain before it reaches the amber sea answer the winding teral".split()
     other = [w if i % 6 else "changed" for i, w in enumerate(item)]
