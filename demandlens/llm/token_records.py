@@ -23,7 +23,8 @@ import os
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -67,41 +68,53 @@ class ByteEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.kind = "<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4"
+        size = self.tokenizer.get_vocab_size()
+        self.kind = "<u2" if size <= 1 << 16 else "<u4"
         self.by_word = '"ByteLevel"' in definition and '"use_regex":true' in re.sub(r"\s", "", definition) and '"add_prefix_space":true' not in re.sub(
             r"\s", "", definition).split('"post_processor"')[0]
+        # byte-level vocabularies write a space as this letter
+        self.after_space = np.array([(self.tokenizer.id_to_token(i) or "").startswith("\u0120") for i in range(size)])
+        #: Ids of words that follow a space, which the key leaves out.
         self.known: dict[str, bytes] = {}
 
     def pack(self, ids: list[int]) -> bytes:
         return np.array(ids, self.kind).tobytes()
 
-    def learn(self, words: list[str]) -> None:
-        """Encode new words, those that start with a space and don't end in white space together: one call costs more than a word."""
-        joined = [w for w in words if w[:1] == " " and not w[-1].isspace()]
-        alone = [w for w in words if w[:1] != " " or w[-1].isspace()]
-        self.known.update((w, self.pack(e.ids)) for w, e in zip(alone, self.tokenizer.encode_batch_fast(alone, add_special_tokens=False)))
+    def whole(self, texts: list[str]) -> list[bytes]:
+        return [self.pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, words: Iterable[str]) -> None:
+        """Encode new words together, as one call costs more than a word; those that end in white space would run into the next."""
+        joined, alone = [], []
+        for word in words:
+            (alone if not word or word[-1].isspace() else joined).append(word)
+        self.known.update(zip(alone, self.whole([f" {w}" for w in alone])))
         if joined:
-            found = self.tokenizer.encode("".join(joined), add_special_tokens=False)
-            ids, width = self.pack(found.ids), np.dtype(self.kind).itemsize
-            ends = np.fromiter((end for _, end in found.offsets), np.int64, len(found.ids))
-            cuts = width * np.searchsorted(ends, np.cumsum(np.fromiter(map(len, joined), np.int64, len(joined))), "right")
-            self.known.update(zip(joined, (ids[a:b] for a, b in zip([0, *cuts[:-1].tolist()], cuts.tolist()))))
-
-    def encode(self, text: str) -> bytes:
-        if not self.by_word or _RUN.search(text):
-            return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
-        first, *others = text.split(" ")
-        found = [first, *[" " + w for w in others]]
-        new = list({w for w in found if w not in self.known})
-        if new:
-            self.learn(new)
-        packed = b"".join(map(self.known.__getitem__, found))
+            found = self.tokenizer.encode_batch_fast([" " + " ".join(joined)], add_special_tokens=False)[0].ids
+            ids = np.array(found, self.kind)
+            starts = (np.flatnonzero(self.after_space[ids]) * ids.itemsize).tolist()
+            packed = ids.tobytes()
+            self.known.update(zip(joined, (packed[a:b] for a, b in zip(starts, [*starts[1:], len(packed)])), strict=True))
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text."""
+        cut = [None if not self.by_word or _RUN.search(t) else t.split(" ") for t in texts]
+        new = set().union(*(words[1:] for words in cut if words)).difference(self.known)
+        self.learn(new)
+        first = self.whole([words[0] if words else text for words, text in zip(cut, texts)])
+        packed = [start + b"".join(map(self.known.__getitem__, words[1:])) if words else start for words, start in zip(cut, first)]
         if len(self.known) > REMEMBERED:
-            for w in new:
-                del self.known[w]
+            for word in new:
+                del self.known[word]
         return packed
 
 
+@lru_cache(maxsize=1)
+def byte_encoder(definition: str) -> ByteEncoder:
+    """The encoder of this process, which later tasks find with the words that it remembers."""
+    return ByteEncoder(definition)
+
+
 def frame(doc_id: int | None, ids: bytes, width: int) -> bytes:
     payload = (doc_id or 0).to_bytes(8, "little", signed=True) + bytes([doc_id is None, width]) + zlib.compress(ids, 1)
     length = len(payload).to_bytes(8, "little")
@@ -136,14 +149,14 @@ def write_records(documents: DataFrame, folder: str, definition: str, end_id: in
     where.create_dir(root, recursive=True)
 
     def written(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, place = ByteEncoder(definition), fs.FileSystem.from_uri(folder)[0]
+        encoder, place = byte_encoder(definition), fs.FileSystem.from_uri(folder)[0]
         part, name = TaskContext.get().partitionId(), f"{root}/{uuid.uuid4().hex}"
         end, width = encoder.pack([end_id]), np.dtype(encoder.kind).itemsize
         offsets, tokens, at = [], 0, 0
         with place.open_output_stream(f"{name}.records", compression=None) as file:
             for some in (batch.slice(i, AT_ONCE) for batch in batches for i in range(0, len(batch), AT_ONCE)):
-                for doc_id, text in zip(some["doc_id"].to_pylist(), some["text"].to_pylist()):
-                    ids = encoder.encode(text) + end
+                for doc_id, ids in zip(some["doc_id"].to_pylist(), encoder.encode(some["text"].to_pylist())):
+                    ids += end
                     data = frame(doc_id, ids, width)
                     file.write(data)
                     offsets.append(at)

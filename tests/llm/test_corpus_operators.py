@@ -281,8 +281,9 @@ def test_token_records_read_back_equal(documents, rows, tmp_path):
     with open(os.path.join(TOKENIZERS, "byte_bpe_50k.json"), encoding="utf-8") as file:
         definition = file.read()
     whole, fast = Tokenizer.from_str(definition), token_records.ByteEncoder(definition)
-    for text in ["a   b", "a\n  b \n", " <|endoftext|> x", "it's 12  \t3", "　é"]:
-        assert np.frombuffer(fast.encode(text), fast.kind).tolist() == whole.encode(text, add_special_tokens=False).ids
+    texts = ["a   b", "a\n  b \n", " <|endoftext|> x", "it's 12  \t3", "　é"]
+    for text, ids in zip(texts, fast.encode(texts), strict=True):
+        assert np.frombuffer(ids, fast.kind).tolist() == whole.encode(text, add_special_tokens=False).ids
     folder = f"file://{tmp_path}/records"
     found = sorted(token_records.read_records(token_records.write_records(documents, folder, definition, 2), folder).collect(), key=lambda r: r.start)
     ids = [(r.doc_id, whole.encode(r.text or "", add_special_tokens=False).ids + [2]) for r in rows]
