@@ -102,6 +102,6 @@ def mixed_documents(documents: DataFrame, shards: int = 8) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document the mix takes, beside its source's size and target."""
+    """How many words of each document the mix takes, beside its source's size and target, and where: a shard and a place in it for each draw."""
     return mix(read_table(spark, folder, "documents").select("doc_id", "source", "text")).select(
-        "document.doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"))
+        "document.doc_id", "size", "source_size", "target", (F.col("size") * F.size("draws")).alias("taken"), "draws")

@@ -123,6 +123,14 @@ def test_mix_meets_its_targets(spark, documents):
     assert mixing.mixed_documents(documents.limit(0)).count() == 0
 
 
+def test_the_mix_tells_where_each_document_goes(spark, documents, tmp_path):
+    documents.write.parquet(f"{tmp_path}/documents.parquet")
+    found = mixing.source_mix(spark, str(tmp_path)).collect()
+    assert len(found) == documents.count()
+    assert all(r.taken == r.size * len(r.draws) and all(0 <= d.shard < 8 for d in r.draws) for r in found)
+    assert len({d.shard for r in found for d in r.draws}) == 8
+
+
 def test_language_model_is_normalised_and_beats_word_frequencies(spark, documents, rows):
     found = {r.doc_id: r for r in language_model.score_texts(documents, cells=6).where("doc_id IS NOT NULL").collect()}
     counts = Counter(t for r in rows if r.doc_id is None or zlib.crc32(str(r.doc_id).encode()) % 5 != 1 for t in [*(w.lower() for w in WORD.findall(r.text or "") if w.isascii()), *(
