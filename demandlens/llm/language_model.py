@@ -234,12 +234,11 @@ class _Cell:
         self.shared = _unpack(row.shared, "u1").astype(bool)
         self.word, self.context = np.divmod(self.pairs, self.contexts)
         self.several = np.flatnonzero(self.customers > 1)
+        self.lone = _per_name(self.word, self.context, self.customers == 1, len(self.names), self.contexts)
 
     def tables(self, opened: np.ndarray, times: int = 1) -> np.ndarray:
         """Tables of every name, if the pairs with several customers have opened so many; the others have one each time."""
-        of_pair = np.full(len(self.pairs), times)
-        of_pair[self.several] = opened
-        return _per_name(self.word, self.context, of_pair, len(self.names), self.contexts)
+        return times * self.lone + _per_name(self.word[self.several], self.context[self.several], opened, len(self.names), self.contexts)
 
 
 def seat(rng: np.random.Generator, owner: np.ndarray, seated: np.ndarray, adding: np.ndarray, fresh_weight: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
