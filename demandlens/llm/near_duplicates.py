@@ -62,16 +62,21 @@ def _within(a: str, b: str) -> Column:
 
 
 def links(fingerprints: DataFrame) -> DataFrame:
-    """Pairs ``a < b`` of distinct fingerprints within two bits, enough to connect all that are within two bits."""
+    """Pairs ``a < b`` of distinct fingerprints within two bits, enough to connect all that are within two bits.
+
+    Every fingerprint becomes many rows here, which Spark's size estimates don't foresee.  Merge joins keep it
+    from broadcasting them through the driver.
+    """
     variants = _variants(fingerprints)
     crowds = variants.groupBy("key").agg(F.count("*").alias("n")).where("n > 1")
-    met = stored(variants.join(crowds, "key"), "near-duplicates")
+    met = stored(variants.join(crowds.hint("merge"), "key"), "near-duplicates")
     few = met.where(F.col("n") <= CROWD)
-    pairs = few.select("key", F.col("fp").alias("a")).join(few.select("key", F.col("fp").alias("b")), "key").where((F.col("a") < F.col("b")) & _within("a", "b"))
+    others = few.select("key", F.col("fp").alias("b")).hint("merge")
+    pairs = few.select("key", F.col("fp").alias("a")).join(others, "key").where((F.col("a") < F.col("b")) & _within("a", "b"))
     many = met.where(F.col("n") > CROWD).select("fp").distinct()
     centred = many.select("fp", F.explode(F.expr("array_append(transform(sequence(0, 63), i -> fp ^ shiftleft(1L, i)), fp)")).alias("centre"))
     first = centred.groupBy("centre").agg(F.min("fp").alias("a"), F.count("*").alias("n")).where("n > 1")
-    stars = centred.join(first, "centre").where("a < fp").select("a", F.col("fp").alias("b"))
+    stars = centred.join(first.hint("merge"), "centre").where("a < fp").select("a", F.col("fp").alias("b"))
     return pairs.select("a", "b").union(stars).distinct()
 
 

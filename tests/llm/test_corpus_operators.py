@@ -99,6 +99,21 @@ def test_links_connect_all_fingerprints_within_two_bits(spark, monkeypatch, crow
     assert {v: found.get(v, v) for v in values} == root
 
 
+def test_index_keys_of_near_copies_are_not_broadcast(spark):
+    """Each of 2,000 pairs meets under more than 30 keys: far more rows than the fingerprints that they are made from."""
+    limits = {"spark.sql.autoBroadcastJoinThreshold": "1m", "spark.sql.maxBroadcastTableSize": "1m"}
+    before = {name: spark.conf.get(name) for name in limits}
+    try:
+        for name, limit in limits.items():
+            spark.conf.set(name, limit)
+        first = F.shiftleft(F.xxhash64("id"), 2)
+        prints = near_duplicates.stored(spark.range(2000).select(F.explode(F.array(first, first + 1)).alias("fp")), "fingerprints")
+        assert near_duplicates.links(prints).where("b = a + 1").count() == 2000
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     rows = spark.range(4000).select("id", (F.col("id") % 97 + 1).alias("size"), (F.col("id") % 31).alias("x"), (F.col("id") % 7).alias("y"), F.lit("k").alias("shard_name"))
     placed = sharding.numbered(sharding.kd_shards(rows, ["x", "y"], "size", "id", 4000 * 49 / 5), "shard", rows_per_task=300).toPandas()
