@@ -55,10 +55,15 @@ class Incremental:
         return f"{self.root}/_checkpoint"
 
     def _commit(self, df: DataFrame, target: str, partition_by: str | None = None) -> None:
-        """Write ``df`` to a private attempt folder and rename it to ``target`` (once)."""
+        """Write ``df`` to a private attempt folder and rename it to ``target`` (once).
+
+        Rows of one partition value come together first, so that not every task writes a file for each value.
+        """
         if path_exists(self.spark, target):
             return
         attempt = f"{self.root}/_staging/attempt-{uuid.uuid4().hex}"
+        if partition_by:
+            df = df.hint("rebalance", F.col(partition_by))
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(partition_by)

@@ -1,8 +1,11 @@
 import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from demandlens.operators import prepare, profile
 from demandlens.operators import relational as rel
+from demandlens.sources import schemas
 
 
 def test_share_pct_change_top_k(spark):
@@ -47,3 +50,24 @@ def test_parted_join_equals_plain_join(spark):
         want = big.join(small, "product_id", how)
         assert got.columns == want.columns
         assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_rows_of_one_large_partition_are_dealt_evenly(spark):
+    name = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "64k")
+    try:
+        dealt = rel.evenly_dealt(spark.range(0, 400_000, 1, 1))
+        assert dealt.columns == ["id"]
+        parts = [r["count"] for r in dealt.groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        spark.conf.set(name, before)
+    assert sum(parts) == 400_000 and len(parts) > 1 and max(parts) < 1.2 * 400_000 / len(parts)
+
+
+def test_whole_rows_are_grouped_only_after_they_are_dealt(spark, capsys):
+    search = spark.createDataFrame([], schemas.SEARCH_VOLUME)
+    social = spark.createDataFrame([], schemas.SOCIAL_POSTS)
+    for grouped in (prepare.dedup_search(search), prepare.distinct_social(social), profile.health_summary({"search_volume": search})):
+        grouped.explain("extended")
+        assert "RebalancePartitions" in capsys.readouterr().out
