@@ -16,7 +16,7 @@ from pyspark.sql import types as T
 from demandlens.functions.dates import date_from_key, parse_day_first, parse_timestamp_lenient
 from demandlens.operators.prepare import with_merged
 from demandlens.operators.quantiles import exact_quantiles
-from demandlens.operators.relational import date_gaps, share_of_total
+from demandlens.operators.relational import date_gaps, evenly_dealt, share_of_total
 
 NUMERIC_TYPES = (T.IntegerType, T.LongType, T.ShortType, T.ByteType, T.DoubleType, T.FloatType,
                  T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
@@ -171,7 +171,7 @@ def health_summary(tables: dict[str, DataFrame]) -> DataFrame:
             repeated.append(F.greatest(F.lit(0), *earlier) if earlier else F.lit(0))
         dup_cols = sum(repeated, F.lit(0))
         # Copies beyond the first of each distinct row; a scalar subquery, so no join is needed.
-        copies = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).agg(
+        copies = evenly_dealt(df).groupBy(*cols).agg(F.count(F.lit(1)).alias("_n")).agg(
             F.coalesce(F.sum(F.col("_n") - 1), F.lit(0))
         ).scalar()
         parts.append(
