@@ -11,6 +11,9 @@ of their number.  Those fingerprints are linked through centres instead: every
 fingerprint names itself and its 64 neighbours at one bit, and all that name the
 same centre lie within two bits of each other.  Two fingerprints within two bits
 always share a centre, so no link is lost.
+
+Every table here grows with the documents.  Merge joins keep Spark from broadcasting
+one through the driver while it is still below the limit for broadcasts.
 """
 
 from __future__ import annotations
@@ -95,10 +98,10 @@ def components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a")).toDF("node", "other")
         least = both.groupBy("node").agg(F.least("node", F.min("other")).alias("root"))
-        large = both.join(least, "node").where("other > node").select(F.col("root").alias("a"), F.col("other").alias("b")).where("a < b").distinct()
+        large = both.join(least.hint("merge"), "node").where("other > node").select(F.col("root").alias("a"), F.col("other").alias("b")).where("a < b").distinct()
         up = large.toDF("root", "node")
         smallest = up.groupBy("node").agg(F.min("root").alias("root"))
-        small = up.withColumnRenamed("root", "other").join(smallest, "node").select(
+        small = up.withColumnRenamed("root", "other").join(smallest.hint("merge"), "node").select(
             "root", F.explode(F.array("node", "other")).alias("b")).where("root < b").toDF("a", "b").distinct()
         following = stored(small, "components")
         before, sealed = sealed, seal(following)
@@ -112,7 +115,7 @@ def _grouped(documents: DataFrame) -> tuple[DataFrame, DataFrame]:
     prints = stored(documents.select("doc_id", F.xxhash64("text").alias("text_key"), fingerprint("text").alias("fp")), "fingerprints")
     distinct = prints.select("fp").distinct()
     roots = components(links(distinct)).withColumnRenamed("node", "fp")
-    return prints, distinct.join(roots, "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"))
+    return prints, distinct.join(roots.hint("merge"), "fp", "left").select("fp", F.coalesce("root", "fp").alias("root"))
 
 
 def near_duplicate_groups(documents: DataFrame) -> DataFrame:
@@ -123,8 +126,9 @@ def near_duplicate_groups(documents: DataFrame) -> DataFrame:
     """
     prints, roots = _grouped(documents)
     first = prints.groupBy("fp").agg(F.min("doc_id").alias("first"))
-    ids = roots.join(first, "fp").groupBy("root").agg(F.min("first").alias("component_id"))
-    return prints.join(roots.join(ids, "root").select("fp", "component_id"), "fp").select("doc_id", "fp", "component_id")
+    ids = roots.join(first.hint("merge"), "fp").groupBy("root").agg(F.min("first").alias("component_id"))
+    groups = roots.join(ids.hint("merge"), "root").select("fp", "component_id")
+    return prints.join(groups.hint("merge"), "fp").select("doc_id", "fp", "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame) -> DataFrame:
@@ -134,10 +138,10 @@ def drop_near_duplicates(documents: DataFrame) -> DataFrame:
     """
     prints, roots = _grouped(documents)
     rank = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "text_key")
-    firsts = prints.groupBy("fp").agg(F.min(rank).alias("first")).join(roots, "fp").groupBy("root").agg(F.min("first").alias("first"))
+    firsts = prints.groupBy("fp").agg(F.min(rank).alias("first")).join(roots.hint("merge"), "fp").groupBy("root").agg(F.min("first").alias("first"))
     stays = firsts.select(F.col("first.doc_id").alias("stays_id"), F.col("first.text_key").alias("stays_key"))
     own = documents.select(F.struct("*").alias("document"), F.col("doc_id").alias("own_id"), F.xxhash64("text").alias("own_key"))
-    met = own.join(stays, F.col("own_id").eqNullSafe(F.col("stays_id")) & (F.col("own_key") == F.col("stays_key")))
+    met = own.join(stays.hint("merge"), F.col("own_id").eqNullSafe(F.col("stays_id")) & (F.col("own_key") == F.col("stays_key")))
     return met.dropDuplicates(["own_id", "own_key"]).select("document.*")
 
 

@@ -114,6 +114,20 @@ def test_index_keys_of_near_copies_are_not_broadcast(spark):
             spark.conf.set(name, value)
 
 
+def test_near_copies_are_found_without_any_broadcast(spark):
+    """Made-up texts, each twice; a broadcast of any table would fail."""
+    documents = spark.range(40).select(F.col("id").alias("doc_id"), F.concat_ws(" ", *[F.md5(F.concat(F.col("id") % 20, F.lit(f" {i}"))) for i in range(9)]).alias("text"))
+    name = "spark.sql.maxBroadcastTableSize"
+    before = spark.conf.get(name)
+    try:
+        spark.conf.set(name, "1")
+        assert sorted(r.doc_id for r in near_duplicates.drop_near_duplicates(documents).collect()) == list(range(20))
+        groups = near_duplicates.near_duplicate_groups(documents).collect()
+        assert len(groups) == 40 and all(r.component_id == r.doc_id % 20 for r in groups)
+    finally:
+        spark.conf.set(name, before)
+
+
 def test_shards_have_near_equal_bytes_and_gapless_slots(spark):
     rows = spark.range(4000).select("id", (F.col("id") % 97 + 1).alias("size"), (F.col("id") % 31).alias("x"), (F.col("id") % 7).alias("y"), F.lit("k").alias("shard_name"))
     placed = sharding.numbered(sharding.kd_shards(rows, ["x", "y"], "size", "id", 4000 * 49 / 5), "shard", rows_per_task=300).toPandas()
