@@ -9,6 +9,9 @@ cached training table; only coefficients and metrics reach the driver.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.errors import UnsupportedOperationException
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import RegressionEvaluator
@@ -19,7 +22,7 @@ from pyspark.ml.regression import (
     LinearRegression,
     RandomForestRegressor,
 )
-from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
+from pyspark.ml.tuning import ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -140,28 +143,51 @@ def in_fixed_order(rows: DataFrame) -> DataFrame:
 
 def tune(kind: str, train: DataFrame, names: list[str], target: str = TARGET, seed: int = MODEL_SEED,
          folds: int = 2, parallelism: int = 8):
-    """Cross-validate the grid on all features, then refit the best candidate on the key features.
+    """Tune one kind of model, see ``tune_all``."""
+    return tune_all([kind], train, names, target, seed, folds, parallelism)[kind]
+
+
+def tune_all(kinds, train: DataFrame, names: list[str], target: str = TARGET, seed: int = MODEL_SEED,
+             folds: int = 2, parallelism: int = 8) -> dict:
+    """For each kind, cross-validate the grid on all features, then refit the best candidate on the key features.
 
     Folds are a hash of the row keys, so the search is repeatable however
-    the training rows are partitioned.  Returns the refitted pipeline, a
+    the training rows are partitioned.  Returns for each kind the refitted pipeline, a
     description of the chosen parameters, and the mean R squared of every candidate.
+
+    A fit is a long chain of small jobs, so the fits of all kinds, candidates and folds run
+    side by side, ``parallelism`` at a time.
     """
-    est, grid = estimator(kind, target, seed)
     rows = in_fixed_order(complete_rows(train, names)).withColumn("_fold", fold_of(folds=folds))
     rows = assembler(names).transform(rows).select("features", target, "_fold").cache()
+    refit_rows = in_fixed_order(complete_rows(train, KEY_FEATURES)).cache()
+    filled = rows.select("_fold").distinct().count()
+    if filled < folds:
+        raise ValueError(f"{folds} folds need training rows in each; only {filled} have any")
     evaluator = RegressionEvaluator(labelCol=target, predictionCol="prediction", metricName="r2")
-    cv = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=evaluator, foldCol="_fold", numFolds=folds,
-                        parallelism=parallelism, seed=seed)
-    cv_model = cv.fit(rows)
+
+    def r2(est, params, fold: int) -> float:
+        model = est.fit(rows.where(F.col("_fold") != fold), params)
+        return evaluator.evaluate(model.transform(rows.where(F.col("_fold") == fold)))
+
+    def refit(est, grid, scores):
+        metrics = [sum(score.result() for score in of_folds) / folds for of_folds in scores]
+        best = max(range(len(grid)), key=lambda i: (metrics[i], -i))
+        model = Pipeline(stages=[assembler(KEY_FEATURES), est.copy(grid[best])]).fit(refit_rows)
+        return model, describe_params(grid[best]), [(describe_params(p), float(m)) for p, m in zip(grid, metrics)]
+
+    in_thread = inheritable_thread_target(train.sparkSession)
+    with ThreadPoolExecutor(len(kinds)) as refits, ThreadPoolExecutor(parallelism) as searches:
+        found = {}
+        # boosted trees first: theirs is the longest chain, as each tree needs the one before
+        for kind in sorted(kinds, key=lambda kind: kind != "boosted"):
+            est, grid = estimator(kind, target, seed)
+            scores = [[searches.submit(in_thread(r2), est, params, fold) for fold in range(folds)] for params in grid]
+            found[kind] = refits.submit(in_thread(refit), est, grid, scores)
+        found = {kind: result.result() for kind, result in found.items()}
     rows.unpersist()
-    metrics = cv_model.avgMetrics
-    best = max(range(len(grid)), key=lambda i: (metrics[i], -i))
-    best_params = grid[best]
-    refit_rows = in_fixed_order(complete_rows(train, KEY_FEATURES)).cache()
-    pipeline = Pipeline(stages=[assembler(KEY_FEATURES), est.copy(best_params)])
-    model = pipeline.fit(refit_rows)
     refit_rows.unpersist()
-    return model, describe_params(best_params), [(describe_params(p), float(r2)) for p, r2 in zip(grid, metrics)]
+    return found
 
 
 def predict(model: PipelineModel, df: DataFrame, names: list[str]) -> DataFrame:

@@ -104,21 +104,27 @@ class Modelling:
 
     def tune(self, kind: str) -> DataFrame:
         """Tuned, refitted and saved model of ``kind``; returns its error rows with the chosen parameters."""
+        return self.tune_all([kind])[kind]
+
+    def tune_all(self, kinds=TREE_KINDS) -> dict[str, DataFrame]:
+        """``tune`` for several kinds at once, which takes little longer than the slowest of them."""
         _, names = self.encoded
         train, test = self._parts()
-        model, params, search = models.tune(kind, train, list(names))
-        self.store.ensure(f"{kind}_search", lambda: self.spark.createDataFrame(search, "params string, r2 double"))
-        self._save(kind, model)
-        rows = models.report(model, train, test, fe.KEY_FEATURES).withColumn("best_params", F.lit(params))
-        return self.store.ensure(f"{kind}_report", lambda: rows)
+        reports = {}
+        for kind, (model, params, search) in models.tune_all(kinds, train, list(names)).items():
+            self.store.ensure(f"{kind}_search", lambda search=search: self.spark.createDataFrame(search, "params string, r2 double"))
+            self._save(kind, model)
+            rows = models.report(model, train, test, fe.KEY_FEATURES).withColumn("best_params", F.lit(params))
+            reports[kind] = self.store.ensure(f"{kind}_report", lambda rows=rows: rows)
+        return reports
 
     def run(self, kinds=TREE_KINDS) -> DataFrame:
         """All models: one error row per (model, dataset)."""
         _, ols = self.fit_ols()
         out = ols.select(F.lit("ols").alias("model"), "dataset", "rmse", "mae", "mape", "r2")
+        reports = self.tune_all(kinds)
         for kind in kinds:
-            rep = self.tune(kind)
-            out = out.unionByName(rep.select(F.lit(kind).alias("model"), "dataset", "rmse", "mae", "mape", "r2"))
+            out = out.unionByName(reports[kind].select(F.lit(kind).alias("model"), "dataset", "rmse", "mae", "mape", "r2"))
         return out
 
     def score(self, kind: str = "forest", table: DataFrame | None = None) -> DataFrame:
@@ -134,8 +140,7 @@ class Modelling:
     def score_new(self) -> DataFrame:
         """Fit and save every model on the rows before ``until``, then load each and predict the rows from then on (saved)."""
         self.fit_ols()
-        for kind in TREE_KINDS:
-            self.tune(kind)
+        self.tune_all()
         new = fe.add_unit_prices(self.table).where(F.col("date") >= F.lit(self.until))
         parts = [self.score(kind, new).select(F.lit(kind).alias("model"), *fe.KEYS, fe.TARGET, "prediction") for kind in KINDS]
         return self.store.ensure("predictions", lambda: reduce(DataFrame.unionByName, parts))
@@ -143,8 +148,8 @@ class Modelling:
     def tuning_scores(self) -> DataFrame:
         """Every candidate of the three searches with its cross-validated R squared, and whether it was chosen (saved)."""
         parts = []
-        for kind in TREE_KINDS:
-            best = self.tune(kind).first().best_params
+        for kind, report in self.tune_all().items():
+            best = report.first().best_params
             parts.append(self.store.read(f"{kind}_search").select(
                 F.lit(kind).alias("model"), "params", F.col("r2").alias("cv_r2"), (F.col("params") == best).alias("chosen")))
         return self.store.ensure("tuning_scores", lambda: reduce(DataFrame.unionByName, parts))

@@ -1,8 +1,14 @@
 """Fitted models repeat under other session settings and score tables they have not seen."""
 
+import datetime
+import time
+from collections import Counter
+
 import pytest
 from conftest import sf
-from pyspark.ml.tuning import ParamGridBuilder
+from pyspark.ml.evaluation import RegressionEvaluator
+from pyspark.ml.regression import DecisionTreeRegressor, RandomForestRegressor
+from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import functions as F
 
 from demandlens.operators import features as fe
@@ -36,6 +42,34 @@ def test_forest_repeats_under_other_settings(spark, small_forest):
     assert found[0] == pytest.approx(found[1], rel=1e-9)
 
 
+def test_kinds_are_tuned_side_by_side_as_by_cross_validation(spark, small_forest, monkeypatch):
+    day = datetime.date(2020, 1, 4)
+    rows = spark.createDataFrame(
+        [(day + datetime.timedelta(days=7 * (i // 3)), f"theme {i % 3}", 1.0 + i % 7, 2.0 + i % 5, i % 11, i * i % 13, float(i % 7 * 3 + i % 11)) for i in range(120)],
+        f"date date, theme_name string, {fe.KEY_FEATURES[0]} double, {fe.KEY_FEATURES[1]} double, {fe.KEY_FEATURES[2]} long, {fe.KEY_FEATURES[3]} long, {fe.TARGET} double")
+    dealt = models.assembler(fe.KEY_FEATURES).transform(models.in_fixed_order(rows).withColumn("_fold", fe.fold_of())).select("features", fe.TARGET, "_fold")
+    want = {}
+    for kind in ("tree", "forest"):
+        est, grid = models.estimator(kind)
+        want[kind] = CrossValidator(estimator=est, estimatorParamMaps=grid, evaluator=RegressionEvaluator(labelCol=fe.TARGET, metricName="r2"), foldCol="_fold",
+                                    numFolds=2, parallelism=4).fit(dealt).avgMetrics
+    fits = []
+    for est in (DecisionTreeRegressor, RandomForestRegressor):
+        def fit(self, table, original=est._fit):
+            start = time.monotonic()
+            model = original(self, table)
+            fits.append((type(self), start, time.monotonic()))
+            return model
+        monkeypatch.setattr(est, "_fit", fit)
+    found = models.tune_all(["tree", "forest"], rows, fe.KEY_FEATURES)
+    for kind, (_, params, search) in found.items():
+        assert [r2 for _, r2 in search] == pytest.approx(want[kind], rel=1e-9)
+        assert dict(search)[params] == max(r2 for _, r2 in search)
+    # each candidate once a fold, and the chosen one on all rows
+    assert Counter(kind for kind, *_ in fits) == {DecisionTreeRegressor: 8 * 2 + 1, RandomForestRegressor: 2 * 2 + 1}
+    assert min(start for kind, start, _ in fits if kind is RandomForestRegressor) < max(end for kind, _, end in fits if kind is DecisionTreeRegressor)
+
+
 def test_saved_models_score_new_tables(spark, small_forest):
     job = Modelling(spark, sf("sf0.01"))
     # the client's most frequent theme gets a name with a dot, made up for the test
