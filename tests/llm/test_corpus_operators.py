@@ -7,6 +7,7 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import xxhash
@@ -211,6 +212,32 @@ def test_language_model_equals_the_plain_formula_where_every_pair_is_seen_once(s
     assert Counter((r.doc_id, round(r.score, 4)) for r in language_model.score_texts(documents, cells=cells).collect()) == want
 
 
+def test_language_model_leaves_little_on_disk(spark):
+    texts = [(i, _text(i, 2000)) for i in range(300)]
+    documents = spark.createDataFrame(texts, "doc_id long, text string").repartition(4).cache()
+    documents.count()
+    files = spark.sparkContext._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def local_bytes():
+        found = files.getAllFiles()
+        return sum(found.apply(i).length() for i in range(found.size()))
+
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before, was = local_bytes(), spark.conf.get(setting, None)
+    scores = language_model.score_texts(documents, cells=6)
+    # the steps' own results are in the shared folder, so next to nothing may stay in the local ones
+    assert local_bytes() - before < 0.02 * sum(len(t) for _, t in texts)
+    assert spark.conf.get(setting, None) == was
+    assert scores.count() == len(texts)
+
+
+def test_language_model_cuts_words_at_six_white_space_characters():
+    texts = ["left out", None, "", " \n\t ", "One\x0bTWO\x0c three\r", "a\x1cb\x85c\u00a0D \u00c9"]
+    want = [[*(w.decode() for w in (t or "").encode().lower().split()), language_model.END] for t in texts]
+    for kind in (pa.string(), pa.large_string()):
+        assert language_model._tokens(pa.array(texts, kind)[1:]).to_pylist() == want[1:]
+
+
 def test_every_customer_finds_a_seat_again():
     rng = np.random.default_rng(5)
     adding = np.array([2, 5000, 1, 0, 37])
